@@ -73,14 +73,42 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+EXACT = "decimal(38,18)"
+
+
 def round2(c: Column | str) -> Column:
-    """Two decimals, halves to even on value x 100; negative zero becomes 0.0."""
+    """Two decimals of a double, halves to even on value x 100; no negative zero."""
     return F.rint(_col(c) * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
 
 
+def round2_exact(c: Column | str) -> Column:
+    """Two decimals, halves to even, of an exact decimal; returned as a double."""
+    return F.bround(_col(c), 2).cast("double") + F.lit(0.0)
+
+
+def exact(c: Column | str) -> Column:
+    """A double as the exact decimal it was written as (its shortest text form).
+
+    Feed values are decimal text such as 0.4171; summing them as decimals is
+    exact, so totals do not depend on partitioning or summation order and a
+    total that lands on a rounding half rounds the same way every run.
+    """
+    return _col(c).cast("string").cast(EXACT)
+
+
+def exact_ratio(num: Column | str, den: Column | str) -> Column:
+    """num / den as an exact decimal (18 places); NULL when den is 0 or NULL."""
+    return F.try_divide(_col(num).cast(EXACT), _col(den).cast("decimal(20,0)"))
+
+
+def exact_sum_or_zero(c: Column | str) -> Column:
+    """Exact decimal sum skipping NULLs; 0 when there are no values."""
+    return F.coalesce(F.sum(exact(c)), F.lit(0).cast(EXACT))
+
+
 def sum_or_zero(c: Column | str) -> Column:
-    """Aggregate sum skipping NULLs that gives 0.0, not NULL, for no values."""
-    return F.coalesce(F.sum(_col(c).cast("double")), F.lit(0.0))
+    """Sum skipping NULLs that gives 0.0, not NULL, for no values (summed exactly)."""
+    return exact_sum_or_zero(c).cast("double")
 
 
 def is_goal(shot_type: Column | str = "shot_type") -> Column:

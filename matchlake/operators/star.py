@@ -67,7 +67,9 @@ def appearances(lineups: DataFrame, matches: DataFrame, teams: DataFrame) -> Dat
 
 def fact_player_match(lineups: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Appearances numbered player_match_key = 1..N in (player, match, ...) order."""
-    return number_rows(appearances(lineups, matches, teams), APPEARANCE_ORDER, "player_match_key")
+    numbered = number_rows(appearances(lineups, matches, teams), APPEARANCE_ORDER, "player_match_key")
+    return numbered.select("player_match_key", "player_id", "team_key", "match_id",
+                           "minutes_played", "goals", "assists")
 
 
 def fact_shots(shots: DataFrame, lineups: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:

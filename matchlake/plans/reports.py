@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.football import (depth_in_meters, is_goal, not_own_goal, period_label,
-                                          period_order, pitch_x, ratio, round2, sum_or_zero)
+from matchlake.functions.football import (EXACT, depth_in_meters, exact, exact_ratio, exact_sum_or_zero, is_goal,
+                                          not_own_goal, period_label, period_order, pitch_x, ratio,
+                                          round2_exact, sum_or_zero)
 from matchlake.operators.relational import top_k
 from matchlake.operators.star import APPEARANCE_ORDER
 
@@ -84,7 +85,7 @@ def tournament_kpis(wh) -> DataFrame:
         F.count_distinct("m").cast("bigint").alias("matches"),
         F.count_if(F.col("is_shot") & is_goal()).cast("bigint").alias("goals"),
         F.count_if(shot_non_own).cast("bigint").alias("shots"),
-        F.coalesce(F.sum(F.when(shot_non_own, F.col("xg"))), F.lit(0.0)).alias("xg"),
+        sum_or_zero(F.when(shot_non_own, F.col("xg"))).alias("xg"),
     )
 
 
@@ -102,12 +103,12 @@ def top_scorers(wh, k: int = 10) -> DataFrame:
 
 def top_xg_players(wh, k: int = 10) -> DataFrame:
     """Players with the highest non-own xG, ranked on the unrounded sum."""
-    xg = non_own_shots(wh).groupBy("player_id").agg(sum_or_zero("xg").alias("xg_raw"))
+    xg = non_own_shots(wh).groupBy("player_id").agg(exact_sum_or_zero("xg").alias("xg_raw"))
     ranked = xg.join(wh.dim_player, "player_id", "inner")
     top = top_k(ranked, [F.desc("xg_raw"), F.asc("player_id")], k)
     return (_with_team_code(top, wh)
             .orderBy(F.desc("xg_raw"), F.asc("player_id"))
-            .select("player_id", "player_name", "team_code", "player_position", round2("xg_raw").alias("xg")))
+            .select("player_id", "player_name", "team_code", "player_position", round2_exact("xg_raw").alias("xg")))
 
 
 def player_performance(wh) -> DataFrame:
@@ -118,18 +119,18 @@ def player_performance(wh) -> DataFrame:
     agg = non_own_shots(wh).groupBy("player_id").agg(
         F.count("xg").cast("bigint").alias("shots"),
         _goals().alias("goals"),
-        sum_or_zero("xg").alias("xg_sum"),
-        sum_or_zero("xgot").alias("xgot_sum"),
+        exact_sum_or_zero("xg").alias("xg_sum"),
+        exact_sum_or_zero("xgot").alias("xgot_sum"),
     )
     players = agg.join(wh.dim_player.select("player_id", "player_name"), "player_id", "inner")
     apps = player_appearance_summary(wh).select("player_id", "total_matches", "first_team_key")
     out = (players.join(apps, "player_id", "left").join(_team_codes(wh), "first_team_key", "left"))
     return out.select(
         "player_id", "player_name", "team_code", "total_matches", "shots", "goals",
-        round2("xg_sum").alias("xg_total"),
-        round2(ratio("xg_sum", "shots")).alias("xg_per_shot"),
-        round2("xgot_sum").alias("xgot_total"),
-        round2(F.col("goals") - F.col("xg_sum")).alias("plus_minus"),
+        round2_exact("xg_sum").alias("xg_total"),
+        round2_exact(exact_ratio("xg_sum", "shots")).alias("xg_per_shot"),
+        round2_exact("xgot_sum").alias("xgot_total"),
+        round2_exact(F.col("goals").cast(EXACT) - F.col("xg_sum")).alias("plus_minus"),
     ).orderBy(F.desc("goals"), F.asc("player_id"))
 
 
@@ -171,13 +172,13 @@ def player_match_shooting(wh) -> DataFrame:
 def age_profile(wh) -> DataFrame:
     """Players, non-own shots, goals and xG per age in years (NULL age its own row)."""
     per_player = non_own_shots(wh).groupBy("player_id").agg(
-        _rows().alias("shots"), _goals().alias("goals"), F.sum("xg").alias("xg"))
+        _rows().alias("shots"), _goals().alias("goals"), F.sum(exact("xg")).alias("xg"))
     joined = per_player.join(wh.dim_player.select("player_id", "age"), "player_id", "inner")
     return joined.groupBy("age").agg(
         F.count("player_id").cast("bigint").alias("players"),
         F.sum("shots").cast("bigint").alias("shots"),
         F.sum("goals").cast("bigint").alias("goals"),
-        sum_or_zero("xg").alias("xg"),
+        F.coalesce(F.sum("xg"), F.lit(0).cast(EXACT)).cast("double").alias("xg"),
     )
 
 
@@ -203,7 +204,7 @@ def list_shooters(wh) -> DataFrame:
     shooters = non_own_shots(wh).select("player_id")
     return (wh.dim_player.join(shooters, "player_id", "left_semi")
             .select("player_id", "player_name", "player_position", "age")
-            .orderBy(F.asc("player_name"), F.asc("player_id")))
+            .orderBy(F.asc_nulls_last("player_name"), F.asc("player_id")))
 
 
 def find_player(wh, name: str) -> DataFrame:
@@ -262,9 +263,11 @@ def _team_names(wh, *cols: str) -> DataFrame:
 
 def team_efficiency(wh, k: int = 10) -> DataFrame:
     """Teams that most out-score their rounded xG (non-own shots)."""
-    agg = non_own_shots(wh).groupBy("team_key").agg(_goals().alias("goals"), sum_or_zero("xg").alias("xg_sum"))
-    scored = agg.select("team_key", "goals", round2("xg_sum").alias("xg"))
-    scored = scored.withColumn("plus_minus", round2(F.col("goals") - F.col("xg")))
+    agg = non_own_shots(wh).groupBy("team_key").agg(_goals().alias("goals"),
+                                                   exact_sum_or_zero("xg").alias("xg_sum"))
+    xg_2dp = F.bround("xg_sum", 2)
+    scored = agg.select("team_key", "goals", round2_exact(xg_2dp).alias("xg"),
+                        round2_exact(F.col("goals").cast(EXACT) - xg_2dp).alias("plus_minus"))
     top = top_k(scored, [F.desc("plus_minus"), F.asc("team_key")], k)
     return (top.join(_team_names(wh, "team_name", "continent"), "team_key", "left")
             .select("team_key", "team_name", "continent", "goals", "xg", "plus_minus")
@@ -274,7 +277,8 @@ def team_efficiency(wh, k: int = 10) -> DataFrame:
 def team_attack_summary(wh, k: int = 16) -> DataFrame:
     """Teams with most non-own goals, with rounded xG and xGOT."""
     agg = non_own_shots(wh).groupBy("team_key").agg(
-        _goals().alias("goals"), round2(sum_or_zero("xg")).alias("xg"), round2(sum_or_zero("xgot")).alias("xgot"))
+        _goals().alias("goals"), round2_exact(exact_sum_or_zero("xg")).alias("xg"),
+        round2_exact(exact_sum_or_zero("xgot")).alias("xgot"))
     top = top_k(agg, [F.desc("goals"), F.asc("team_key")], k)
     return (top.join(_team_names(wh, "team_name"), "team_key", "left")
             .select("team_key", "team_name", "goals", "xg", "xgot")
@@ -292,7 +296,7 @@ def conversion_by_continent(wh) -> DataFrame:
            .agg(_goals().alias("goals"), F.count("xg").cast("bigint").alias("total_shots")))
     return (agg.where(F.col("goals") > 0)
             .select("continent", "situation", "goals", "total_shots",
-                    round2(ratio("goals", "total_shots")).alias("conversion_rate")))
+                    round2_exact(exact_ratio("goals", "total_shots")).alias("conversion_rate")))
 
 
 def conversion_pivot(rates: DataFrame, situations: list[str] | None = None) -> DataFrame:
@@ -318,7 +322,7 @@ def team_match_shooting(wh) -> DataFrame:
     return wh.fact_shots.groupBy("match_id", "team_key").agg(
         F.count_if(non_own).cast("bigint").alias("shots"),
         F.count_if(non_own & is_goal()).cast("bigint").alias("goals"),
-        F.coalesce(F.sum(F.when(non_own, F.col("xg"))), F.lit(0.0)).alias("xg"),
+        sum_or_zero(F.when(non_own, F.col("xg"))).alias("xg"),
         F.count_if(F.col("result") == "own").cast("bigint").alias("own_goals"),
     )
 
@@ -337,14 +341,15 @@ def goals_vs_xg_by_phase(wh) -> DataFrame:
     """Goals against xG per tournament phase; a match's phase is its lowest phase value."""
     phase = wh.dim_match.groupBy("match_id").agg(F.min("tournament_phase").alias("tournament_phase"))
     per_match = non_own_shots(wh).groupBy("match_id").agg(
-        _rows().alias("shots"), _goals().alias("goals"), F.sum("xg").alias("xg"))
+        _rows().alias("shots"), _goals().alias("goals"), F.sum(exact("xg")).alias("xg"))
     joined = phase.where(F.col("tournament_phase").isNotNull()).join(per_match, "match_id", "left")
     agg = joined.groupBy("tournament_phase").agg(
         F.count_distinct("match_id").cast("bigint").alias("matches"),
         F.coalesce(F.sum("shots"), F.lit(0)).cast("bigint").alias("shots"),
         F.coalesce(F.sum("goals"), F.lit(0)).cast("bigint").alias("goals"),
-        sum_or_zero("xg").alias("xg"))
-    return agg.withColumn("plus_minus", F.col("goals") - F.col("xg"))
+        F.coalesce(F.sum("xg"), F.lit(0).cast(EXACT)).alias("xg_exact"))
+    return agg.select("tournament_phase", "matches", "shots", "goals", F.col("xg_exact").cast("double").alias("xg"),
+                      (F.col("goals").cast(EXACT) - F.col("xg_exact")).cast("double").alias("plus_minus"))
 
 
 # ---------------------------------------------------------------- shots
@@ -355,7 +360,7 @@ def shots_by_period(wh) -> DataFrame:
     agg = (p.where(F.col("period_order").isNotNull()).groupBy("period_order")
            .agg(_rows().alias("shots"), _goals().alias("goals")))
     return (agg.select("period_order", period_label("period_order").alias("period_time"), "shots", "goals",
-                       round2(ratio("goals", "shots")).alias("conversion_rate"))
+                       round2_exact(exact_ratio("goals", "shots")).alias("conversion_rate"))
             .orderBy("period_order"))
 
 
