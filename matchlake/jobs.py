@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators import quality, star, trusted
-from matchlake.plans import audits, reports
+from matchlake.operators import ingest, quality, trusted
+from matchlake.plans import audits, ingestion, reports
 from matchlake.plans.warehouse import Warehouse
 from matchlake.session import scratch_path
 from matchlake.sources.tables import read_raw_parquet, write_table
@@ -290,3 +290,75 @@ def quarantine_invalid_shots(spark: SparkSession, raw_dir: str, out_dir: str | N
     out = _out(spark, out_dir, "quarantine")
     table = audits.invalid_shots(read_raw_parquet(spark, raw_dir, "raw_shotmap"))
     return _publish(spark, table, out, "quarantine_shots")
+
+
+# ---------------------------------------------------------------- response logs
+
+def _log(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    return read_raw_parquet(spark, raw_dir, name)
+
+
+def discover_match_ids(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match ids listed by each season's paged calendar up to its first bad or missing page; written."""
+    ids = ingest.calendar_match_ids(_log(spark, raw_dir, "calendar_pages"))
+    return _publish(spark, ids, _out(spark, out_dir, "ingest"), "match_ids")
+
+
+def season_calendar_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ingest.calendar_summary(_log(spark, raw_dir, "calendar_pages"))
+
+
+def _publish_csv(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write ``df`` as headed CSV (the scraper's raw format) and return the typed rows."""
+    write_table(df, out, name, fmt="csv")
+    return df
+
+
+def flatten_match_payloads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw match rows from the match response log; written as CSV."""
+    flat = ingest.flatten_matches(_log(spark, raw_dir, "match_payloads"))
+    return _publish_csv(spark, flat, _out(spark, out_dir, "ingest"), "raw_matches")
+
+
+def flatten_lineup_payloads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw lineup rows from the lineup response log; written as CSV."""
+    flat = ingest.flatten_lineups(_log(spark, raw_dir, "lineup_payloads"))
+    return _publish_csv(spark, flat, _out(spark, out_dir, "ingest"), "raw_lineups")
+
+
+def flatten_shot_payloads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw shot rows from the shot-map response log; written as CSV."""
+    flat = ingest.flatten_shots(_log(spark, raw_dir, "shot_payloads"))
+    return _publish_csv(spark, flat, _out(spark, out_dir, "ingest"), "raw_shotmap")
+
+
+def extract_player_ages(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                        as_of=ingest.DEFAULT_AS_OF) -> DataFrame:
+    """Age on ``as_of`` of every player with a usable birth date; written as CSV."""
+    ages = ingest.player_ages(_log(spark, raw_dir, "player_payloads"), as_of)
+    return _publish_csv(spark, ages, _out(spark, out_dir, "ingest"), "raw_players_age")
+
+
+def quarantine_bad_payloads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status-200 responses that cannot be flattened, with the reason; written."""
+    logs = {n: _log(spark, raw_dir, n) for n in ingest.EXPECTED_KEYS}
+    return _publish(spark, ingestion.quarantined_payloads(logs), _out(spark, out_dir, "quarantine"),
+                    "quarantine_payloads")
+
+
+def refetch_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    logs = {e: _log(spark, raw_dir, n) for e, n in ingestion.ENDPOINT_LOGS.items()}
+    return ingestion.refetch_queue(_log(spark, raw_dir, "calendar_pages"), logs)
+
+
+def upsert_matches_from_payloads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trusted matches merged with the latest good match responses; written."""
+    base = trusted.trusted_matches(read_raw_parquet(spark, raw_dir, "raw_matches"))
+    fresh = ingest.flatten_matches(_log(spark, raw_dir, "match_payloads"))
+    return _publish(spark, ingestion.upsert_matches(base, fresh), _out(spark, out_dir, "warehouse"),
+                    "trusted_matches")
+
+
+def payloads_to_star(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Response logs to raw, trusted and star tables; one row per written warehouse table."""
+    return ingestion.payloads_to_star(spark, raw_dir, _out(spark, out_dir, "warehouse"))
