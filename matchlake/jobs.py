@@ -19,6 +19,7 @@ from matchlake.operators import ingest, quality, trusted
 from matchlake.plans import audits, ingestion, reports
 from matchlake.plans.warehouse import Warehouse
 from matchlake.session import scratch_path
+from matchlake.streaming import upserts
 from matchlake.sources.tables import read_raw_parquet, write_table
 
 
@@ -362,3 +363,40 @@ def upsert_matches_from_payloads(spark: SparkSession, raw_dir: str, out_dir: str
 def payloads_to_star(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Response logs to raw, trusted and star tables; one row per written warehouse table."""
     return ingestion.payloads_to_star(spark, raw_dir, _out(spark, out_dir, "warehouse"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, out_dir: str | None, label: str) -> tuple[str, str]:
+    out = _out(spark, out_dir, label)
+    return out, f"{out.rstrip('/')}/_checkpoints/{label}"
+
+
+def stream_fetch_status_by_hour(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fetch outcomes per log, UTC hour and status, kept by a checkpointed stream."""
+    out, ckpt = _stream_dirs(spark, out_dir, "fetch_status")
+    return upserts.fetch_status_by_hour(spark, raw_dir, out, ckpt)
+
+
+def stream_match_upsert(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current row per match from the match log, latest good response winning."""
+    out, ckpt = _stream_dirs(spark, out_dir, "match_upsert")
+    return upserts.match_upsert(spark, raw_dir, out, ckpt)
+
+
+def stream_player_age_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Player ages maintained from the player log as a stream."""
+    out, ckpt = _stream_dirs(spark, out_dir, "player_ages")
+    return upserts.player_age_ingest(spark, raw_dir, out, ckpt)
+
+
+def stream_lineup_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trusted lineups maintained from the lineup log, per match the latest good response."""
+    out, ckpt = _stream_dirs(spark, out_dir, "lineups")
+    return upserts.lineup_ingest(spark, raw_dir, out, ckpt)
+
+
+def stream_shot_payload_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trusted shots maintained from the shot log, per shot the latest response."""
+    out, ckpt = _stream_dirs(spark, out_dir, "shots")
+    return upserts.shot_payload_ingest(spark, raw_dir, out, ckpt)
