@@ -75,7 +75,7 @@ def merge_batch(rows: DataFrame, changed: DataFrame, batch_id: int, root: str, n
         old = spark.read.parquet(current)
         # Fresh aliases keep the key columns apart from the rows derived from the same batch.
         touched = changed.select(*[F.col(k).alias(k) for k in keys]).distinct()
-        merged = old.join(touched, keys, "left_anti").unionByName(rows)
+        merged = old.join(touched, keys, "left_anti").select(*rows.columns).unionByName(rows)
     path = f"{root.rstrip('/')}/{name}/v{batch_id:015d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").parquet(path)
 
