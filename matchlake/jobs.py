@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import ingest, quality, trusted
-from matchlake.plans import audits, ingestion, reports
+from matchlake.plans import audits, ingestion, reports, shot_models
 from matchlake.plans.warehouse import Warehouse
 from matchlake.session import scratch_path
 from matchlake.streaming import upserts
@@ -400,3 +400,24 @@ def stream_shot_payload_ingest(spark: SparkSession, raw_dir: str, out_dir: str |
     """Trusted shots maintained from the shot log, per shot the latest response."""
     out, ckpt = _stream_dirs(spark, out_dir, "shots")
     return upserts.shot_payload_ingest(spark, raw_dir, out, ckpt)
+
+
+# ---------------------------------------------------------------- density and model
+
+def shot_density(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return shot_models.shot_density(_wh(spark, raw_dir))
+
+
+def shot_density_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return shot_models.shot_density_bands(_wh(spark, raw_dir))
+
+
+def fit_xg_model(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out goal probabilities; the fitted model is saved under ``out_dir``."""
+    out = _out(spark, out_dir, "models")
+    return shot_models.fit_xg_model(_wh(spark, raw_dir), f"{out.rstrip('/')}/xg_model")
+
+
+def impute_missing_xg(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "models")
+    return shot_models.impute_missing_xg(_wh(spark, raw_dir), f"{out.rstrip('/')}/xg_model_all")
