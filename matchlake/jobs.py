@@ -155,6 +155,11 @@ def conversion_by_continent(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.conversion_by_continent(_wh(spark, raw_dir))
 
 
+def conversion_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Conversion rates as a continent x situation matrix (the grouped bar chart's data)."""
+    return reports.conversion_pivot(reports.conversion_by_continent(_wh(spark, raw_dir)))
+
+
 def team_attack_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.team_attack_summary(_wh(spark, raw_dir))
 
