@@ -10,6 +10,12 @@ task adds its points' kernels onto the whole grid with NumPy, emitting one
 partial sum per grid node (never point-node pairs); a final grouped sum
 adds the partials. The grid's size is fixed, so the per-task output and the
 final result are bounded whatever the number of shots.
+
+Inside a task the grid is cut into tiles. A point only reaches tiles within
+the radius where its kernel is not exactly zero, and a tile's sum over its
+points is one matrix product (the Gaussian's cross term factors on a regular
+grid) whenever the factors stay well inside double range; otherwise the tile
+is summed node by node. Both give the direct sum to rounding.
 """
 
 from __future__ import annotations
@@ -60,27 +66,88 @@ def kde_parameters(points: DataFrame, grid: int = GRID) -> dict | None:
     return {"n": n, "inv": np.linalg.inv(h), "norm": 1.0 / (2 * math.pi * n * math.sqrt(det)), "xs": xs, "ys": ys}
 
 
+# Nodes per side of the grid tiles that each task sums separately.
+TILE = 25
+# Mahalanobis radius beyond which exp(-q/2) is exactly 0.0 in double precision
+# (q > 1490.3 underflows), so points farther than this from a tile add nothing.
+ZERO_RADIUS = 39.0
+# Largest magnitude of the cross-term exponents for which the factored (matrix
+# product) form is used; beyond it a tile is summed directly.
+MAX_CROSS_EXPONENT = 50.0
+POINTS_PER_CHUNK = 4096
+
+
+def _tile_direct(r, s, du, dv, w, a, b, c):
+    """Sum of w * exp(-q/2) on a tile, q evaluated node by node.
+
+    r, s: node offsets from the tile centre; du, dv: tile centre minus point.
+    """
+    out = np.zeros((len(r), len(s)))
+    for i in range(0, len(du), POINTS_PER_BLOCK):
+        dx = du[i:i + POINTS_PER_BLOCK, None, None] + r[None, :, None]
+        dy = dv[i:i + POINTS_PER_BLOCK, None, None] + s[None, None, :]
+        q = a * dx * dx + 2 * b * dx * dy + c * dy * dy
+        out += np.tensordot(w[i:i + POINTS_PER_BLOCK], np.exp(-0.5 * q), axes=1)
+    return out
+
+
+def _tile_factored(r, s, du, dv, w, a, b, c):
+    """The same sum as one matrix product.
+
+    With dx = U + r_i and dy = V + s_j, -q/2 splits into a part of (point, i),
+    a part of (point, j), a part of the point and a part of (i, j) alone:
+    exp(-q/2) = A[p, i] * B[p, j] * alpha[p] * M[i, j], so the sum over points
+    is (A * w * alpha)^T B, times M element-wise.
+    """
+    dx = du[:, None] + r[None, :]
+    dy = dv[:, None] + s[None, :]
+    a_part = np.exp(-0.5 * a * dx * dx - b * dv[:, None] * r[None, :])
+    b_part = np.exp(-0.5 * c * dy * dy - b * du[:, None] * s[None, :])
+    alpha = w * np.exp(-b * du * dv)
+    return (a_part * alpha[:, None]).T @ b_part * np.exp(-b * np.outer(r, s))
+
+
 def _grid_partials(params: dict):
     inv, norm, xs, ys = params["inv"], params["norm"], params["xs"], params["ys"]
     a, b, c = inv[0, 0], inv[0, 1], inv[1, 1]
-    gx, gy = np.meshgrid(xs, ys, indexing="ij")
-    gx, gy = gx.ravel(), gy.ravel()
+    h = np.linalg.inv(inv)
+    # |dx| > ZERO_RADIUS * sqrt(H_xx) already makes q exceed ZERO_RADIUS^2.
+    reach_x, reach_y = ZERO_RADIUS * math.sqrt(h[0, 0]), ZERO_RADIUS * math.sqrt(h[1, 1])
     ix, iy = np.meshgrid(np.arange(len(xs), dtype=np.int32), np.arange(len(ys), dtype=np.int32), indexing="ij")
     ix, iy = ix.ravel(), iy.ravel()
 
+    def tile_sum(x0, y0, px, py, w):
+        tx, ty = xs[x0:x0 + TILE], ys[y0:y0 + TILE]
+        near = ((px >= tx[0] - reach_x) & (px <= tx[-1] + reach_x)
+                & (py >= ty[0] - reach_y) & (py <= ty[-1] + reach_y))
+        if not near.any():
+            return None
+        cx, cy = 0.5 * (tx[0] + tx[-1]), 0.5 * (ty[0] + ty[-1])
+        r, s = tx - cx, ty - cy
+        du, dv, wn = cx - px[near], cy - py[near], w[near]
+        cross = abs(b) * (np.abs(du).max() + np.abs(r).max()) * (np.abs(dv).max() + np.abs(s).max())
+        step = _tile_factored if cross <= MAX_CROSS_EXPONENT else _tile_direct
+        out = np.zeros((len(tx), len(ty)))
+        for k in range(0, len(du), POINTS_PER_CHUNK):
+            out += step(r, s, du[k:k + POINTS_PER_CHUNK], dv[k:k + POINTS_PER_CHUNK],
+                        wn[k:k + POINTS_PER_CHUNK], a, b, c)
+        return out
+
     def add_kernels(batches):
-        total = np.zeros(gx.shape[0])
+        total = np.zeros((len(xs), len(ys)))
         seen = False
         for pdf in batches:
-            px, py, w = pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy(dtype=float)
-            for i in range(0, len(px), POINTS_PER_BLOCK):
-                dx = gx[None, :] - px[i:i + POINTS_PER_BLOCK, None]
-                dy = gy[None, :] - py[i:i + POINTS_PER_BLOCK, None]
-                q = a * dx * dx + 2 * b * dx * dy + c * dy * dy
-                total += w[i:i + POINTS_PER_BLOCK] @ np.exp(-0.5 * q)
-                seen = True
+            if len(pdf) == 0:
+                continue
+            px, py, w = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float)
+            for x0 in range(0, len(xs), TILE):
+                for y0 in range(0, len(ys), TILE):
+                    part = tile_sum(x0, y0, px, py, w)
+                    if part is not None:
+                        total[x0:x0 + TILE, y0:y0 + TILE] += part
+            seen = True
         if seen:
-            yield pd.DataFrame({"ix": ix, "iy": iy, "partial": total * norm})
+            yield pd.DataFrame({"ix": ix, "iy": iy, "partial": total.ravel() * norm})
 
     return add_kernels
 

@@ -43,6 +43,29 @@ def test_density_equals_direct_evaluation(spark):
         assert abs(r["density"] - expected[r["ix"], r["iy"]]) <= 1e-9 * max(1.0, expected.max())
 
 
+def _check_against_direct(spark, px, py):
+    pts = spark.createDataFrame([(float(x), float(y)) for x, y in zip(px, py)], "x double, y double")
+    xs, ys, expected = _numpy_kde(np.array(px, dtype=float), np.array(py, dtype=float))
+    got = density.shot_density(pts).collect()
+    assert len(got) == density.GRID * density.GRID
+    for r in got:
+        assert abs(r["density"] - expected[r["ix"], r["iy"]]) <= 1e-9 * max(1.0, expected.max())
+
+
+def test_density_of_strongly_correlated_points_is_summed_directly(spark):
+    # Made-up points on a narrow diagonal band: the cross term is too large to factor safely.
+    rng = np.random.default_rng(7)
+    base = rng.uniform(5, 95, 1500)
+    _check_against_direct(spark, np.round(base, 1), np.round(base + rng.normal(0, 1.5, 1500), 1))
+
+
+def test_density_with_repeated_and_off_pitch_points(spark):
+    # Made-up points: heavy repeats at one spot and a few beyond the pitch edge.
+    px = [11.5] * 300 + [-2.0, 104.0, 50.0, 30.2, 70.9] + list(np.round(np.linspace(1, 99, 200), 1))
+    py = [50.0] * 300 + [50.0, 10.0, 99.9, 0.1, 33.3] + list(np.round(np.linspace(99, 1, 200), 1))
+    _check_against_direct(spark, px, py)
+
+
 def test_density_is_empty_for_fewer_than_three_points(spark):
     pts = spark.createDataFrame([(1.0, 2.0), (3.0, 4.0)], "x double, y double")
     assert density.shot_density(pts).count() == 0
