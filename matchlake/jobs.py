@@ -34,45 +34,50 @@ def _publish(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFra
 # ---------------------------------------------------------------- trusted builds
 
 def build_trusted_matches(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed trusted matches; also publishes its rule counts and raw phase values."""
+    """Typed trusted matches; also publishes its rule counts and raw phase values.
+
+    The table is written first and its reports read the written copy, so the
+    cleaning runs once.
+    """
     out = _out(spark, out_dir, "warehouse")
     raw = read_raw_parquet(spark, raw_dir, "raw_matches")
-    table = trusted.trusted_matches(raw)
+    table = _publish(spark, trusted.trusted_matches(raw), out, "trusted_matches")
     write_table(quality.matches_rules(table), out, "quality_trusted_matches")
     write_table(quality.value_profile(raw, "matches", {"phase_raw": "round_info_name"}), out,
                 "profile_trusted_matches")
-    return _publish(spark, table, out, "trusted_matches")
+    return table
 
 
 def build_trusted_lineups(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed trusted lineups; also publishes repeated keys, rule counts and positions."""
     out = _out(spark, out_dir, "warehouse")
     raw = read_raw_parquet(spark, raw_dir, "raw_lineups")
-    table = trusted.trusted_lineups(raw)
+    table = _publish(spark, trusted.trusted_lineups(raw), out, "trusted_lineups")
     write_table(quality.duplicate_keys(table, ["player_id", "match_id"]), out, "quality_lineup_duplicate_keys")
     write_table(quality.lineups_rules(table), out, "quality_trusted_lineups")
     write_table(quality.value_profile(raw, "lineups", {"position_raw": "player_position"})
                 .unionByName(quality.value_profile(table, "lineups", {"position_decoded": "player_position"})),
                 out, "profile_trusted_lineups")
-    return _publish(spark, table, out, "trusted_lineups")
+    return table
 
 
 def build_trusted_shots(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, deduplicated trusted shots; also publishes value sets and rule counts."""
     out = _out(spark, out_dir, "warehouse")
-    table = trusted.trusted_shots(read_raw_parquet(spark, raw_dir, "raw_shotmap"))
+    table = _publish(spark, trusted.trusted_shots(read_raw_parquet(spark, raw_dir, "raw_shotmap")), out,
+                     "trusted_shots")
     write_table(audits.shot_value_profile(table), out, "profile_trusted_shots")
     write_table(quality.shots_rules(table), out, "quality_trusted_shots")
-    return _publish(spark, table, out, "trusted_shots")
+    return table
 
 
 def build_trusted_ages(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """One age per player id; also publishes repeated-id and rule counts."""
     out = _out(spark, out_dir, "warehouse")
     typed = trusted.type_raw_ages(read_raw_parquet(spark, raw_dir, "raw_players_age"))
-    table = trusted.clean_ages(typed)
+    table = _publish(spark, trusted.clean_ages(typed), out, "trusted_ages")
     write_table(quality.ages_rules(typed, table), out, "quality_trusted_ages")
-    return _publish(spark, table, out, "trusted_ages")
+    return table
 
 
 def build_trusted_teams(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,13 +121,10 @@ def refresh_star_schema(spark: SparkSession, raw_dir: str, out_dir: str | None =
     """Rebuild the whole warehouse from the raw tables; one row per written table.
 
     Writes the five trusted tables, then the three dimensions and two facts
-    built from the written trusted tables, plus all trusted quality reports.
+    built from the written trusted tables, plus all trusted quality reports
+    (computed from the written tables).
     """
-    out = _out(spark, out_dir, "warehouse")
-    wh = Warehouse.from_raw(spark, raw_dir)
-    counts = wh.write(out)
-    write_table(wh.quality_reports(), out, "quality_report")
-    return counts
+    return Warehouse.from_raw(spark, raw_dir).write(_out(spark, out_dir, "warehouse"), with_reports=True)
 
 
 # ---------------------------------------------------------------- reports

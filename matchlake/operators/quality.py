@@ -116,6 +116,35 @@ def table_quality_reports(wh) -> DataFrame:
     return out
 
 
+def trusted_report_tables(wh) -> dict[str, DataFrame]:
+    """Every report the trusted builds publish, by table name.
+
+    Rule counts per table and for all tables together, value sets of the
+    categorical columns (positions before and after decoding, phases before
+    the default), repeated lineup keys and the players without an age.
+    Profiles of values before cleaning need the typed inputs and are left
+    out when the warehouse was read back without them.
+    """
+    out = {
+        "quality_trusted_matches": matches_rules(wh.trusted_matches),
+        "quality_trusted_lineups": lineups_rules(wh.trusted_lineups),
+        "quality_lineup_duplicate_keys": duplicate_keys(wh.trusted_lineups, ["player_id", "match_id"]),
+        "quality_trusted_shots": shots_rules(wh.trusted_shots),
+        "quality_trusted_ages": ages_rules(wh.typed_ages, wh.trusted_ages),
+        "quality_players_without_age": wh.dim_player.where(F.col("age").isNull()),
+        "quality_report": table_quality_reports(wh),
+        "profile_trusted_shots": value_profile(wh.trusted_shots, "shots", {
+            c: c for c in ["result", "situation", "shot_type", "body_part", "shot_minute", "added_time"]}),
+    }
+    decoded = value_profile(wh.trusted_lineups, "lineups", {"position_decoded": "player_position"})
+    if wh.typed_lineups is not None:
+        decoded = value_profile(wh.typed_lineups, "lineups", {"position_raw": "player_position"}).unionByName(decoded)
+    out["profile_trusted_lineups"] = decoded
+    if wh.typed_matches is not None:
+        out["profile_trusted_matches"] = value_profile(wh.typed_matches, "matches", {"phase_raw": "round_name"})
+    return out
+
+
 def penalty_spot_profile(fact_shots: DataFrame) -> DataFrame:
     """Mean, sample std, min and max of x and y over penalty goals (four rows).
 

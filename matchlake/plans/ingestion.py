@@ -108,4 +108,4 @@ def payloads_to_star(spark: SparkSession, logs_dir: str, out_dir: str,
                 out_dir, "quarantine_payloads")
     for name in flat:
         write_table(written[name], out_dir, f"{name}_csv", fmt="csv")
-    return payload_warehouse(spark, logs_dir, as_of, flat=written).write(out_dir)
+    return payload_warehouse(spark, logs_dir, as_of, flat=written).write(out_dir, with_reports=True)

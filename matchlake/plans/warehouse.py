@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import star, trusted
-from matchlake.operators.quality import table_quality_reports
+from matchlake.operators.quality import table_quality_reports, trusted_report_tables
 from matchlake.sources.tables import read_raw_parquet, read_table, write_table
 
 RAW_TABLES = ["raw_matches", "raw_lineups", "raw_shotmap", "raw_players_age", "national_teams"]
@@ -35,6 +35,8 @@ class Warehouse:
     trusted_ages: DataFrame
     trusted_teams: DataFrame
     typed_ages: DataFrame | None = None
+    typed_matches: DataFrame | None = None
+    typed_lineups: DataFrame | None = None
     _stored: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     # ------------------------------------------------------------ builders
@@ -50,6 +52,8 @@ class Warehouse:
             trusted_ages=trusted.clean_ages(ages),
             trusted_teams=trusted.trusted_teams(teams_raw),
             typed_ages=ages,
+            typed_matches=matches,
+            typed_lineups=lineups,
         )
 
     @classmethod
@@ -112,21 +116,31 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
 
-    def write(self, root: str) -> DataFrame:
+    def write(self, root: str, with_reports: bool = False) -> DataFrame:
         """Write all ten tables as new committed versions under ``root``.
 
         The trusted tables are written first and the star is built from the
         written copies, so the star's joins start from clean Parquet instead
-        of re-running the cleaning. Returns one row per table with its row
-        count, counted from the written files.
+        of re-running the cleaning. With ``with_reports`` every trusted
+        quality report is written too, computed from the written tables.
+        Returns one row per table with its row count, counted from the
+        written files.
         """
         spark = self.trusted_matches.sparkSession
         paths = {}
         for name in TRUSTED_TABLES:
             paths[name] = write_table(self.table(name), root, name)
-        written = Warehouse(**{n: spark.read.parquet(paths[n]) for n in TRUSTED_TABLES})
+        written = Warehouse(**{n: spark.read.parquet(paths[n]) for n in TRUSTED_TABLES},
+                            typed_ages=self.typed_ages, typed_matches=self.typed_matches,
+                            typed_lineups=self.typed_lineups)
         for name in STAR_TABLES:
             paths[name] = write_table(written.table(name), root, name)
+        if with_reports:
+            stored = Warehouse.load(spark, root)
+            stored.typed_ages, stored.typed_matches, stored.typed_lineups = (
+                self.typed_ages, self.typed_matches, self.typed_lineups)
+            for name, report in trusted_report_tables(stored).items():
+                write_table(report, root, name)
         counts = [spark.read.parquet(paths[n]).agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(n).alias("table_name"), "row_count") for n in paths]
         out = counts[0]
@@ -137,3 +151,7 @@ class Warehouse:
     def quality_reports(self) -> DataFrame:
         """All trusted-table rule counts, as (rule, violations)."""
         return table_quality_reports(self)
+
+    def report_tables(self) -> dict[str, DataFrame]:
+        """Every trusted quality report by table name (rule counts, value sets, repeats)."""
+        return trusted_report_tables(self)
