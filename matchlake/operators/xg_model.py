@@ -10,6 +10,7 @@ column expressions inside the same pipeline.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -49,14 +50,15 @@ def shot_features(shots: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"_{c}" for c in CATEGORICAL], outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL],
                                 outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3,
                             elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def _prepared(shots: DataFrame) -> DataFrame:
@@ -66,8 +68,18 @@ def _prepared(shots: DataFrame) -> DataFrame:
 
 
 def fit(shots: DataFrame) -> PipelineModel:
-    """Fit the goal-probability model on shots with a known outcome (shot_type)."""
-    return _pipeline().fit(_prepared(shots))
+    """Fit the goal-probability model on shots with a known outcome (shot_type).
+
+    The prepared rows are persisted for the fit: the indexer, the feature
+    summary and every optimiser pass read them, and without it each pass
+    would rebuild them from the raw tables. A lost executor's blocks are
+    recomputed from lineage.
+    """
+    prepared = _prepared(shots).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _pipeline().fit(prepared)
+    finally:
+        prepared.unpersist()
 
 
 def goal_probability(model: PipelineModel) -> Column:
