@@ -116,23 +116,32 @@ def table_quality_reports(wh) -> DataFrame:
     return out
 
 
+# Per-table rule reports, each the rows of the combined report whose rule
+# name starts with the given prefix.
+RULE_TABLES = {
+    "quality_trusted_matches": "matches.",
+    "quality_trusted_lineups": "lineups.",
+    "quality_trusted_shots": "shots.",
+    "quality_trusted_ages": "ages.",
+}
+
+
 def trusted_report_tables(wh) -> dict[str, DataFrame]:
-    """Every report the trusted builds publish, by table name.
+    """Every report the trusted builds publish except the per-table rule counts, by name.
 
-    Rule counts per table and for all tables together, value sets of the
+    ``quality_report`` holds the rule counts of all tables (each table
+    scanned once); the per-table reports of :data:`RULE_TABLES` are its rows
+    by rule prefix, so a writer can take them from the written combined
+    report instead of scanning the tables again. Also: value sets of the
     categorical columns (positions before and after decoding, phases before
     the default), repeated lineup keys and the players without an age.
     Profiles of values before cleaning need the typed inputs and are left
     out when the warehouse was read back without them.
     """
     out = {
-        "quality_trusted_matches": matches_rules(wh.trusted_matches),
-        "quality_trusted_lineups": lineups_rules(wh.trusted_lineups),
+        "quality_report": table_quality_reports(wh),
         "quality_lineup_duplicate_keys": duplicate_keys(wh.trusted_lineups, ["player_id", "match_id"]),
-        "quality_trusted_shots": shots_rules(wh.trusted_shots),
-        "quality_trusted_ages": ages_rules(wh.typed_ages, wh.trusted_ages),
         "quality_players_without_age": wh.dim_player.where(F.col("age").isNull()),
-        "quality_report": table_quality_reports(wh),
         "profile_trusted_shots": value_profile(wh.trusted_shots, "shots", {
             c: c for c in ["result", "situation", "shot_type", "body_part", "shot_minute", "added_time"]}),
     }
@@ -145,6 +154,11 @@ def trusted_report_tables(wh) -> dict[str, DataFrame]:
     return out
 
 
+def rules_of_table(report: DataFrame, prefix: str) -> DataFrame:
+    """The (rule, violations) rows of one table from the combined report."""
+    return report.where(F.col("rule").startswith(prefix))
+
+
 def penalty_spot_profile(fact_shots: DataFrame) -> DataFrame:
     """Mean, sample std, min and max of x and y over penalty goals (four rows).
 

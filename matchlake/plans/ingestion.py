@@ -93,11 +93,12 @@ def payloads_to_star(spark: SparkSession, logs_dir: str, out_dir: str,
                      as_of: dt.date = ingest.DEFAULT_AS_OF) -> DataFrame:
     """Run the whole load from response logs to the star; one row per written table.
 
-    Writes the raw tables (CSV with header, as the scraper did), the
-    quarantined responses, the five trusted tables and the star. Every write
-    is a new committed version, so a rerun after a stop yields the same tables.
-    The warehouse is built from the written raw tables, which cuts the JSON
-    parsing out of the star's lineage.
+    Writes the raw tables, the quarantined responses, the five trusted
+    tables with their quality reports, and the star. Every write is a new
+    committed version, so a rerun after a stop yields the same tables. The
+    warehouse is built from the written raw tables, which cuts the JSON
+    parsing out of the star's lineage. (The single flatten jobs write the
+    scraper's headed CSV instead.)
     """
     flat = flattened_logs(spark, logs_dir, as_of)
     written = {}
@@ -106,6 +107,4 @@ def payloads_to_star(spark: SparkSession, logs_dir: str, out_dir: str,
         written[name] = spark.read.parquet(path)
     write_table(quarantined_payloads({n: read_raw_parquet(spark, logs_dir, n) for n in ingest.EXPECTED_KEYS}),
                 out_dir, "quarantine_payloads")
-    for name in flat:
-        write_table(written[name], out_dir, f"{name}_csv", fmt="csv")
     return payload_warehouse(spark, logs_dir, as_of, flat=written).write(out_dir, with_reports=True)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import star, trusted
-from matchlake.operators.quality import table_quality_reports, trusted_report_tables
+from matchlake.operators.quality import RULE_TABLES, rules_of_table, table_quality_reports, trusted_report_tables
 from matchlake.sources.tables import read_raw_parquet, read_table, write_table
 
 RAW_TABLES = ["raw_matches", "raw_lineups", "raw_shotmap", "raw_players_age", "national_teams"]
@@ -139,7 +139,11 @@ class Warehouse:
             stored = Warehouse.load(spark, root)
             stored.typed_ages, stored.typed_matches, stored.typed_lineups = (
                 self.typed_ages, self.typed_matches, self.typed_lineups)
-            for name, report in trusted_report_tables(stored).items():
+            reports = trusted_report_tables(stored)
+            combined = spark.read.parquet(write_table(reports.pop("quality_report"), root, "quality_report"))
+            for name, prefix in RULE_TABLES.items():
+                write_table(rules_of_table(combined, prefix), root, name)
+            for name, report in reports.items():
                 write_table(report, root, name)
         counts = [spark.read.parquet(paths[n]).agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(n).alias("table_name"), "row_count") for n in paths]
@@ -154,4 +158,7 @@ class Warehouse:
 
     def report_tables(self) -> dict[str, DataFrame]:
         """Every trusted quality report by table name (rule counts, value sets, repeats)."""
-        return trusted_report_tables(self)
+        reports = trusted_report_tables(self)
+        for name, prefix in RULE_TABLES.items():
+            reports[name] = rules_of_table(reports["quality_report"], prefix)
+        return reports
