@@ -174,14 +174,10 @@ def list_shooters(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.list_shooters(_wh(spark, raw_dir))
 
 
-def find_player(spark: SparkSession, raw_dir: str, name: str | None = None) -> DataFrame:
-    """Resolves ``name``; without one, looks up the leading scorer as a user would type it
-    (upper case, with surrounding spaces)."""
-    wh = _wh(spark, raw_dir)
-    if name is None:
-        top = reports.top_scorers(wh, k=1).select("player_name").first()
-        name = f"  {top['player_name'].upper()} " if top and top["player_name"] else ""
-    return reports.find_player(wh, name)
+def find_player(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """The player of the dimension whose name is ``name``, ignoring case and the argument's
+    surrounding spaces; no row when nobody matches."""
+    return reports.find_player(_wh(spark, raw_dir), name)
 
 
 def player_shot_map(spark: SparkSession, raw_dir: str, include_own_goals: bool = False) -> DataFrame:

@@ -40,6 +40,14 @@ def non_own_shots(wh) -> DataFrame:
     return wh.fact_shots.where(not_own_goal())
 
 
+def filter_shots(shots: DataFrame, **equals) -> DataFrame:
+    """Shots whose columns equal the given values, e.g. ``shot_type="goal", result="penalty"``."""
+    cond = F.lit(True)
+    for column, value in equals.items():
+        cond = cond & (F.col(column) == F.lit(value))
+    return shots.where(cond)
+
+
 def player_appearance_summary(wh) -> DataFrame:
     """Per player: distinct matches, summed minutes and assists, and first team.
 

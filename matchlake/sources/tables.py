@@ -38,6 +38,35 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
+TEAM_LOOKUP_SCHEMA = "team_key string, team_code string, team_name string, continent string"
+
+
+def seed_teams(spark: SparkSession, rows) -> DataFrame:
+    """The hand-kept team lookup from literal (team_key, team_code, team_name, continent) rows.
+
+    Every value is text, as in the lookup file, so the trusted team build
+    casts it like any other raw table.
+    """
+    return spark.createDataFrame([tuple(None if v is None else str(v) for v in r) for r in rows],
+                                 TEAM_LOOKUP_SCHEMA)
+
+
+def union_batches(frames) -> DataFrame:
+    """Append batches by column name; a column missing from a batch is NULL there.
+
+    Rows are kept as they are (repeats included). Meant for a handful of
+    feeds or loads, not one frame per match: a long chain of unions makes a
+    deep plan, so many small inputs belong in one scan of their folder.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("union_batches needs at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

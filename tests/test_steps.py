@@ -123,3 +123,49 @@ def test_plans_hold_no_python_udf(spark):
                reports.match_xg_timeline(wh), reports.team_efficiency(wh)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_find_player_matches_a_brute_force_lookup(spark):
+    import unicodedata
+    from types import SimpleNamespace
+    # Made-up players: namesakes in other case, a stored name with a trailing
+    # space, and the same name with composed and decomposed accents.
+    composed = "José Núñez"
+    decomposed = unicodedata.normalize("NFD", composed)
+    rows = [(7, "Ana Silva", "Forward", 25), (3, "ANA SILVA", "Defender", None), (9, "Ana Silva ", "Midfielder", 30),
+            (4, composed, "Forward", 22), (5, decomposed, "Goalkeeper", 31), (6, None, "unknown", None)]
+    dim = spark.createDataFrame(rows, "player_id long, player_name string, player_position string, age int")
+    wh = SimpleNamespace(dim_player=dim)
+
+    def brute(name):
+        hits = [r for r in rows if r[1] is not None and r[1].lower() == name.strip().lower()]
+        return [min(hits)] if hits else []
+
+    for typed in ["  ana silva ", "ANA SILVA", "Ana Silva ", composed, decomposed, " josé núñez", "nobody", ""]:
+        got = [tuple(r) for r in reports.find_player(wh, typed).collect()]
+        assert got == brute(typed), typed
+
+
+def test_union_batches_fills_missing_columns_and_keeps_repeats(spark):
+    from matchlake.sources.tables import union_batches
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id long, shot_type string")
+    b = spark.createDataFrame([("y", 2, 0.5)], "shot_type string, id long, xg double")
+    got = sorted(tuple(r) for r in union_batches([a, b]).select("id", "shot_type", "xg").collect())
+    assert got == [(1, "x", None), (1, "x", None), (2, "y", 0.5)]
+
+
+def test_seed_teams_builds_a_text_lookup_that_casts(spark):
+    from matchlake.operators.trusted import trusted_teams
+    from matchlake.sources.tables import seed_teams
+    # Made-up teams.
+    teams = seed_teams(spark, [(1, "AAA", "Côte d'Azur", "Europe"), ("2.0", "BBB", "Rio & Co", "South America")])
+    assert [f.dataType.simpleString() for f in teams.schema] == ["string"] * 4
+    assert sorted(tuple(r) for r in trusted_teams(teams).collect()) == [
+        (1, "AAA", "Côte d'Azur", "Europe"), (2, "BBB", "Rio & Co", "South America")]
+
+
+def test_filter_shots_by_equality(spark):
+    shots = spark.createDataFrame([("goal", "penalty"), ("goal", "own"), ("miss", "no-goal"), (None, "penalty")],
+                                  "shot_type string, result string")
+    got = [tuple(r) for r in reports.filter_shots(shots, shot_type="goal", result="penalty").collect()]
+    assert got == [("goal", "penalty")]
