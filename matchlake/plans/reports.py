@@ -208,8 +208,13 @@ def top_scorers_by_tournament(wh, k: int = 10) -> DataFrame:
 
 
 def list_shooters(wh) -> DataFrame:
-    """Players with at least one non-own shot, by name then id (the player picker)."""
-    shooters = non_own_shots(wh).select("player_id")
+    """Players with at least one non-own shot, by name then id (the player picker).
+
+    Shooters are reduced to distinct ids before the semi-join; the partial
+    aggregate collapses a prolific player's rows on the map side, so no task
+    receives all of that player's shots.
+    """
+    shooters = non_own_shots(wh).select("player_id").distinct()
     return (wh.dim_player.join(shooters, "player_id", "left_semi")
             .select("player_id", "player_name", "player_position", "age")
             .orderBy(F.asc_nulls_last("player_name"), F.asc("player_id")))
@@ -297,11 +302,16 @@ def conversion_by_continent(wh) -> DataFrame:
     """Conversion of non-own shots per (continent, situation) for groups that scored.
 
     Shots here are the non-NULL xg values; the rate is rounded, NULL without shots.
+    Shots are first summed per (team, situation), so the join to the team
+    lookup sees one row per team and situation, not every shot.
     """
-    shots = non_own_shots(wh).join(_team_names(wh, "continent"), "team_key", "inner")
-    agg = (shots.where(F.col("continent").isNotNull() & F.col("situation").isNotNull())
+    per_team = (non_own_shots(wh).where(F.col("situation").isNotNull())
+                .groupBy("team_key", "situation")
+                .agg(_goals().alias("g"), F.count("xg").cast("bigint").alias("n")))
+    continents = _team_names(wh, "continent").where(F.col("continent").isNotNull())
+    agg = (per_team.join(continents, "team_key", "inner")
            .groupBy("continent", "situation")
-           .agg(_goals().alias("goals"), F.count("xg").cast("bigint").alias("total_shots")))
+           .agg(F.sum("g").cast("bigint").alias("goals"), F.sum("n").cast("bigint").alias("total_shots")))
     return (agg.where(F.col("goals") > 0)
             .select("continent", "situation", "goals", "total_shots",
                     round2_exact(exact_ratio("goals", "total_shots")).alias("conversion_rate")))
