@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlake.session import checkpoint_dir
+
 GRID = 200
 POINTS_PER_BLOCK = 64
 
@@ -42,21 +44,36 @@ _PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def kde_parameters(points: DataFrame, grid: int = GRID) -> dict | None:
-    """Bandwidth and grid of the points (columns x, y); None when no density exists.
+def weighted_points(points: DataFrame) -> DataFrame:
+    """Distinct locations (x, y) with their number of rows ``w``; rows lacking x or y are left out.
+
+    Feed coordinates have a fixed resolution, so the number of distinct
+    locations is bounded by the pitch, not by the number of shots.
+    """
+    located = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return located.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+
+
+def kde_parameters(weighted: DataFrame, grid: int = GRID) -> dict | None:
+    """Bandwidth and grid of weighted points (x, y, w); None when no density exists.
 
-    One aggregate row is brought to the driver: counts, means, covariances
-    and ranges.
+    Two aggregate rows come to the driver: counts, sums and ranges, then the
+    second moments about the mean (two passes, which keeps the sample
+    covariance accurate for points far from the origin).
     """
-    s = points.agg(
-        F.count(F.lit(1)).alias("n"), F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"),
-        F.covar_samp("x", "y").alias("cxy"), F.min("x").alias("x0"), F.max("x").alias("x1"),
+    s = weighted.agg(
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("x")).alias("sx"),
+        F.sum(F.col("w") * F.col("y")).alias("sy"), F.min("x").alias("x0"), F.max("x").alias("x1"),
         F.min("y").alias("y0"), F.max("y").alias("y1")).first()
     n = s["n"]
     if n is None or n < 3:
         return None
-    f = n ** (-1.0 / 3.0)
-    h = np.array([[s["vx"] * f, s["cxy"] * f], [s["cxy"] * f, s["vy"] * f]])
+    mx, my = s["sx"] / n, s["sy"] / n
+    dx, dy = F.col("x") - F.lit(mx), F.col("y") - F.lit(my)
+    m = weighted.agg(F.sum(F.col("w") * dx * dx).alias("xx"), F.sum(F.col("w") * dy * dy).alias("yy"),
+                     F.sum(F.col("w") * dx * dy).alias("xy")).first()
+    f = n ** (-1.0 / 3.0) / (n - 1)
+    h = np.array([[m["xx"] * f, m["xy"] * f], [m["xy"] * f, m["yy"] * f]])
     det = float(np.linalg.det(h))
     if not det > 0:
         return None
@@ -155,13 +172,18 @@ def _grid_partials(params: dict):
 def shot_density(points: DataFrame, grid: int = GRID, tasks: int | None = None) -> DataFrame:
     """Kernel density on the grid: (ix, iy, x, y, density); no rows when undefined.
 
-    ``points`` has columns x and y, one row per observation (repeats count).
+    ``points`` has columns x and y, one row per observation (repeats count);
+    rows lacking x or y are left out.
     """
     spark = points.sparkSession
-    params = kde_parameters(points, grid)
+    checkpoint_dir(spark)
+    # The points are reduced to weighted locations once and checkpointed, so
+    # the moments and the grid sums read that small table instead of
+    # evaluating the input plan again.
+    weighted = weighted_points(points).checkpoint(eager=True)
+    params = kde_parameters(weighted, grid)
     if params is None:
         return spark.createDataFrame([], DENSITY_SCHEMA)
-    weighted = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
     n_tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = weighted.repartition(max(1, n_tasks), "x", "y")
     partials = spread.mapInPandas(_grid_partials(params), _PARTIAL_SCHEMA)
