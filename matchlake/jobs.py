@@ -220,6 +220,11 @@ def team_match_shooting(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.team_match_shooting(_wh(spark, raw_dir))
 
 
+def team_defence_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per team: matches, and the shots, goals and expected goals it conceded."""
+    return reports.team_defence_summary(_wh(spark, raw_dir))
+
+
 def goals_vs_xg_by_phase(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.goals_vs_xg_by_phase(_wh(spark, raw_dir))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import (EXACT, depth_in_meters, exact, exact_ratio, exact_sum_or_zero, is_goal,
                                           not_own_goal, period_label, period_order, pitch_x, ratio,
                                           round2_exact, sum_or_zero)
-from matchlake.operators.relational import top_k
+from matchlake.operators.relational import broadcast_if_small, top_k
 from matchlake.operators.star import APPEARANCE_ORDER
 
 
@@ -345,6 +345,55 @@ def team_match_shooting(wh) -> DataFrame:
     )
 
 
+def match_sides(wh) -> DataFrame:
+    """(match_id, team_key) for each team a match names as home or away.
+
+    Names resolve to keys exactly as the facts resolve them; a repeated
+    match row naming other teams adds a side. The lookup is broadcast only
+    after its size is checked.
+    """
+    names = (wh.dim_match.where(F.col("match_id").isNotNull())
+             .select("match_id", F.explode(F.array("home_team", "away_team")).alias("team_name")))
+    keys = broadcast_if_small(wh.dim_national_teams.select("team_name", "team_key"))
+    return names.join(keys, "team_name", "inner").select("match_id", "team_key").distinct()
+
+
+def team_defence_summary(wh) -> DataFrame:
+    """Per team: matches, and the non-own shots, goals and xG conceded, with own goals.
+
+    A team concedes, in each of its matches, what every other side of that
+    match shot there (non-own rows of the shot fact), plus the own goals its
+    own players put in; goals_against counts both. Shots are first summed
+    per (match, team), so the joins see one row per match and side and a
+    team that plays in many matches never gathers its shots in one task.
+    """
+    non_own = not_own_goal()
+    per = wh.fact_shots.groupBy("match_id", "team_key").agg(
+        F.count_if(non_own).cast("bigint").alias("shots"),
+        F.count_if(non_own & is_goal()).cast("bigint").alias("goals"),
+        F.sum(F.when(non_own, exact("xg"))).alias("xg"),
+        F.count_if(F.col("result") == "own").cast("bigint").alias("own_goals"))
+    sides = match_sides(wh)
+    shooters = per.select("match_id", F.col("team_key").alias("shooter_key"), "shots", "goals", "xg")
+    against = (sides.join(shooters, "match_id", "inner").where(F.col("shooter_key") != F.col("team_key"))
+               .groupBy("team_key").agg(F.sum("shots").alias("shots_against"), F.sum("goals").alias("opp_goals"),
+                                        F.sum("xg").alias("xg_against")))
+    own = (sides.join(per.select("match_id", "team_key", "own_goals"), ["match_id", "team_key"], "inner")
+           .groupBy("team_key").agg(F.sum("own_goals").alias("own_goals")))
+    played = sides.groupBy("team_key").agg(F.count(F.lit(1)).cast("bigint").alias("matches"))
+    joined = (played.join(against, "team_key", "left").join(own, "team_key", "left")
+              .join(_team_names(wh, "team_name"), "team_key", "left"))
+    own_goals = F.coalesce(F.col("own_goals"), F.lit(0)).cast("bigint")
+    xg_against = F.coalesce(F.col("xg_against"), F.lit(0).cast(EXACT))
+    return joined.select(
+        "team_key", "team_name", "matches",
+        F.coalesce(F.col("shots_against"), F.lit(0)).cast("bigint").alias("shots_against"),
+        (F.coalesce(F.col("opp_goals"), F.lit(0)) + own_goals).cast("bigint").alias("goals_against"),
+        own_goals.alias("own_goals"),
+        xg_against.cast("double").alias("xg_against"),
+        exact_ratio(xg_against, "matches").cast("double").alias("xg_against_per_match"))
+
+
 def home_away_split(wh) -> DataFrame:
     """Non-own trusted shots by the shooter's lineup side (every matching lineup row counts)."""
     shots = wh.trusted_shots.where(not_own_goal()).select("player_id", "match_id", "shot_type", "xg")

@@ -169,3 +169,22 @@ def test_filter_shots_by_equality(spark):
                                   "shot_type string, result string")
     got = [tuple(r) for r in reports.filter_shots(shots, shot_type="goal", result="penalty").collect()]
     assert got == [("goal", "penalty")]
+
+
+def test_team_defence_summary_on_a_worked_example(spark):
+    from types import SimpleNamespace
+    # Made-up teams, matches and shots; match 12 names the same team on both sides.
+    teams = spark.createDataFrame([(1, "AAA", "Alpha", "Europe"), (2, "BBB", "Beta", "Asia"), (3, "CCC", "Gamma", "Asia")],
+                                  "team_key long, team_code string, team_name string, continent string")
+    matches = spark.createDataFrame([(10, "Group Stage", "Alpha", "Beta"), (11, "Group Stage", "Beta", "Gamma"),
+                                     (12, "Final", "Alpha", "Alpha")],
+                                    "match_id long, tournament_phase string, home_team string, away_team string")
+    shots = spark.createDataFrame([
+        (10, 1, "goal", 0.5, "no-goal"), (10, 1, "miss", 0.1, "no-goal"), (10, 1, "goal", None, "own"),
+        (10, 2, "goal", 0.3, "no-goal"), (11, 2, "miss", 0.2, "no-goal"), (11, 3, "goal", 0.4, "no-goal"),
+        (11, 3, "miss", None, "no-goal"), (12, 1, "miss", 0.1, "no-goal")],
+        "match_id long, team_key long, shot_type string, xg double, result string")
+    wh = SimpleNamespace(dim_national_teams=teams, dim_match=matches, fact_shots=shots)
+    got = {r["team_key"]: tuple(r)[1:] for r in reports.team_defence_summary(wh).collect()}
+    assert got == {1: ("Alpha", 2, 1, 2, 1, 0.3, 0.15), 2: ("Beta", 2, 4, 2, 0, 1.0, 0.5),
+                   3: ("Gamma", 1, 1, 0, 0, 0.2, 0.2)}
