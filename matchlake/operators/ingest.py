@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.functions.football import age_in_years, birth_date_from_epoch
-from matchlake.operators.relational import order_struct
+from matchlake.operators.relational import broadcast_if_small, order_struct
 
 # ---------------------------------------------------------------- body schemas
 
@@ -121,9 +121,11 @@ def calendar_match_ids(pages: DataFrame) -> DataFrame:
     """(tournament_id, season_id, page, match_id) for every listed event before the cut-off.
 
     Pages answered more than once contribute each answer; repeated ids stay.
-    The per-season cut-off is one small row per season, joined back by key.
+    The per-season cut-off is one small row per season; it is broadcast once
+    its size is checked, so the pages of a season holding most of the log
+    are never shuffled into one task.
     """
-    cut = calendar_cutoffs(pages)
+    cut = broadcast_if_small(calendar_cutoffs(pages))
     ok = (pages.where(F.col("status") == 200).join(cut, SEASON, "left")
           .where(F.col("cut_page").isNull() | (F.col("page") < F.col("cut_page"))))
     events = F.from_json("body", CALENDAR_BODY)["events"]

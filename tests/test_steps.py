@@ -188,3 +188,11 @@ def test_team_defence_summary_on_a_worked_example(spark):
     got = {r["team_key"]: tuple(r)[1:] for r in reports.team_defence_summary(wh).collect()}
     assert got == {1: ("Alpha", 2, 1, 2, 1, 0.3, 0.15), 2: ("Beta", 2, 4, 2, 0, 1.0, 0.5),
                    3: ("Gamma", 1, 1, 0, 0, 0.2, 0.2)}
+
+
+def test_period_table_accounts_for_every_fact_row(spark):
+    wh = Warehouse.from_raw(spark, data_dir("odd"))
+    bucketed = sum(r["shots"] for r in reports.shots_by_period(wh).collect())
+    from matchlake.functions.football import period_order as order
+    unbucketed = wh.fact_shots.where(order("shot_minute", "added_time").isNull()).count()
+    assert bucketed + unbucketed == wh.fact_shots.count()
