@@ -48,38 +48,44 @@ def team_keys_by_name(teams: DataFrame) -> DataFrame:
     return broadcast_if_small(teams.select("team_name", "team_key"), TEAM_LOOKUP_MAX_ROWS)
 
 
-def lineup_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+def lineup_teams(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
+                 lookup: DataFrame | None = None) -> DataFrame:
     """Every lineup row with its team key.
 
     Inner join to every match row of the match (repeated matches multiply),
     team name by the exact side, inner join to the team of exactly that name.
+    ``lookup`` is :func:`team_keys_by_name` of ``teams`` when the caller
+    already has it (its size check then runs once).
     """
     fixtures = matches.select("match_id", "home_team", "away_team")
     sided = (lineups.join(fixtures, "match_id", "inner")
              .withColumn("team_name", team_for_side("team_side", "home_team", "away_team")))
-    return sided.join(team_keys_by_name(teams), "team_name", "inner")
+    return sided.join(lookup if lookup is not None else team_keys_by_name(teams), "team_name", "inner")
 
 
-def appearances(lineups: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+def appearances(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
+                lookup: DataFrame | None = None) -> DataFrame:
     """The appearance rows of the fact, not yet numbered."""
-    return lineup_teams(lineups, matches, teams).select(*APPEARANCE_ORDER)
+    return lineup_teams(lineups, matches, teams, lookup).select(*APPEARANCE_ORDER)
 
 
-def fact_player_match(lineups: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+def fact_player_match(lineups: DataFrame, matches: DataFrame, teams: DataFrame,
+                      lookup: DataFrame | None = None) -> DataFrame:
     """Appearances numbered player_match_key = 1..N in (player, match, ...) order."""
-    numbered = number_rows(appearances(lineups, matches, teams), APPEARANCE_ORDER, "player_match_key")
+    numbered = number_rows(appearances(lineups, matches, teams, lookup), APPEARANCE_ORDER, "player_match_key")
     return numbered.select("player_match_key", "player_id", "team_key", "match_id",
                            "minutes_played", "goals", "assists")
 
 
-def fact_shots(shots: DataFrame, lineups: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+def fact_shots(shots: DataFrame, lineups: DataFrame, matches: DataFrame, teams: DataFrame,
+               lookup: DataFrame | None = None) -> DataFrame:
     """Each shot with its shooter's team key, through lineup side and match.
 
     A shot without a lineup row, match, valid side or known team is dropped;
     repeated lineup or match rows multiply it. An own goal stays with the
     kicker's team.
     """
-    resolved = lineup_teams(lineups.select("player_id", "match_id", "team_side"), matches, teams)
+    resolved = lineup_teams(lineups.select("player_id", "match_id", "team_side"), matches, teams, lookup)
     return (shots.join(resolved.select("player_id", "match_id", "team_key"), ["player_id", "match_id"], "inner")
             .select("shot_id", "player_id", "match_id", "team_key", "xg", "xgot", "shot_minute",
                     "added_time", "coord_x", "coord_y", "shot_type", "situation", "body_part", "result"))

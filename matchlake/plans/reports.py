@@ -354,7 +354,9 @@ def match_sides(wh) -> DataFrame:
     """
     names = (wh.dim_match.where(F.col("match_id").isNotNull())
              .select("match_id", F.explode(F.array("home_team", "away_team")).alias("team_name")))
-    keys = broadcast_if_small(wh.dim_national_teams.select("team_name", "team_key"))
+    keys = getattr(wh, "team_lookup", None)
+    if keys is None:
+        keys = broadcast_if_small(wh.dim_national_teams.select("team_name", "team_key"))
     return names.join(keys, "team_name", "inner").select("match_id", "team_key").distinct()
 
 

@@ -81,6 +81,11 @@ class Warehouse:
 
     # ------------------------------------------------------------ star
 
+    @cached_property
+    def team_lookup(self) -> DataFrame:
+        """(team_name, team_key), broadcast once its size is checked; shared by both facts."""
+        return star.team_keys_by_name(self.trusted_teams)
+
     @cached_property
     def dim_match(self) -> DataFrame:
         return self._stored["dim_match"] if "dim_match" in self._stored else star.dim_match(self.trusted_matches)
@@ -97,19 +102,19 @@ class Warehouse:
     def fact_player_match(self) -> DataFrame:
         """The numbered appearance fact (numbering materialises on first use)."""
         return self._stored["fact_player_match"] if "fact_player_match" in self._stored else star.fact_player_match(
-            self.trusted_lineups, self.trusted_matches, self.trusted_teams)
+            self.trusted_lineups, self.trusted_matches, self.trusted_teams, self.team_lookup)
 
     @cached_property
     def appearances(self) -> DataFrame:
         """Appearance rows without the key: enough for counts and first-team lookups."""
         if "fact_player_match" in self._stored:
             return self._stored["fact_player_match"].select(*star.APPEARANCE_ORDER)
-        return star.appearances(self.trusted_lineups, self.trusted_matches, self.trusted_teams)
+        return star.appearances(self.trusted_lineups, self.trusted_matches, self.trusted_teams, self.team_lookup)
 
     @cached_property
     def fact_shots(self) -> DataFrame:
         return self._stored["fact_shots"] if "fact_shots" in self._stored else star.fact_shots(
-            self.trusted_shots, self.trusted_lineups, self.trusted_matches, self.trusted_teams)
+            self.trusted_shots, self.trusted_lineups, self.trusted_matches, self.trusted_teams, self.team_lookup)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
