@@ -212,6 +212,11 @@ def home_away_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.home_away_split(_wh(spark, raw_dir))
 
 
+def match_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Home and away goals of every match from the shot fact, own goals to the other side."""
+    return reports.match_results(_wh(spark, raw_dir))
+
+
 def conversion_by_situation_body_part(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.conversion_by_situation_body_part(_wh(spark, raw_dir))
 
@@ -404,6 +409,12 @@ def stream_lineup_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None
     return upserts.lineup_ingest(spark, raw_dir, out, ckpt)
 
 
+def stream_quarantine_payloads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unflattenable status-200 responses of the four logs, appended by a checkpointed stream."""
+    out, ckpt = _stream_dirs(spark, out_dir, "quarantine")
+    return upserts.quarantine_stream(spark, raw_dir, out, ckpt)
+
+
 def stream_shot_payload_ingest(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trusted shots maintained from the shot log, per shot the latest response."""
     out, ckpt = _stream_dirs(spark, out_dir, "shots")

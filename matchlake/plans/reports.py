@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import (EXACT, depth_in_meters, exact, exact_ratio, exact_sum_or_zero, is_goal,
                                           not_own_goal, period_label, period_order, pitch_x, ratio,
                                           round2_exact, sum_or_zero)
-from matchlake.operators.relational import broadcast_if_small, top_k
+from matchlake.operators.relational import broadcast_if_small, keep_lowest_per_key, top_k
 from matchlake.operators.star import APPEARANCE_ORDER
 
 
@@ -354,10 +354,15 @@ def match_sides(wh) -> DataFrame:
     """
     names = (wh.dim_match.where(F.col("match_id").isNotNull())
              .select("match_id", F.explode(F.array("home_team", "away_team")).alias("team_name")))
+    return names.join(_team_keys(wh), "team_name", "inner").select("match_id", "team_key").distinct()
+
+
+def _team_keys(wh) -> DataFrame:
+    """(team_name, team_key), the warehouse's size-checked lookup when it has one."""
     keys = getattr(wh, "team_lookup", None)
     if keys is None:
         keys = broadcast_if_small(wh.dim_national_teams.select("team_name", "team_key"))
-    return names.join(keys, "team_name", "inner").select("match_id", "team_key").distinct()
+    return keys
 
 
 def team_defence_summary(wh) -> DataFrame:
@@ -396,6 +401,52 @@ def team_defence_summary(wh) -> DataFrame:
         exact_ratio(xg_against, "matches").cast("double").alias("xg_against_per_match"))
 
 
+def match_results(wh) -> DataFrame:
+    """Each match's score counted from the shot fact, own goals credited to the other side.
+
+    One row per non-NULL match_id of the match dimension, named by its lowest
+    (home_team, away_team, tournament_phase) row when repeated rows differ.
+    A side's teams are the teams whose name equals the side's team name,
+    resolved as the facts resolve them. A goal whose kicker plays for a home
+    team counts for home, an own goal of such a kicker for away, and the other
+    way round; each goal counts once however often repeated match rows repeat
+    it in the fact. When a side names no known team, or one team stands on
+    both sides, the fact cannot tell the sides apart, and both goal counts
+    and the outcome are NULL.
+
+    Every step is keyed by match_id, so the three per-match inputs share one
+    hash partitioning and a match's few dozen shots are the largest group.
+    """
+    fixtures = keep_lowest_per_key(wh.dim_match.where(F.col("match_id").isNotNull()), ["match_id"],
+                                   ["home_team", "away_team", "tournament_phase"])
+    named = fixtures.select("match_id", F.inline(F.array(
+        F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team_name")),
+        F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team_name")))))
+    # 'away' sorts before 'home': a team on both sides has lo != hi.
+    key_sides = (named.join(_team_keys(wh), "team_name", "inner")
+                 .groupBy("match_id", "team_key").agg(F.min("side").alias("lo"), F.max("side").alias("hi")))
+    status = key_sides.groupBy("match_id").agg(
+        (F.max(F.col("hi") == "home") & F.max(F.col("lo") == "away")
+         & ~F.max(F.col("lo") != F.col("hi"))).alias("resolved"))
+    goals = wh.fact_shots.where(is_goal()).select("match_id", "team_key", "shot_id", (~not_own_goal()).alias("own"))
+    kicker_side = key_sides.where(F.col("lo") == F.col("hi")).select("match_id", "team_key", F.col("lo").alias("side"))
+    other = F.when(F.col("side") == "home", F.lit("away")).otherwise(F.lit("home"))
+    credited = (goals.join(kicker_side, ["match_id", "team_key"], "inner")
+                .select("match_id", "shot_id", F.when(F.col("own"), other).otherwise(F.col("side")).alias("credited"))
+                .distinct())
+    scores = credited.groupBy("match_id").agg(
+        F.count_if(F.col("credited") == "home").alias("hg"), F.count_if(F.col("credited") == "away").alias("ag"))
+    joined = fixtures.join(status, "match_id", "left").join(scores, "match_id", "left")
+    ok = F.coalesce(F.col("resolved"), F.lit(False))
+    hg, ag = F.coalesce(F.col("hg"), F.lit(0)), F.coalesce(F.col("ag"), F.lit(0))
+    outcome = F.when(hg > ag, F.lit("home")).when(hg < ag, F.lit("away")).otherwise(F.lit("draw"))
+    return joined.select(
+        "match_id", "tournament_phase", "home_team", "away_team",
+        F.when(ok, hg).cast("bigint").alias("home_goals"),
+        F.when(ok, ag).cast("bigint").alias("away_goals"),
+        F.when(ok, outcome).alias("outcome"))
+
+
 def home_away_split(wh) -> DataFrame:
     """Non-own trusted shots by the shooter's lineup side (every matching lineup row counts)."""
     shots = wh.trusted_shots.where(not_own_goal()).select("player_id", "match_id", "shot_type", "xg")

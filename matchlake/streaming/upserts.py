@@ -3,7 +3,9 @@
 Each job reads a log as a file stream, keeps per-key state with a streaming
 aggregation (no watermark: a late row is never dropped, and the key space is
 bounded by matches, players, shots or hours), and applies every micro-batch's
-changed keys to a versioned table with :func:`merge_batch`.
+changed keys to a versioned table with :func:`merge_batch`. The payload
+quarantine needs no state: it judges each response alone and appends to a
+Parquet file sink.
 
 Exactly once across stops: the stream's checkpoint records offsets and
 state; ``merge_batch`` names each table version after the micro-batch id and
@@ -192,3 +194,24 @@ def shot_payload_ingest(spark: SparkSession, logs_root: str, out_root: str, chec
         return trusted.fill_shot_defaults(typed).select(*trusted.SHOT_COLUMNS)
 
     return run_to_table(state, rows, out_root, "trusted_shots", ["shot_id"], checkpoint)
+
+
+def quarantine_stream(spark: SparkSession, logs_root: str, out_root: str, checkpoint: str) -> DataFrame:
+    """Unflattenable status-200 responses of the four payload logs, appended as they arrive.
+
+    Whether a response can be flattened depends on that response alone, so
+    the stream keeps no state and needs no merge: every micro-batch's
+    quarantined rows are appended to the Parquet file sink
+    ``<out_root>/quarantine_payloads``. The sink's commit log, together with
+    the checkpointed source offsets, makes every row land exactly once across
+    stops and replays, and reading the folder sees committed files only.
+    """
+    parts = [ingest.quarantine(read_log_stream(spark, logs_root, n), n) for n in ingest.EXPECTED_KEYS]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    path = f"{out_root.rstrip('/')}/quarantine_payloads"
+    query = (rows.writeStream.format("parquet").outputMode("append").option("path", path)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(rows.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import assert_same_rows
 from matchlake.operators import ingest
+from matchlake.plans import ingestion
 from matchlake.streaming import upserts
 
 
@@ -83,3 +84,21 @@ def test_lineups_replace_a_match_when_a_newer_response_arrives(spark):
     batch_job = upserts.lineup_ingest(spark, root, tempfile.mkdtemp(prefix="run-", dir="/tmp"),
                                       os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "_ckpt"))
     assert_same_rows([tuple(r) for r in after.collect()], [tuple(r) for r in batch_job.collect()])
+
+
+def test_payload_quarantine_appends_each_bad_response_once(spark):
+    root, (second, second_path) = _split_log("match_payloads")
+    for name in ["lineup_payloads", "shot_payloads", "player_payloads"]:
+        pq.write_table(pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet")),
+                       os.path.join(root, f"{name}.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ckpt = os.path.join(out, "_ckpt")
+    upserts.quarantine_stream(spark, root, out, ckpt)
+    pq.write_table(second, second_path)
+    after = upserts.quarantine_stream(spark, root, out, ckpt)
+    logs = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ingest.EXPECTED_KEYS}
+    expected = ingestion.quarantined_payloads(logs)
+    assert after.columns == expected.columns
+    assert_same_rows([tuple(r) for r in after.collect()], [tuple(r) for r in expected.collect()])
+    again = upserts.quarantine_stream(spark, root, out, ckpt)
+    assert again.count() == after.count()
