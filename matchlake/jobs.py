@@ -212,6 +212,16 @@ def home_away_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.home_away_split(_wh(spark, raw_dir))
 
 
+def player_form_rolling_xg(spark: SparkSession, raw_dir: str, matches: int = 5) -> DataFrame:
+    """Rolling non-own shots, goals and xG over each player's last five matches in kick-off order.
+
+    Built over the star of the response logs, whose match responses carry the
+    kick-off time that the scraped match file lacks.
+    """
+    wh = ingestion.payload_warehouse(spark, raw_dir)
+    return reports.player_form(wh, ingest.match_kickoffs(_log(spark, raw_dir, "match_payloads")), matches)
+
+
 def match_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Home and away goals of every match from the shot fact, own goals to the other side."""
     return reports.match_results(_wh(spark, raw_dir))

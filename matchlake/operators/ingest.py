@@ -166,6 +166,26 @@ def flatten_matches(log: DataFrame) -> DataFrame:
 
 MATCH_TIE_ORDER = ["tournament_name", "round_name", "home_team", "away_team"]
 
+KICKOFF_BODY = T.StructType([T.StructField("event", T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("startTimestamp", T.LongType()),
+]))])
+
+
+def match_kickoffs(log: DataFrame) -> DataFrame:
+    """(match_id, kickoff): each match's start time from its latest good response that carries one.
+
+    ``startTimestamp`` is epoch seconds (UTC). Responses fetched at the same
+    time that disagree resolve to the earliest start. One grouped ``min``,
+    reduced partially before the shuffle.
+    """
+    ev = F.from_json("body", KICKOFF_BODY)["event"]
+    rows = good_rows(log).select(ev["id"].alias("match_id"), ev["startTimestamp"].alias("ts"), "fetched_at")
+    keyed = rows.where(F.col("match_id").isNotNull() & F.col("ts").isNotNull())
+    picked = keyed.groupBy("match_id").agg(
+        F.min(F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("ts").alias("ts"))).alias("b"))
+    return picked.select("match_id", F.timestamp_seconds(F.col("b.ts")).alias("kickoff"))
+
 
 def latest_match_rows(flat: DataFrame) -> DataFrame:
     """One flattened row per match_id: latest fetched_at, ties by lowest names (NULLs last).

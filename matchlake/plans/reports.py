@@ -447,6 +447,51 @@ def match_results(wh) -> DataFrame:
         F.when(ok, outcome).alias("outcome"))
 
 
+FORM_COLUMNS = ["form_matches", "form_shots", "form_goals", "form_xg"]
+
+
+def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
+    """Each player's shooting form over their last ``matches`` appearances in kick-off order.
+
+    One row per distinct (player_id, match_id) of the appearance rows, with
+    that match's non-own shots, goals and xG (each shot_id once, however often
+    repeated rows repeat it in the fact) and the same figures summed over the
+    appearance and the ``matches - 1`` appearances before it, ordered by
+    kick-off time and then match_id; ``form_matches`` says how many
+    appearances the window holds. ``kickoffs`` is (match_id, kickoff). An
+    appearance whose match has no kick-off time cannot be placed in the
+    sequence: its form columns are NULL and it is left out of other windows.
+
+    Shots are reduced to one row per (player, match) before the window, so a
+    window partition holds one player's appearances (hundreds at most),
+    however many shots a prolific player takes.
+    """
+    apps = (wh.appearances.where(F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
+            .select("player_id", "match_id").distinct())
+    shots = keep_lowest_per_key(non_own_shots(wh).select("shot_id", "player_id", "match_id", "team_key",
+                                                           "shot_type", "xg"), ["shot_id"], ["team_key"])
+    per_match = shots.groupBy("player_id", "match_id").agg(
+        _rows().alias("s"), _goals().alias("g"), F.sum(exact("xg")).alias("x"))
+    rows = (apps.join(per_match, ["player_id", "match_id"], "left").join(kickoffs, "match_id", "left")
+            .select("player_id", "match_id", "kickoff",
+                    F.coalesce("s", F.lit(0)).cast("bigint").alias("shots"),
+                    F.coalesce("g", F.lit(0)).cast("bigint").alias("goals"),
+                    F.coalesce("x", F.lit(0).cast(EXACT)).alias("xg_exact")))
+    w = (Window.partitionBy("player_id").orderBy("kickoff", "match_id")
+         .rowsBetween(-(matches - 1), Window.currentRow))
+    base = ["player_id", "match_id", "kickoff", "shots", "goals", F.col("xg_exact").cast("double").alias("xg")]
+    timed = rows.where(F.col("kickoff").isNotNull()).select(
+        *base,
+        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
+        F.sum("shots").over(w).cast("bigint").alias("form_shots"),
+        F.sum("goals").over(w).cast("bigint").alias("form_goals"),
+        F.sum("xg_exact").over(w).cast("double").alias("form_xg"))
+    untimed = rows.where(F.col("kickoff").isNull()).select(
+        *base, F.lit(None).cast("int").alias("form_matches"), F.lit(None).cast("bigint").alias("form_shots"),
+        F.lit(None).cast("bigint").alias("form_goals"), F.lit(None).cast("double").alias("form_xg"))
+    return timed.unionByName(untimed)
+
+
 def home_away_split(wh) -> DataFrame:
     """Non-own trusted shots by the shooter's lineup side (every matching lineup row counts)."""
     shots = wh.trusted_shots.where(not_own_goal()).select("player_id", "match_id", "shot_type", "xg")
