@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import ingest, quality, trusted
 from matchlake.plans import audits, ingestion, reports, shot_models
 from matchlake.plans.warehouse import Warehouse
-from matchlake.session import scratch_path
+from matchlake.session import materialize, scratch_path
 from matchlake.streaming import upserts
 from matchlake.sources.tables import read_raw_parquet, write_table
 
@@ -218,7 +218,12 @@ def player_form_rolling_xg(spark: SparkSession, raw_dir: str, matches: int = 5)
     Built over the star of the response logs, whose match responses carry the
     kick-off time that the scraped match file lacks.
     """
-    wh = ingestion.payload_warehouse(spark, raw_dir)
+    flat = ingestion.flattened_logs(spark, raw_dir)
+    # Appearances and shots both read the flattened matches and lineups; each
+    # log is parsed once into a scratch table instead of once per use.
+    for name in ["raw_matches", "raw_lineups", "raw_shotmap"]:
+        flat[name] = materialize(flat[name], name)
+    wh = ingestion.payload_warehouse(spark, raw_dir, flat=flat)
     return reports.player_form(wh, ingest.match_kickoffs(_log(spark, raw_dir, "match_payloads")), matches)
 
 

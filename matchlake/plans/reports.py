@@ -447,9 +447,6 @@ def match_results(wh) -> DataFrame:
         F.when(ok, outcome).alias("outcome"))
 
 
-FORM_COLUMNS = ["form_matches", "form_shots", "form_goals", "form_xg"]
-
-
 def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
     """Each player's shooting form over their last ``matches`` appearances in kick-off order.
 
@@ -477,19 +474,21 @@ def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
                     F.coalesce("s", F.lit(0)).cast("bigint").alias("shots"),
                     F.coalesce("g", F.lit(0)).cast("bigint").alias("goals"),
                     F.coalesce("x", F.lit(0).cast(EXACT)).alias("xg_exact")))
-    w = (Window.partitionBy("player_id").orderBy("kickoff", "match_id")
+    # Appearances without a kick-off form their own window partitions, so
+    # they never enter a timed window; their form columns are then blanked.
+    timed = F.col("kickoff").isNotNull()
+    w = (Window.partitionBy("player_id", timed).orderBy("kickoff", "match_id")
          .rowsBetween(-(matches - 1), Window.currentRow))
-    base = ["player_id", "match_id", "kickoff", "shots", "goals", F.col("xg_exact").cast("double").alias("xg")]
-    timed = rows.where(F.col("kickoff").isNotNull()).select(
-        *base,
-        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
-        F.sum("shots").over(w).cast("bigint").alias("form_shots"),
-        F.sum("goals").over(w).cast("bigint").alias("form_goals"),
-        F.sum("xg_exact").over(w).cast("double").alias("form_xg"))
-    untimed = rows.where(F.col("kickoff").isNull()).select(
-        *base, F.lit(None).cast("int").alias("form_matches"), F.lit(None).cast("bigint").alias("form_shots"),
-        F.lit(None).cast("bigint").alias("form_goals"), F.lit(None).cast("double").alias("form_xg"))
-    return timed.unionByName(untimed)
+
+    def form(c: Column) -> Column:
+        return F.when(timed, c.over(w))
+
+    return rows.select(
+        "player_id", "match_id", "kickoff", "shots", "goals", F.col("xg_exact").cast("double").alias("xg"),
+        form(F.count(F.lit(1))).cast("int").alias("form_matches"),
+        form(F.sum("shots")).cast("bigint").alias("form_shots"),
+        form(F.sum("goals")).cast("bigint").alias("form_goals"),
+        form(F.sum("xg_exact")).cast("double").alias("form_xg"))
 
 
 def home_away_split(wh) -> DataFrame:
