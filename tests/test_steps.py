@@ -196,3 +196,35 @@ def test_period_table_accounts_for_every_fact_row(spark):
     from matchlake.functions.football import period_order as order
     unbucketed = wh.fact_shots.where(order("shot_minute", "added_time").isNull()).count()
     assert bucketed + unbucketed == wh.fact_shots.count()
+
+
+def _plan_nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _plan_nodes(children.apply(i))
+
+
+def _global_windows(df):
+    """Window operators of the physical plan that have no partition key (they run in one task)."""
+    return [n.toString() for n in _plan_nodes(df._jdf.queryExecution().sparkPlan())
+            if n.nodeName() == "Window" and n.partitionSpec().isEmpty()]
+
+
+def test_global_windows_are_detected(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert len(_global_windows(df)) == 1
+
+
+def test_no_window_runs_over_the_whole_fact_in_one_task(spark):
+    from matchlake.plans import shot_models
+    wh = Warehouse.from_raw(spark, data_dir("sf0.001"))
+    plans = [reports.player_performance(wh), reports.top_scorers_by_tournament(wh), reports.match_xg_timeline(wh),
+             reports.player_match_shooting(wh), reports.match_results(wh), reports.top_scorers(wh),
+             reports.list_shooters(wh), shot_models.distinct_non_own_shots(wh)]
+    for df in plans:
+        for window in _global_windows(df):
+            # Only the offsets of the gap-free numbering, one row per partition, may.
+            assert "_part" in window, window
