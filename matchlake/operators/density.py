@@ -5,11 +5,13 @@ The bandwidth follows Scott's rule with the full sample covariance
 spanning the points plus three bandwidths, clipped to the 0..100 pitch.
 
 Work split: one aggregate gives the moments (a single row); equal points are
-collapsed into weights; the weighted points are spread over tasks and each
+collapsed into weights; the weighted points are spread over tasks (one per
+``LOCATIONS_PER_TASK`` distinct locations, at most the shuffle width) and each
 task adds its points' kernels onto the whole grid with NumPy, emitting one
 partial sum per grid node (never point-node pairs); a final grouped sum
 adds the partials. The grid's size is fixed, so the per-task output and the
-final result are bounded whatever the number of shots.
+final result are bounded whatever the number of shots, and the number of
+partial grids grows only with the number of distinct locations.
 
 Inside a task the grid is cut into tiles. A point only reaches tiles within
 the radius where its kernel is not exactly zero, and a tile's sum over its
@@ -62,7 +64,7 @@ def kde_parameters(weighted: DataFrame, grid: int = GRID) -> dict | None:
     covariance accurate for points far from the origin).
     """
     s = weighted.agg(
-        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("x")).alias("sx"),
+        F.count(F.lit(1)).alias("m"), F.sum("w").alias("n"), F.sum(F.col("w") * F.col("x")).alias("sx"),
         F.sum(F.col("w") * F.col("y")).alias("sy"), F.min("x").alias("x0"), F.max("x").alias("x1"),
         F.min("y").alias("y0"), F.max("y").alias("y1")).first()
     n = s["n"]
@@ -80,7 +82,8 @@ def kde_parameters(weighted: DataFrame, grid: int = GRID) -> dict | None:
     sx, sy = math.sqrt(h[0, 0]), math.sqrt(h[1, 1])
     xs = np.linspace(max(0.0, s["x0"] - 3 * sx), min(100.0, s["x1"] + 3 * sx), grid)
     ys = np.linspace(max(0.0, s["y0"] - 3 * sy), min(100.0, s["y1"] + 3 * sy), grid)
-    return {"n": n, "inv": np.linalg.inv(h), "norm": 1.0 / (2 * math.pi * n * math.sqrt(det)), "xs": xs, "ys": ys}
+    return {"n": n, "locations": s["m"], "inv": np.linalg.inv(h), "norm": 1.0 / (2 * math.pi * n * math.sqrt(det)),
+            "xs": xs, "ys": ys}
 
 
 # Nodes per side of the grid tiles that each task sums separately.
@@ -92,6 +95,8 @@ ZERO_RADIUS = 39.0
 # product) form is used; beyond it a tile is summed directly.
 MAX_CROSS_EXPONENT = 50.0
 POINTS_PER_CHUNK = 4096
+# Distinct locations each grid-summing task takes on.
+LOCATIONS_PER_TASK = 2048
 
 
 def _tile_direct(r, s, du, dv, w, a, b, c):
@@ -184,7 +189,12 @@ def shot_density(points: DataFrame, grid: int = GRID, tasks: int | None = None)
     params = kde_parameters(weighted, grid)
     if params is None:
         return spark.createDataFrame([], DENSITY_SCHEMA)
-    n_tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Every task that holds points emits a whole grid of partial sums, so the
+    # task count follows the number of distinct locations, not the session's
+    # shuffle width: enough tasks to share the kernel work, few enough that
+    # the partial grids stay small next to it.
+    n_tasks = tasks or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                           math.ceil(params["locations"] / LOCATIONS_PER_TASK))
     spread = weighted.repartition(max(1, n_tasks), "x", "y")
     partials = spread.mapInPandas(_grid_partials(params), _PARTIAL_SCHEMA)
     summed = partials.groupBy("ix", "iy").agg(F.sum("partial").alias("density"))
