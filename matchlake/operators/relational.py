@@ -7,6 +7,8 @@ of rows) never ends up as one unbounded group in one task:
   partially on the map side before the shuffle;
 * numbering range-partitions on the whole sort key, so even one repeated
   leading key is split across tasks;
+* trailing sums over a key's last k rows are prefix-sum differences built
+  from per-chunk pieces, so a key with a long history is split by chunk;
 * only lookups whose row count is checked are broadcast.
 """
 
@@ -98,3 +100,46 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     Spark plans this as a distributed partial top-k (TakeOrderedAndProject).
     """
     return df.orderBy(*order).limit(k)
+
+
+def trailing_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+                  values: Sequence[str], k: int) -> DataFrame:
+    """Per row, the sums of ``values`` over its key's last ``k`` rows in ``order``, itself included.
+
+    Adds ``trail_rows`` (how many rows the window holds, at most ``k``) and
+    ``trail_<value>`` for each value (NULLs count as 0). ``chunk`` must not
+    decrease along ``order`` within a key (say, the month of a timestamp that
+    leads the order) and must not be NULL; keys must not be NULL.
+
+    A window partitioned by the key alone would put a key's whole history in
+    one task. Instead each row's running sum is its chunk's running sum plus
+    the totals of the key's earlier chunks (a window over one row per chunk),
+    and the trailing sum is the running sum minus the running sum ``k`` rows
+    back, found by an equi-join on (key, rank). Every shuffle is keyed by
+    (key, chunk) or (key, rank), so a long history spreads over many tasks.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    zero = {v: F.lit(0).cast(df.schema[v].dataType) for v in values}
+    base = df.withColumn("_chunk", chunk)
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = base.select("*", F.row_number().over(within).alias("_rn"),
+                        *[F.coalesce(F.sum(v).over(running), zero[v]).alias(f"_c_{v}") for v in values])
+    # A chunk's totals are its last row's running values, taken from the same
+    # window output so the input is read once.
+    totals = local.groupBy(*keys, "_chunk").agg(
+        F.max("_rn").alias("_cnt"), *[F.max_by(f"_c_{v}", "_rn").alias(f"_t_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "_chunk", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_o_cnt"),
+        *[F.coalesce(F.sum(f"_t_{v}").over(earlier), zero[v]).alias(f"_o_{v}") for v in values])
+    ranked = local.join(offsets, [*keys, "_chunk"], "inner").select(
+        *df.columns, (F.col("_o_cnt") + F.col("_rn")).alias("_rank"),
+        *[(F.col(f"_o_{v}") + F.col(f"_c_{v}")).alias(f"_cum_{v}") for v in values])
+    back = ranked.select(*keys, (F.col("_rank") + F.lit(k)).alias("_rank"),
+                         *[F.col(f"_cum_{v}").alias(f"_back_{v}") for v in values])
+    joined = ranked.join(back, [*keys, "_rank"], "left")
+    return joined.select(
+        *df.columns, F.least(F.col("_rank"), F.lit(k)).cast("int").alias("trail_rows"),
+        *[(F.col(f"_cum_{v}") - F.coalesce(F.col(f"_back_{v}"), zero[v])).cast(df.schema[v].dataType)
+          .alias(f"trail_{v}") for v in values])

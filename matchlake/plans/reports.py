@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import (EXACT, depth_in_meters, exact, exact_ratio, exact_sum_or_zero, is_goal,
                                           not_own_goal, period_label, period_order, pitch_x, ratio,
                                           round2_exact, sum_or_zero)
-from matchlake.operators.relational import broadcast_if_small, keep_lowest_per_key, top_k
+from matchlake.operators.relational import broadcast_if_small, keep_lowest_per_key, top_k, trailing_sums
 from matchlake.operators.star import APPEARANCE_ORDER
 
 
@@ -459,9 +459,9 @@ def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
     appearance whose match has no kick-off time cannot be placed in the
     sequence: its form columns are NULL and it is left out of other windows.
 
-    Shots are reduced to one row per (player, match) before the window, so a
-    window partition holds one player's appearances (hundreds at most),
-    however many shots a prolific player takes.
+    Shots are reduced to one row per (player, match) first, and the trailing
+    sums are built per (player, month) (:func:`trailing_sums`), so no task
+    holds a player's whole history, however many matches or shots they have.
     """
     apps = (wh.appearances.where(F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
             .select("player_id", "match_id").distinct())
@@ -474,21 +474,21 @@ def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
                     F.coalesce("s", F.lit(0)).cast("bigint").alias("shots"),
                     F.coalesce("g", F.lit(0)).cast("bigint").alias("goals"),
                     F.coalesce("x", F.lit(0).cast(EXACT)).alias("xg_exact")))
-    # Appearances without a kick-off form their own window partitions, so
-    # they never enter a timed window; their form columns are then blanked.
+    # Appearances without a kick-off form their own group (keyed by the flag),
+    # so they never enter a timed window; their form columns are then blanked.
     timed = F.col("kickoff").isNotNull()
-    w = (Window.partitionBy("player_id", timed).orderBy("kickoff", "match_id")
-         .rowsBetween(-(matches - 1), Window.currentRow))
+    flagged = rows.withColumn("timed", timed)
+    month = F.coalesce(F.date_trunc("month", "kickoff"), F.timestamp_seconds(F.lit(0)))
+    trail = trailing_sums(flagged, ["player_id", "timed"], ["kickoff", "match_id"], month,
+                          ["shots", "goals", "xg_exact"], matches)
 
-    def form(c: Column) -> Column:
-        return F.when(timed, c.over(w))
+    def form(c: str, kind: str) -> Column:
+        return F.when(F.col("timed"), F.col(c)).cast(kind)
 
-    return rows.select(
+    return trail.select(
         "player_id", "match_id", "kickoff", "shots", "goals", F.col("xg_exact").cast("double").alias("xg"),
-        form(F.count(F.lit(1))).cast("int").alias("form_matches"),
-        form(F.sum("shots")).cast("bigint").alias("form_shots"),
-        form(F.sum("goals")).cast("bigint").alias("form_goals"),
-        form(F.sum("xg_exact")).cast("double").alias("form_xg"))
+        form("trail_rows", "int").alias("form_matches"), form("trail_shots", "bigint").alias("form_shots"),
+        form("trail_goals", "bigint").alias("form_goals"), form("trail_xg_exact", "double").alias("form_xg"))
 
 
 def home_away_split(wh) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -213,7 +214,6 @@ def _global_windows(df):
 
 def test_global_windows_are_detected(spark):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert len(_global_windows(df)) == 1
 
@@ -228,3 +228,23 @@ def test_no_window_runs_over_the_whole_fact_in_one_task(spark):
         for window in _global_windows(df):
             # Only the offsets of the gap-free numbering, one row per partition, may.
             assert "_part" in window, window
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40), st.one_of(st.none(), st.integers(-3, 9))),
+                min_size=0, max_size=80, unique_by=lambda r: (r[0], r[1])),
+       st.integers(1, 6), st.integers(1, 15))
+def test_trailing_sums_equal_a_brute_force_window(spark, rows, k, chunk_width):
+    from matchlake.operators.relational import trailing_sums
+    # Key 0 holds most rows, as a hot key would.
+    rows = rows + [(0, t, t % 4) for t in range(41, 41 + len(rows))]
+    df = spark.createDataFrame(rows, "key int, t int, v int")
+    got = trailing_sums(df, ["key"], ["t"], F.floor(F.col("t") / chunk_width), ["v"], k).collect()
+    expected = {}
+    for key in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: r[1])
+        for i, r in enumerate(seq):
+            window = seq[max(0, i - k + 1):i + 1]
+            expected[(key, r[1])] = (len(window), sum(x[2] or 0 for x in window))
+    assert {(r["key"], r["t"]): (r["trail_rows"], r["trail_v"]) for r in got} == expected
+    assert len(got) == len(rows)
