@@ -212,19 +212,30 @@ def home_away_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.home_away_split(_wh(spark, raw_dir))
 
 
-def player_form_rolling_xg(spark: SparkSession, raw_dir: str, matches: int = 5) -> DataFrame:
-    """Rolling non-own shots, goals and xG over each player's last five matches in kick-off order.
+def _timed_payload_star(spark: SparkSession, raw_dir: str) -> tuple[Warehouse, DataFrame]:
+    """The star built from the response logs, and each match's kick-off time from its responses.
 
-    Built over the star of the response logs, whose match responses carry the
-    kick-off time that the scraped match file lacks.
+    The scraped match file has no kick-off time; the match responses do. The
+    star's appearances and shots both read the flattened matches and lineups,
+    so each log is parsed once into a scratch table instead of once per use.
     """
     flat = ingestion.flattened_logs(spark, raw_dir)
-    # Appearances and shots both read the flattened matches and lineups; each
-    # log is parsed once into a scratch table instead of once per use.
     for name in ["raw_matches", "raw_lineups", "raw_shotmap"]:
         flat[name] = materialize(flat[name], name)
     wh = ingestion.payload_warehouse(spark, raw_dir, flat=flat)
-    return reports.player_form(wh, ingest.match_kickoffs(_log(spark, raw_dir, "match_payloads")), matches)
+    return wh, ingest.match_kickoffs(_log(spark, raw_dir, "match_payloads"))
+
+
+def player_form_rolling_xg(spark: SparkSession, raw_dir: str, matches: int = 5) -> DataFrame:
+    """Rolling non-own shots, goals and xG over each player's last five matches in kick-off order."""
+    wh, kickoffs = _timed_payload_star(spark, raw_dir)
+    return reports.player_form(wh, kickoffs, matches)
+
+
+def team_form(spark: SparkSession, raw_dir: str, matches: int = 5) -> DataFrame:
+    """Each team's wins, draws, losses, points and goals over its last five matches in kick-off order."""
+    wh, kickoffs = _timed_payload_star(spark, raw_dir)
+    return reports.team_form(wh, kickoffs, matches)
 
 
 def match_results(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -401,6 +401,22 @@ def team_defence_summary(wh) -> DataFrame:
         exact_ratio(xg_against, "matches").cast("double").alias("xg_against_per_match"))
 
 
+def _fixture_sides(wh) -> tuple[DataFrame, DataFrame]:
+    """One fixture row per match_id, and (match_id, team_key, lo, hi): the sides a team key stands on.
+
+    The fixture is the lowest (home_team, away_team, tournament_phase) row of
+    the match. 'away' sorts before 'home', so a key on both sides has lo != hi.
+    """
+    fixtures = keep_lowest_per_key(wh.dim_match.where(F.col("match_id").isNotNull()), ["match_id"],
+                                   ["home_team", "away_team", "tournament_phase"])
+    named = fixtures.select("match_id", F.inline(F.array(
+        F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team_name")),
+        F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team_name")))))
+    key_sides = (named.join(_team_keys(wh), "team_name", "inner")
+                 .groupBy("match_id", "team_key").agg(F.min("side").alias("lo"), F.max("side").alias("hi")))
+    return fixtures, key_sides
+
+
 def match_results(wh) -> DataFrame:
     """Each match's score counted from the shot fact, own goals credited to the other side.
 
@@ -417,14 +433,7 @@ def match_results(wh) -> DataFrame:
     Every step is keyed by match_id, so the three per-match inputs share one
     hash partitioning and a match's few dozen shots are the largest group.
     """
-    fixtures = keep_lowest_per_key(wh.dim_match.where(F.col("match_id").isNotNull()), ["match_id"],
-                                   ["home_team", "away_team", "tournament_phase"])
-    named = fixtures.select("match_id", F.inline(F.array(
-        F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team_name")),
-        F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team_name")))))
-    # 'away' sorts before 'home': a team on both sides has lo != hi.
-    key_sides = (named.join(_team_keys(wh), "team_name", "inner")
-                 .groupBy("match_id", "team_key").agg(F.min("side").alias("lo"), F.max("side").alias("hi")))
+    fixtures, key_sides = _fixture_sides(wh)
     status = key_sides.groupBy("match_id").agg(
         (F.max(F.col("hi") == "home") & F.max(F.col("lo") == "away")
          & ~F.max(F.col("lo") != F.col("hi"))).alias("resolved"))
@@ -491,6 +500,51 @@ def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
         form("trail_goals", "bigint").alias("form_goals"), form("trail_xg_exact", "double").alias("form_xg"))
 
 
+def team_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
+    """Each team's results over its last ``matches`` scored matches in kick-off order.
+
+    One row per (team_key, match_id) for every match that :func:`match_results`
+    scores (both sides known) and the team stands on: its side, goals for and
+    against, result ('win', 'draw', 'loss'), and over that match and the
+    ``matches - 1`` before it (kick-off time, then match_id) the number of
+    matches, wins, draws, losses, points (3 a win, 1 a draw) and goals for and
+    against. ``kickoffs`` is (match_id, kickoff); a match without one cannot
+    be placed, so its form columns are NULL and it stays out of other windows.
+
+    A team that plays in a large share of all matches is split by month in
+    :func:`trailing_sums`, so its history is never one window task.
+    """
+    _, key_sides = _fixture_sides(wh)
+    scored = match_results(wh).where(F.col("home_goals").isNotNull())
+    sides = key_sides.where(F.col("lo") == F.col("hi")).select("match_id", "team_key", F.col("lo").alias("side"))
+    home = F.col("side") == "home"
+    gf = F.when(home, F.col("home_goals")).otherwise(F.col("away_goals"))
+    ga = F.when(home, F.col("away_goals")).otherwise(F.col("home_goals"))
+    rows = (scored.join(sides, "match_id", "inner").join(kickoffs, "match_id", "left")
+            .select("team_key", "match_id", "kickoff", "side", gf.alias("goals_for"), ga.alias("goals_against")))
+    rows = rows.select(
+        "*",
+        F.when(F.col("goals_for") > F.col("goals_against"), F.lit("win"))
+        .when(F.col("goals_for") < F.col("goals_against"), F.lit("loss")).otherwise(F.lit("draw")).alias("result"),
+        F.col("kickoff").isNotNull().alias("timed"))
+    counted = rows.select(
+        "*", *[(F.col("result") == r).cast("bigint").alias(f"n_{r}") for r in ("win", "draw", "loss")])
+    counted = counted.withColumn("points", F.col("n_win") * 3 + F.col("n_draw"))
+    month = F.coalesce(F.date_trunc("month", "kickoff"), F.timestamp_seconds(F.lit(0)))
+    trail = trailing_sums(counted, ["team_key", "timed"], ["kickoff", "match_id"], month,
+                          ["n_win", "n_draw", "n_loss", "points", "goals_for", "goals_against"], matches)
+
+    def form(c: str, kind: str = "bigint") -> Column:
+        return F.when(F.col("timed"), F.col(c)).cast(kind)
+
+    return trail.select(
+        "team_key", "match_id", "kickoff", "side", "goals_for", "goals_against", "result",
+        form("trail_rows", "int").alias("form_matches"), form("trail_n_win").alias("form_wins"),
+        form("trail_n_draw").alias("form_draws"), form("trail_n_loss").alias("form_losses"),
+        form("trail_points").alias("form_points"), form("trail_goals_for").alias("form_goals_for"),
+        form("trail_goals_against").alias("form_goals_against"))
+
+
 def home_away_split(wh) -> DataFrame:
     """Non-own trusted shots by the shooter's lineup side (every matching lineup row counts)."""
     shots = wh.trusted_shots.where(not_own_goal()).select("player_id", "match_id", "shot_type", "xg")

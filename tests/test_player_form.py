@@ -111,3 +111,67 @@ def test_kickoff_comes_from_the_latest_response_that_has_one(spark):
     kick = ingest.match_kickoffs(log)
     got = {r[0]: r[1] for r in kick.select("match_id", F.unix_seconds("kickoff")).collect()}
     assert got == {10: 2000}
+
+
+def test_team_form_equals_a_pandas_rolling_sum(spark):
+    folder = data_dir("sf0.01")
+    wh = ingestion.payload_warehouse(spark, folder)
+    results = reports.match_results(wh).toPandas()
+    results = results[results["home_goals"].notna()]
+    teams = pd.read_parquet(f"{folder}/national_teams.parquet")
+    keys_by_name: dict[str, list[int]] = {}
+    for k, n in zip(teams["team_key"], teams["team_name"]):
+        keys_by_name.setdefault(n, []).append(int(k))
+    kick = _kickoffs_by_hand(pd.read_parquet(f"{folder}/match_payloads.parquet"))
+    rows = []
+    for r in results.itertuples():
+        for side, name, gf, ga in [("home", r.home_team, r.home_goals, r.away_goals),
+                                   ("away", r.away_team, r.away_goals, r.home_goals)]:
+            for key in keys_by_name.get(name, []):
+                rows.append((key, r.match_id, kick.get(r.match_id), side, int(gf), int(ga)))
+    expected = {}
+    by_team: dict[int, list] = {}
+    for row in rows:
+        if row[2] is None:
+            expected[(row[0], row[1])] = (row[3], row[4], row[5]) + (None,) * 7
+        else:
+            by_team.setdefault(row[0], []).append(row)
+    for seq in by_team.values():
+        seq.sort(key=lambda x: (x[2], x[1]))
+        for i, row in enumerate(seq):
+            w = seq[max(0, i - 4):i + 1]
+            wins = sum(x[4] > x[5] for x in w)
+            draws = sum(x[4] == x[5] for x in w)
+            expected[(row[0], row[1])] = (row[3], row[4], row[5], len(w), wins, draws, len(w) - wins - draws,
+                                          3 * wins + draws, sum(x[4] for x in w), sum(x[5] for x in w))
+    got = jobs.team_form(spark, folder).collect()
+    assert len(got) == len(expected) > 0
+    for r in got:
+        assert (r["side"], r["goals_for"], r["goals_against"], r["form_matches"], r["form_wins"], r["form_draws"],
+                r["form_losses"], r["form_points"], r["form_goals_for"],
+                r["form_goals_against"]) == expected[(r["team_key"], r["match_id"])]
+
+
+def test_team_form_on_made_up_matches(spark):
+    from types import SimpleNamespace
+    # Made-up teams, matches, shots and kick-off times for the test.
+    teams = spark.createDataFrame([(1, "AAA", "Alpha", "Europe"), (2, "BBB", "Beta", "Asia")],
+                                  "team_key long, team_code string, team_name string, continent string")
+    matches = spark.createDataFrame(
+        [(10, "Group Stage", "Alpha", "Beta"), (11, "Group Stage", "Beta", "Alpha"), (12, "Final", "Alpha", "Beta"),
+         (13, "Final", "Alpha", "Alpha")],
+        "match_id long, tournament_phase string, home_team string, away_team string")
+    shots = spark.createDataFrame([
+        (1, 10, 1, "goal", "no-goal"), (2, 10, 2, "goal", "own"),   # own goal by Beta counts for Alpha
+        (3, 11, 2, "goal", "no-goal"), (4, 11, 1, "goal", "no-goal"), (5, 12, 2, "goal", "penalty")],
+        "shot_id long, match_id long, team_key long, shot_type string, result string")
+    kickoffs = spark.createDataFrame([(10, dt.datetime(2026, 1, 1)), (11, dt.datetime(2026, 2, 1))],
+                                     "match_id bigint, kickoff timestamp")
+    wh = SimpleNamespace(dim_national_teams=teams, dim_match=matches, fact_shots=shots)
+    got = {(r["team_key"], r["match_id"]): tuple(r)[3:] for r in reports.team_form(wh, kickoffs, 5).collect()}
+    assert got[(1, 10)] == ("home", 2, 0, "win", 1, 1, 0, 0, 3, 2, 0)
+    assert got[(1, 11)] == ("away", 1, 1, "draw", 2, 1, 1, 0, 4, 3, 1)
+    assert got[(2, 11)] == ("home", 1, 1, "draw", 2, 0, 1, 1, 1, 1, 3)
+    assert got[(2, 12)] == ("away", 1, 0, "win") + (None,) * 7
+    assert got[(1, 12)] == ("home", 0, 1, "loss") + (None,) * 7
+    assert len(got) == 6
