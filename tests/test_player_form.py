@@ -7,6 +7,7 @@ import json
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -34,8 +35,9 @@ def _kickoffs_by_hand(log: pd.DataFrame) -> dict[int, int]:
     return {m: k[1] for m, k in best.items()}
 
 
-def test_form_equals_a_pandas_rolling_sum(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_form_equals_a_pandas_rolling_sum(spark, name):
+    folder = data_dir(name)
     wh = ingestion.payload_warehouse(spark, folder)
     apps = wh.appearances.select("player_id", "match_id").toPandas().dropna().drop_duplicates()
     shots = (reports.non_own_shots(wh).select("shot_id", "player_id", "match_id", "shot_type", "xg").toPandas()
@@ -113,8 +115,9 @@ def test_kickoff_comes_from_the_latest_response_that_has_one(spark):
     assert got == {10: 2000}
 
 
-def test_team_form_equals_a_pandas_rolling_sum(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_team_form_equals_a_pandas_rolling_sum(spark, name):
+    folder = data_dir(name)
     wh = ingestion.payload_warehouse(spark, folder)
     results = reports.match_results(wh).toPandas()
     results = results[results["home_goals"].notna()]
