@@ -224,6 +224,8 @@ def test_no_window_runs_over_the_whole_fact_in_one_task(spark):
     plans = [reports.player_performance(wh), reports.top_scorers_by_tournament(wh), reports.match_xg_timeline(wh),
              reports.player_match_shooting(wh), reports.match_results(wh), reports.top_scorers(wh),
              reports.list_shooters(wh), shot_models.distinct_non_own_shots(wh)]
+    kickoffs = spark.createDataFrame([], "match_id bigint, kickoff timestamp")
+    plans += [reports.player_form(wh, kickoffs), reports.team_form(wh, kickoffs)]
     for df in plans:
         for window in _global_windows(df):
             # Only the offsets of the gap-free numbering, one row per partition, may.
