@@ -102,3 +102,16 @@ def test_payload_quarantine_appends_each_bad_response_once(spark):
     assert_same_rows([tuple(r) for r in after.collect()], [tuple(r) for r in expected.collect()])
     again = upserts.quarantine_stream(spark, root, out, ckpt)
     assert again.count() == after.count()
+
+
+def test_payload_quarantine_of_empty_logs_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ingest.EXPECTED_KEYS:
+        folder = os.path.join(root, f"{name}.parquet")
+        os.makedirs(folder)
+        empty = pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet")).slice(0, 0)
+        pq.write_table(empty, os.path.join(folder, "part-0.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = upserts.quarantine_stream(spark, root, out, os.path.join(out, "_ckpt"))
+    assert got.columns == ["source", "request_id", "fetched_at", "reason"]
+    assert got.count() == 0
