@@ -40,5 +40,6 @@ def test_reports_from_the_written_warehouse_equal_lazy_builds(spark, out_dir):
     jobs.refresh_star_schema(spark, folder, out_dir)
     stored, lazy = Warehouse.load(spark, out_dir), Warehouse.from_raw(spark, folder)
     for report in [reports.player_performance, reports.top_scorers, reports.team_efficiency,
-                   reports.shots_by_period, reports.player_match_shooting]:
+                   reports.shots_by_period, reports.player_match_shooting, reports.match_results,
+                   reports.team_defence_summary]:
         assert _rows(report(stored)) == _rows(report(lazy)), report.__name__
