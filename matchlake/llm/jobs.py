@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontamination, numbering, packing, sharding, url_filter
+from matchlake.llm import decontamination, numbering, packing, quality_classifier, quality_rules, sharding, url_filter
+from matchlake.session import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,24 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Da
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training batch for each document, of documents about as long."""
     return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str, good_from: float = 0.7) -> DataFrame:
+    """The probability that each document is good, learnt from labelled good texts and the rest of the web text.
+
+    A quarter of the documents, by a hash of the id, is held out: the model never sees them.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    features = quality_classifier.text_features(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    features = materialize(features.withColumn("held_out", held_out), "text-features")
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    model = quality_classifier.fit_on(features.join(good, "doc_id", "left"), F.coalesce("good", F.lit(False)), ~F.col("held_out"))
+    scored = quality_classifier.score(features, model)
+    return scored.withColumn("predicted", (F.col("score") >= good_from).cast("int"))
+
+
+def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts over each document's words and lines, and whether the weighed quality rules keep it."""
+    judged = quality_rules.judge(_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *[F.col(f"measures.{c}").alias(c) for c in counts], "base_failed", "good", "kept")
