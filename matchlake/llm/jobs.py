@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontamination, numbering, packing, quality_classifier, quality_rules, sharding, url_filter
+from matchlake.llm import decontamination, numbering, packing, quality_classifier, quality_rules, sharding, suffix_dedup, url_filter
 from matchlake.session import materialize
 
 
@@ -82,3 +82,10 @@ def ruled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge(_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *[F.col(f"measures.{c}").alias(c) for c in counts], "base_failed", "good", "kept")
+
+
+def documents_less_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes or more that recur anywhere."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = suffix_dedup.cut_spans(docs, suffix_dedup.repeated_spans(docs), keep=["doc_id"])
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))

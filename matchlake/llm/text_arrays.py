@@ -50,7 +50,8 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def add_text_column(docs: DataFrame, text: str, name: str, kind: T.DataType,
-                    compute: Callable[[Texts], pa.Array], keep: Sequence[str] | None = None) -> DataFrame:
+                    compute: Callable[[Texts], pa.Array], keep: Sequence[str] | None = None,
+                    slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The columns ``keep`` (default: all) of ``docs``, and ``name``, which ``compute`` makes from the texts.
 
     A column of ``docs`` that is called ``name`` already gives way to the new one.
@@ -60,7 +61,7 @@ def add_text_column(docs: DataFrame, text: str, name: str, kind: T.DataType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, slice_bytes):
                 column = compute(Texts(part.column(text)))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), column], [*kept, name])
 
