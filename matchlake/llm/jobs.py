@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontamination, numbering, packing, quality_classifier, quality_rules, sharding, suffix_dedup, url_filter
+from matchlake.llm import (
+    decontamination,
+    jaccard_join,
+    numbering,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    suffix_dedup,
+    url_filter,
+)
 from matchlake.session import materialize
 
 
@@ -89,3 +99,8 @@ def documents_less_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     cut = suffix_dedup.cut_spans(docs, suffix_dedup.repeated_spans(docs), keep=["doc_id"])
     return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest id that each document is linked with through documents four fifths alike."""
+    return jaccard_join.similar_groups(_table(spark, data_dir, "documents")).withColumnRenamed("component", "component_id")
