@@ -85,7 +85,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = add_text_column(docs, "text", "runs", T.ArrayType(_RUN), lambda x: runs(x, length), ["key"], slice_bytes=1 << 19)
     found = found.select("key", F.inline("runs"))
-    recurring = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first: Spark splits a skewed join only where both sides are plain shuffles.
+    recurring = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchor-counts")
     found = materialize(found.join(recurring, "anchor", "left_semi"), "recurring-anchors")
 
     # One place stands for all copies of a run.
