@@ -108,22 +108,24 @@ def learn_rules(votes: DataFrame, rules: Sequence[str], rounds: int = 20) -> dic
 
     Documents with the same votes are counted together first, so a round reads
     one row for each combination seen, at most 3 to the number of rules. The
-    first round takes the side with more votes as right; a tie counts half.
+    first round takes a text without bad votes as good, one with two as bad.
     """
     counted = materialize(votes.groupBy(*rules).count().coalesce(1), "vote-counts")
     columns = {rule: F.col(rule) for rule in rules}
     ballot = lambda side: sum((F.when(columns[r] == side, 1).otherwise(0) for r in rules), F.lit(0))
-    # One bad sign outweighs several unremarkable properties.
     good = F.when(ballot(0) == 0, 0.95).when(ballot(0) == 1, 0.6).otherwise(0.05)
     model: dict = {}
+    ballots = F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), columns[r].alias("vote")) for r in rules]))
     for _ in range(rounds):
-        weight = {1: F.col("count") * good, 0: F.col("count") * (1 - good)}
-        sums = {(rule, vote, side): F.sum(F.when(columns[rule] == vote, weight[side]).otherwise(0.0))
+        weighed = counted.select(ballots, (F.col("count") * good).alias("good"), (F.col("count") * (1 - good)).alias("bad"))
+        found = {(r.rule, r.vote): (r.bad, r.good) for r in
+                 weighed.groupBy("rule", "vote").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).collect()}
+        # Votes never seen keep a small chance.
+        sums = {(rule, vote, side): found.get((rule, vote), (0.0, 0.0))[side] + 0.01
                 for rule in rules for vote in (0, 1, -1) for side in (0, 1)}
-        row = counted.agg(F.sum(weight[1]), F.sum(weight[0]), *sums.values()).first()
-        total = {1: (row[0] or 0.0) + 1, 0: (row[1] or 0.0) + 1}
-        model = {key: ((value or 0.0) + 0.01) / (total[key[2]] + 0.03 - 1 + 1e-9) for key, value in zip(sums, row[2:], strict=True)}
-        model["good"] = total[1] / (total[0] + total[1])
+        total = [sum(sums[rules[0], vote, side] for vote in (0, 1, -1)) for side in (0, 1)]
+        model = {key: value / total[key[2]] for key, value in sums.items()}
+        model["good"] = total[1] / sum(total)
         good = good_probability(columns, model)
     return model
 
