@@ -50,6 +50,17 @@ def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
     return sets
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to tell the shingles of two documents apart."""
+    return shingles.byteswap().view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return whole.view(np.uint64).ravel().byteswap()
+
+
 def common_shingles(docs: DataFrame, text: str, words: int, most: int = 1 << 16) -> np.ndarray:
     """At most ``most`` shingles that many documents have, the most common last.
 
@@ -104,20 +115,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     usable = sketches.where("n_shingles > 0 and doc is not null")
     first = materialize(usable.groupBy("same").agg(F.min("doc").alias("first")), "equal-sets")
 
+    # Of the documents with a shingle, those stay that have one of about their size beside them.
     block = Window.partitionBy("shingle")
-    shared = (usable.join(first.select(F.col("first").alias("doc")), "doc", "left_semi")
-              .select("doc", F.explode("rarest").alias("shingle"))
-              .select("doc", F.min("doc").over(block).alias("pivot"), F.count(F.lit(1)).over(block).alias("n"))
-              .where("n > 1").select("pivot", "doc").distinct())
-    # A document stays if one of about its size is in the region.
-    by_size = Window.partitionBy("pivot").orderBy("n_shingles", "doc")
-    close = lambda small, large: F.coalesce(den * small >= num * large, F.lit(False))
+    by_size = block.orderBy("n_shingles", "doc")
     size = F.col("n_shingles")
-    regions = (shared.join(usable.select("doc", "n_shingles").distinct(), "doc")
-               .select("pivot", "doc", (close(F.lag(size).over(by_size), size) | close(size, F.lead(size).over(by_size))).alias("stays"))
-               .where("stays").groupBy("doc").agg(F.collect_list("pivot").alias("pivots")))
+    close = lambda small, large: F.coalesce(den * small >= num * large, F.lit(False))
+    regions = (usable.join(first.select(F.col("first").alias("doc")), "doc", "left_semi")
+               .select("doc", "n_shingles", F.explode("rarest").alias("shingle"))
+               .select("doc", F.min("doc").over(block).alias("pivot"),
+                       (close(F.lag(size).over(by_size), size) | close(size, F.lead(size).over(by_size))).alias("stays"))
+               .where("stays").groupBy("doc").agg(F.collect_set("pivot").alias("pivots")))
     sets = add_text_column(docs.join(regions, "doc"), "text", "shingles", T.BinaryType(),
-                           lambda x: pa.array([s.tobytes() for s in shingle_sets(x, words)], pa.binary()), ["doc", "pivots"])
+                           lambda x: pa.array([_packed(s) for s in shingle_sets(x, words)], pa.binary()), ["doc", "pivots"])
     kind = docs.schema["doc"].dataType
     links = (sets.select("doc", "shingles", F.explode("pivots").alias("pivot")).repartition("pivot")
              .sortWithinPartitions("pivot", "doc").mapInArrow(
@@ -132,9 +141,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 def _links(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
     """For each region, an edge from every linked document to the first one of its component there."""
     rows = ((pivot, doc, shingles) for batch in batches for pivot, doc, shingles in zip(
-        batch.column("pivot").to_pylist(), batch.column("doc").to_pylist(), batch.column("shingles"), strict=True))
+        *(batch.column(c).to_pylist() for c in ("pivot", "doc", "shingles")), strict=True))
     for _, region in groupby(rows, lambda row: row[0]):
-        members = {doc: np.frombuffer(s.as_buffer(), np.uint64) for _, doc, s in region}
+        members = {doc: _unpacked(s) for _, doc, s in region}
         if len(members) > 1:
             names = list(members)
             root = Region(list(members.values()), num, den).components()
