@@ -9,6 +9,7 @@ Within a region, distances to pivots decide which documents can be close.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -43,7 +44,7 @@ def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
         if 0 < end - start < words:
             whole = np.uint64(end - start)
             for value in hashes[start:end]:
-                whole = mix(np.array([whole ^ value]))[0] * _STEP
+                whole = (mix(np.array([whole ^ value])) * _STEP)[0]
             sets.append(np.array([whole]))
         else:
             sets.append(np.unique(joined[start:max(start, end - words + 1)]))
@@ -115,16 +116,24 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     usable = sketches.where("n_shingles > 0 and doc is not null")
     first = materialize(usable.groupBy("same").agg(F.min("doc").alias("first")), "equal-sets")
 
-    # Of the documents with a shingle, those stay that have one of about their size beside them.
-    block = Window.partitionBy("shingle")
-    by_size = block.orderBy("n_shingles", "doc")
-    size = F.col("n_shingles")
-    close = lambda small, large: F.coalesce(den * small >= num * large, F.lit(False))
+    # Two similar sets have num / (num + den) of their summed sizes in common. At most num / den of the
+    # larger one lies behind its rarest shingles, so the rest is among the rarest of both. The fewest
+    # are needed with the largest or the smallest partner; a document that shares fewer has none.
+    block, size = Window.partitionBy("shingle"), F.col("n_shingles")
+    scale = 1_000_000  # sizes within a ratio lie within a range of logarithms
+    reach = math.ceil(scale * math.log(den / num)) + 1
+    by_size = block.orderBy(F.floor(scale * F.log("n_shingles")))
+    needed = lambda other: F.lit(num / (num + den)) * (size + other) - F.lit(num / den) * F.greatest(size, other) - 1e-6
     regions = (usable.join(first.select(F.col("first").alias("doc")), "doc", "left_semi")
                .select("doc", "n_shingles", F.explode("rarest").alias("shingle"))
-               .select("doc", F.min("doc").over(block).alias("pivot"),
-                       (close(F.lag(size).over(by_size), size) | close(size, F.lead(size).over(by_size))).alias("stays"))
-               .where("stays").groupBy("doc").agg(F.collect_set("pivot").alias("pivots")))
+               .select("doc", "n_shingles", F.min("doc").over(block).alias("pivot"),
+                       F.max("n_shingles").over(by_size.rangeBetween(0, reach)).alias("largest"),
+                       F.min("n_shingles").over(by_size.rangeBetween(-reach, 0)).alias("smallest"),
+                       F.count(F.lit(1)).over(by_size.rangeBetween(-reach, reach)).alias("near"))
+               .where("near > 1").groupBy("doc").agg(
+                   F.collect_set("pivot").alias("pivots"), F.count(F.lit(1)).alias("shared"),
+                   F.min(F.least(needed(F.col("largest")), needed(F.col("smallest")))).alias("needed"))
+               .where("shared >= needed").select("doc", "pivots"))
     sets = add_text_column(docs.join(regions, "doc"), "text", "shingles", T.BinaryType(),
                            lambda x: pa.array([_packed(s) for s in shingle_sets(x, words)], pa.binary()), ["doc", "pivots"])
     kind = docs.schema["doc"].dataType
