@@ -73,7 +73,7 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-EXACT = "decimal(38,18)"
+EXACT = "decimal(38,12)"
 
 
 def round2(c: Column | str) -> Column:
@@ -87,17 +87,17 @@ def round2_exact(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A double as the exact decimal it was written as (its shortest text form).
+    """A double as the exact decimal it was written as; whole parts may have 26 digits.
 
     Feed values are decimal text such as 0.4171; summing them as decimals is
     exact, so totals do not depend on partitioning or summation order and a
     total that lands on a rounding half rounds the same way every run.
     """
-    return _col(c).cast("string").cast(EXACT)
+    return _col(c).try_cast(EXACT)
 
 
 def exact_ratio(num: Column | str, den: Column | str) -> Column:
-    """num / den as an exact decimal (18 places); NULL when den is 0 or NULL."""
+    """num / den as an exact decimal (12 places); NULL when den is 0 or NULL."""
     return F.try_divide(_col(num).cast(EXACT), _col(den).cast("decimal(20,0)"))
 
 

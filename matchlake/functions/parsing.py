@@ -15,25 +15,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for 64-bit ids plus a fractional part such as ".0".
-_DECIMAL = "decimal(38,9)"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _number(c: Column | str) -> Column:
+    """The trimmed text if it is a decimal number, else NULL: no hexadecimal, type suffixes or ``NaN``."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(_NUMBER), text)
+
+
 def to_long(c: Column | str) -> Column:
-    """Decimal text to a 64-bit integer, fraction dropped toward zero."""
-    return F.trim(_col(c)).try_cast(_DECIMAL).try_cast("bigint")
+    """Decimal text to a 64-bit integer, fraction dropped toward zero; NULL if it overflows.
+
+    The fraction is cut off the text, so no rounding can carry into the whole part.
+    """
+    text = _number(c)
+    whole = F.regexp_replace(text, r"\.[0-9]*$", "")
+    return (F.when(text.rlike("[eE]"), text.try_cast("double").try_cast("bigint"))
+            .when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
 
 
 def to_int(c: Column | str) -> Column:
     """Decimal text to a 32-bit integer, fraction dropped; NULL if it overflows."""
-    return F.trim(_col(c)).try_cast(_DECIMAL).try_cast("int")
+    return to_long(c).try_cast("int")
 
 
 def to_double(c: Column | str) -> Column:
     """Decimal text to a double. ``NaN`` and infinities become NULL."""
-    d = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    d = _number(c).try_cast("double")
+    return F.when(F.abs(d) != F.lit(float("inf")), d)

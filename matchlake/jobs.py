@@ -180,12 +180,14 @@ def find_player(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return reports.find_player(_wh(spark, raw_dir), name)
 
 
-def player_shot_map(spark: SparkSession, raw_dir: str, include_own_goals: bool = False) -> DataFrame:
-    return reports.player_shot_map(_wh(spark, raw_dir), include_own_goals=include_own_goals)
+def player_shot_map(spark: SparkSession, raw_dir: str, include_own_goals: bool = False,
+                    name: str | None = None) -> DataFrame:
+    return reports.player_shot_map(_wh(spark, raw_dir), name, include_own_goals)
 
 
-def player_shot_stats(spark: SparkSession, raw_dir: str, yards_per_unit: float = 1.2) -> DataFrame:
-    return reports.player_shot_stats(_wh(spark, raw_dir), yards_per_unit)
+def player_shot_stats(spark: SparkSession, raw_dir: str, yards_per_unit: float = 1.2,
+                      name: str | None = None) -> DataFrame:
+    return reports.player_shot_stats(_wh(spark, raw_dir), yards_per_unit, name)
 
 
 def top_scorers_by_tournament(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -453,6 +455,16 @@ def shot_density(spark: SparkSession, raw_dir: str) -> DataFrame:
     return shot_models.shot_density(_wh(spark, raw_dir))
 
 
+def player_heat_map(spark: SparkSession, raw_dir: str, name: str | None = None) -> DataFrame:
+    return shot_models.player_heat_map(_wh(spark, raw_dir), name)
+
+
+def goal_mismatches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Players whose goals on the match sheet differ from those in the shot data."""
+    wh = _wh(spark, raw_dir)
+    return audits.goal_mismatches(wh.trusted_lineups, wh.trusted_shots)
+
+
 def shot_density_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
     return shot_models.shot_density_bands(_wh(spark, raw_dir))
 

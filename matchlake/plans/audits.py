@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.functions.football import is_goal, not_own_goal
 from matchlake.operators import trusted
 from matchlake.operators.quality import value_profile
 from matchlake.operators.relational import broadcast_if_small
@@ -108,3 +109,16 @@ def invalid_shots(raw: DataFrame) -> DataFrame:
             .select("raw_id", "raw_match_id", "raw_player_id", "shot_id", F.lit("duplicate").alias("reason")))
     return bad.unionByName(dups)
 
+
+
+def goal_mismatches(lineups: DataFrame, shots: DataFrame) -> DataFrame:
+    """(player, match) pairs whose goals on the match sheet and in the shot data differ.
+
+    Repeated lineup rows count once, by their highest goals. A pair without a
+    lineup row is listed if it has goals in the shots; own goals do not count.
+    """
+    pair = ["player_id", "match_id"]
+    sheet = lineups.groupBy(*pair).agg(F.max("goals").cast("bigint").alias("lineup_goals"), F.lit(True).alias("listed"))
+    scored = shots.where(is_goal() & not_own_goal()).groupBy(*pair).agg(F.count(F.lit(1)).alias("shot_goals"))
+    both = sheet.join(scored, pair, "full").withColumn("shot_goals", F.coalesce("shot_goals", F.lit(0)).cast("bigint"))
+    return both.where(~F.col("lineup_goals").eqNullSafe(F.col("shot_goals"))).select(*pair, "lineup_goals", "shot_goals")

@@ -241,8 +241,10 @@ def player_shot_map(wh, name: str | None = None, include_own_goals: bool = False
     players = wh.dim_player.select("player_id", "player_name")
     if name is not None:
         players = find_player(wh, name).select("player_id", "player_name")
+    # Names are first put on (player, match) pairs, so one prolific player's shots spread by match.
+    named = shots.select("player_id", "match_id").distinct().join(players, "player_id", "inner")
     xg = F.coalesce(F.col("xg"), F.lit(0.0))
-    return (shots.join(players, "player_id", "inner").select(
+    return (shots.join(named, ["player_id", "match_id"], "inner").select(
         "shot_id", "player_id", "player_name", "match_id", "team_key", xg.alias("xg"), "xgot",
         "shot_minute", "added_time", "coord_x", "coord_y", "shot_type", "situation", "body_part", "result",
         pitch_x("coord_x").alias("pitch_x"), F.col("coord_y").alias("pitch_y"),
@@ -456,6 +458,11 @@ def match_results(wh) -> DataFrame:
         F.when(ok, outcome).alias("outcome"))
 
 
+def _id_range(match_id: str) -> Column:
+    """Stands in for the month of matches without a kick-off: they go by id, a thousand to a chunk."""
+    return F.timestamp_seconds(F.floor(F.col(match_id) / 1000))
+
+
 def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
     """Each player's shooting form over their last ``matches`` appearances in kick-off order.
 
@@ -487,7 +494,7 @@ def player_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
     # so they never enter a timed window; their form columns are then blanked.
     timed = F.col("kickoff").isNotNull()
     flagged = rows.withColumn("timed", timed)
-    month = F.coalesce(F.date_trunc("month", "kickoff"), F.timestamp_seconds(F.lit(0)))
+    month = F.coalesce(F.date_trunc("month", "kickoff"), _id_range("match_id"))
     trail = trailing_sums(flagged, ["player_id", "timed"], ["kickoff", "match_id"], month,
                           ["shots", "goals", "xg_exact"], matches)
 
@@ -530,7 +537,7 @@ def team_form(wh, kickoffs: DataFrame, matches: int = 5) -> DataFrame:
     counted = rows.select(
         "*", *[(F.col("result") == r).cast("bigint").alias(f"n_{r}") for r in ("win", "draw", "loss")])
     counted = counted.withColumn("points", F.col("n_win") * 3 + F.col("n_draw"))
-    month = F.coalesce(F.date_trunc("month", "kickoff"), F.timestamp_seconds(F.lit(0)))
+    month = F.coalesce(F.date_trunc("month", "kickoff"), _id_range("match_id"))
     trail = trailing_sums(counted, ["team_key", "timed"], ["kickoff", "match_id"], month,
                           ["n_win", "n_draw", "n_loss", "points", "goals_for", "goals_against"], matches)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import pitch_x
 from matchlake.operators import density, xg_model
 from matchlake.operators.relational import keep_lowest_per_key
-from matchlake.plans.reports import non_own_shots
+from matchlake.plans.reports import find_player, non_own_shots
 
 HOLDOUT_MODULUS = 5
 
@@ -23,6 +23,22 @@ def shot_density(wh, grid: int = density.GRID) -> DataFrame:
     return density.shot_density(points, grid)
 
 
+def player_heat_map(wh, name: str | None = None, grid: int = density.GRID) -> DataFrame:
+    """Kernel density of one player's non-own shots, on a grid that spans these shots.
+
+    The player is the one that ``find_player`` gives for ``name``; without a
+    name, the one with the most non-own shots, ties to the lowest id.
+    """
+    shots = non_own_shots(wh)
+    if name is None:
+        taken = shots.groupBy("player_id").count().join(wh.dim_player.select("player_id"), "player_id", "left_semi")
+        player = taken.orderBy(F.desc("count"), "player_id").limit(1)
+    else:
+        player = find_player(wh, name)
+    own = shots.join(F.broadcast(player.select("player_id")), "player_id", "left_semi")  # one row at most
+    return density.shot_density(own.select(pitch_x("coord_x").alias("x"), F.col("coord_y").alias("y")), grid)
+
+
 def shot_density_bands(wh, levels: int = 10) -> DataFrame:
     """Contour band of every grid cell. The fixed-size grid is checkpointed once,
     since the thresholds and the bands both read it."""

@@ -25,14 +25,15 @@ def read_raw_parquet(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Headed UTF-8 CSV, every column as text unless a schema is given.
 
     An empty field is NULL; quoted fields may hold commas and doubled quotes;
-    dotted header names are kept as they are.
+    dotted header names are kept as they are. Fields may hold line breaks with
+    ``multi_line``, but then each file is read by one task.
     """
     reader = (spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8"))
+              .option("escape", '"').option("multiLine", multi_line).option("encoding", "UTF-8"))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -85,7 +86,10 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        # Text keeps its outer spaces, and times their microseconds.
+        (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False)
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     else:
         writer.format(fmt).save(path)
     return path
@@ -111,5 +115,5 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if path is None:
         raise FileNotFoundError(f"no committed version of table {name!r} under {root}")
     if fmt == "csv":
-        return scan_csv(spark, path)
+        return scan_csv(spark, path, multi_line=True)
     return spark.read.format(fmt).load(path)

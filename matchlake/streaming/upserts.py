@@ -8,9 +8,8 @@ quarantine needs no state: it judges each response alone and appends to a
 Parquet file sink.
 
 Exactly once across stops: the stream's checkpoint records offsets and
-state; ``merge_batch`` names each table version after the micro-batch id and
-skips a batch whose version is already committed, so a batch replayed after a
-crash is not applied twice. Runs use ``trigger(availableNow=True)``: process
+state; ``merge_batch`` replaces whole keys, so a batch replayed after a crash
+changes nothing, whoever wrote the table before. Runs use ``trigger(availableNow=True)``: process
 everything present, then stop; scheduling the job again resumes from the
 checkpoint.
 """
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import age_in_years, birth_date_from_epoch
 from matchlake.operators import ingest, trusted
 from matchlake.operators.relational import order_struct
-from matchlake.sources.tables import current_version
+from matchlake.sources.tables import current_version, write_table
 
 LOG_SOURCES = ["calendar_pages", "match_payloads", "lineup_payloads", "shot_payloads", "player_payloads"]
 
@@ -50,27 +49,17 @@ def read_log_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- versioned merge
 
-def _batch_of(version_path: str | None) -> int:
-    if version_path is None:
-        return -1
-    name = version_path.rstrip("/").rsplit("/", 1)[-1]
-    return int(name[1:].split("-", 1)[0])
-
-
-def merge_batch(rows: DataFrame, changed: DataFrame, batch_id: int, root: str, name: str,
-                keys: list[str]) -> None:
+def merge_batch(rows: DataFrame, changed: DataFrame, root: str, name: str, keys: list[str]) -> None:
     """Replace, in table ``name``, all rows of the ``changed`` keys by ``rows``.
 
     ``changed`` lists the keys the micro-batch touched; a key whose new value
     yields no rows (say, a lineup response without players) thus loses its
-    old rows too. The merged table is written as version ``v<batch_id>-<id>``
-    and becomes current when committed. A batch id at or below the current
-    version's is skipped, which makes a replayed micro-batch a no-op.
+    old rows too. The merged table becomes the current version when committed,
+    on top of whatever a batch job or another stream wrote last. Merging the
+    same micro-batch again gives the same table.
     """
     spark = rows.sparkSession
     current = current_version(spark, root, name)
-    if _batch_of(current) >= batch_id:
-        return
     if current is None:
         merged = rows
     else:
@@ -78,8 +67,7 @@ def merge_batch(rows: DataFrame, changed: DataFrame, batch_id: int, root: str, n
         # Fresh aliases keep the key columns apart from the rows derived from the same batch.
         touched = changed.select(*[F.col(k).alias(k) for k in keys]).distinct()
         merged = old.join(touched, keys, "left_anti").select(*rows.columns).unionByName(rows)
-    path = f"{root.rstrip('/')}/{name}/v{batch_id:015d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(path)
+    write_table(merged, root, name)
 
 
 def run_to_table(stream: DataFrame, transform, root: str, name: str, keys: list[str], checkpoint: str,
@@ -97,7 +85,7 @@ def run_to_table(stream: DataFrame, transform, root: str, name: str, keys: list[
         staged = f"{root.rstrip('/')}/_batches/{name}/b{batch_id:015d}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(staged)
         changed = batch.sparkSession.read.parquet(staged)
-        merge_batch(transform(changed), changed, batch_id, root, name, keys)
+        merge_batch(transform(changed), changed, root, name, keys)
 
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
