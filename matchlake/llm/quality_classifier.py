@@ -83,9 +83,12 @@ def class_prior(trusted: np.ndarray, unlabelled: np.ndarray, least: float = 0.5)
     Where only good texts are, the unlabelled set is as dense as its good share
     times the trusted set. So the lowest ratio of their counts above any score
     is an estimate; ``least`` of the trusted texts must lie above that score.
+    Each ratio is raised by its standard error, else chance would pick the lowest.
     """
     cuts = np.quantile(trusted, np.linspace(0, 1 - least, 40))
-    ratios = [(unlabelled >= c).mean() / (trusted >= c).mean() for c in cuts]
+    above = [((unlabelled >= c).mean(), (trusted >= c).mean()) for c in cuts]
+    error = lambda share, scores: (share * (1 - share) / len(scores)) ** 0.5
+    ratios = [(u + error(u, unlabelled)) / max(t - error(t, trusted), 1e-9) for u, t in above]
     return float(np.clip(min(ratios), 0.05, 0.95))
 
 
@@ -95,13 +98,17 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None,
 
     Without trusted or unlabelled texts the model gives every text 0.5.
     """
-    if not len(trusted) or not len(unlabelled):
+    if min(len(trusted), len(unlabelled)) < 2:
         width = trusted.shape[1]
         return Model(np.zeros(width), np.ones(width), np.zeros((width + 1, units)), np.zeros(units + 1), prior or 0.5)
     if prior is None:
-        # With a prior of one half and no correction, the score tells trusted from unlabelled texts.
-        apart = _train(trusted, unlabelled, None, units, steps // 3, batch, seed)
-        prior = class_prior(apart.score(trusted), apart.score(unlabelled))
+        # Scores that tell trusted from unlabelled texts; each half is scored by what the other half taught.
+        scores: tuple[list, list] = ([], [])
+        for half in (0, 1):
+            apart = _train(trusted[half::2], unlabelled[half::2], None, 4, steps // 5, batch, seed)
+            scores[0].append(apart.score(trusted[1 - half::2]))
+            scores[1].append(apart.score(unlabelled[1 - half::2]))
+        prior = class_prior(*map(np.concatenate, scores))
     return _train(trusted, unlabelled, prior, units, steps, batch, seed)
 
 
