@@ -83,12 +83,12 @@ def class_prior(trusted: np.ndarray, unlabelled: np.ndarray, least: float = 0.5)
     Where only good texts are, the unlabelled set is as dense as its good share
     times the trusted set. So the lowest ratio of their counts above any score
     is an estimate; ``least`` of the trusted texts must lie above that score.
-    Each ratio is raised by its standard error, else chance would pick the lowest.
+    It is taken a standard error low: too high a share would hide bad texts.
     """
     cuts = np.quantile(trusted, np.linspace(0, 1 - least, 40))
-    above = [((unlabelled >= c).mean(), (trusted >= c).mean()) for c in cuts]
-    error = lambda share, scores: (share * (1 - share) / len(scores)) ** 0.5
-    ratios = [(u + error(u, unlabelled)) / max(t - error(t, trusted), 1e-9) for u, t in above]
+    above = np.array([(unlabelled >= c).mean() for c in cuts])
+    error = np.sqrt(above * (1 - above) / len(unlabelled))
+    ratios = (above - error) / np.array([(trusted >= c).mean() for c in cuts])
     return float(np.clip(min(ratios), 0.05, 0.95))
 
 
@@ -105,7 +105,7 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None,
         # Scores that tell trusted from unlabelled texts; each half is scored by what the other half taught.
         scores: tuple[list, list] = ([], [])
         for half in (0, 1):
-            apart = _train(trusted[half::2], unlabelled[half::2], None, 4, steps // 5, batch, seed)
+            apart = _train(trusted[half::2], unlabelled[half::2], None, 8, steps // 3, batch, seed)
             scores[0].append(apart.score(trusted[1 - half::2]))
             scores[1].append(apart.score(unlabelled[1 - half::2]))
         prior = class_prior(*map(np.concatenate, scores))
@@ -124,23 +124,22 @@ def _train(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None, uni
     for step in range(1, steps + 1):
         x = np.concatenate([good[rng.integers(0, len(good), batch)], mixed[rng.integers(0, len(mixed), batch)]])
         inner, p = _forward(x, *weights)
-        # Gradients of the logistic loss by the output: p - 1 if the text is taken as good, p if as bad.
         push = np.zeros(len(p))
-        if prior is None:
+        if prior is None:  # logistic loss, to tell the two sets apart
             push[:batch], push[batch:] = (p[:batch] - 1) / batch, p[batch:] / batch
         else:
-            as_bad = -np.log1p(-np.minimum(p, 1 - 1e-9))
-            negative_risk = as_bad[batch:].mean() - prior * as_bad[:batch].mean()
-            if negative_risk >= 0:
-                push[:batch], push[batch:] = prior * (p[:batch] - 1 - p[:batch]) / batch, p[batch:] / batch
-            else:  # The estimate has gone below what any risk can be: step back from it.
-                push[:batch], push[batch:] = prior * p[:batch] / batch, -p[batch:] / batch
+            # The loss is the probability given to the wrong side, whose slope fades for sure mistakes.
+            slope = p * (1 - p) / batch
+            if p[batch:].mean() >= prior * p[:batch].mean():
+                push[:batch], push[batch:] = -2 * prior * slope[:batch], slope[batch:]
+            else:  # The estimated risk of bad texts has gone below what any risk can be: step back from it.
+                push[:batch], push[batch:] = prior * slope[:batch], -slope[batch:]
         back = np.outer(push, weights[1][:-1]) * (1 - inner[:, :-1] ** 2)
-        for i, gradient in enumerate((x.T @ back + 1e-4 * weights[0], inner.T @ push + 1e-4 * weights[1])):
+        for i, gradient in enumerate((x.T @ back + 1e-3 * weights[0], inner.T @ push + 1e-3 * weights[1])):
             first, second = moments[i]
             first += 0.1 * (gradient - first)
             second += 0.001 * (gradient ** 2 - second)
-            weights[i] = weights[i] - 0.01 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+            weights[i] = weights[i] - 0.01 * (1 - step / (steps + 1)) * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
     return Model(center, scale, *weights, prior or 0.5)
 
 
