@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.numbering import number_within
+from matchlake.session import materialize
 
 
 def word_count(text: Column) -> Column:
@@ -62,7 +63,8 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", buckets: int
     none and are padded like one token. Repeated rows are packed each.
     """
     sized = docs.select(F.col(key), (word_count(F.col(text)) if length is None else length).alias("n_tokens"))
-    sized = sized.withColumn("_mixed", F.xxhash64(key))
+    # Written once: the histogram and the numbering then read lengths, not texts.
+    sized = materialize(sized.withColumn("_mixed", F.xxhash64(key)), "document-lengths")
     lengths, counts = length_histogram(sized, "n_tokens")
     ends = best_boundaries(lengths, counts, buckets) or [1]
     padded = F.coalesce(*[F.when(F.col("n_tokens") <= end, F.lit(end)) for end in ends]).cast("long")
