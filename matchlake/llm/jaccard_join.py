@@ -32,14 +32,38 @@ _SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField
                         T.StructField("rarest", T.ArrayType(T.LongType()))])
 
 
-def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes; a text of fewer words is one shingle."""
-    starts, ends, first = word_spans(texts, _IS_WORD)
-    hashes = word_hashes(texts, starts, ends)
+def _joined(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The shingle that starts at each word; the last ones of a text reach into the next and mean nothing."""
     joined, padded = np.zeros(len(hashes), np.uint64), np.r_[hashes, np.zeros(words, np.uint64)]
     for k in range(words):
         joined = joined * _STEP + padded[k:k + len(hashes)]
-    joined, sets = mix(joined), []
+    return mix(joined)
+
+
+class Frequent:
+    """Frequent words and shingles with their counts; all others count as 1."""
+
+    def __init__(self, values: np.ndarray, counts: np.ndarray):
+        order = np.argsort(values)
+        self.values, self.logs = values[order], np.log2(counts[order] + 1.0)
+
+    def log_count(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.values):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(self.values, hashes), len(self.values) - 1)
+        return np.where(self.values[at] == hashes, self.logs[at], 0.0)
+
+
+def text_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the first word of each text."""
+    starts, ends, first = word_spans(texts, _IS_WORD)
+    return word_hashes(texts, starts, ends), first
+
+
+def shingle_sets(hashes: np.ndarray, first: np.ndarray, words: int) -> list[np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes; a text of fewer words is one shingle."""
+    joined = _joined(hashes, words)
+    sets = []
     for start, end in zip(first, first[1:]):
         if 0 < end - start < words:
             whole = np.uint64(end - start)
@@ -62,35 +86,48 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return whole.view(np.uint64).ravel().byteswap()
 
 
-def common_shingles(docs: DataFrame, text: str, words: int, most: int = 1 << 16) -> np.ndarray:
-    """At most ``most`` shingles that many documents have, the most common last.
+def frequent_words_and_shingles(docs: DataFrame, text: str, words: int, most: int = 1 << 16) -> tuple[Frequent, Frequent]:
+    """At most ``most`` words and ``most`` shingles that occur most.
 
     They only set the order in which shingles are looked at: results do not
     depend on it. So tasks report what is frequent among their own rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for part in slices(batch, text) for s in shingle_sets(Texts(part.column(text)), words)]
-            values, counts = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= max(4, batch.num_rows // 1000)
-            yield pa.RecordBatch.from_arrays([pa.array(_SIGNED(values[often])), pa.array(counts[often])], ["shingle", "n"])
-
-    found = docs.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = found.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas()["shingle"]
-    return rows.to_numpy(np.int64).view(np.uint64)[::-1].copy()
-
-
-def _sketch(texts: Texts, words: int, common: np.ndarray, num: int, den: int) -> pa.Array:
-    """Set sizes, a 128-bit hash of each set, and the rarest shingles, one of which any close partner has too."""
-    order = np.argsort(common)
+            found: tuple[list, list] = ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
+            for part in slices(batch, text):
+                hashes, first = text_words(Texts(part.column(text)))
+                found[0].append(hashes)
+                found[1].extend(shingle_sets(hashes, first, words))
+            for is_word, hashes in zip((True, False), found, strict=True):
+                values, counts = np.unique(np.concatenate(hashes), return_counts=True)
+                often = counts >= max(4, batch.num_rows // 1000)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(often.sum(), is_word)), pa.array(_SIGNED(values[often])), pa.array(counts[often])], ["word", "hash", "n"])
+
+    counted = docs.select(text).mapInArrow(run, "word boolean, hash long, n long").groupBy("word", "hash").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, "frequent-shingles")
+    top = [counted.where(F.col("word") == w).orderBy(F.desc("n"), "hash").limit(most).toPandas() for w in (True, False)]
+    return tuple(Frequent(rows["hash"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(float)) for rows in top)
+
+
+def _sketch(texts: Texts, words: int, frequent: tuple[Frequent, Frequent], num: int, den: int) -> pa.Array:
+    """Set sizes, a 128-bit hash of each set, and the rarest shingles, one of which any close partner has too.
+
+    Frequent shingles come last. The others go by the product of their words'
+    counts, so that chance rarely gives two documents the same rare one.
+    """
+    hashes, first = text_words(texts)
+    sets, joined = shingle_sets(hashes, first, words), _joined(hashes, words)
+    summed = np.r_[0, np.cumsum(np.round(frequent[0].log_count(hashes) * 1024).astype(np.int64)), np.zeros(words, np.int64)]
+    weight = summed[words:words + len(hashes)] - summed[:len(hashes)]
     sizes, same, rarest = [], [], []
-    for own in shingle_sets(texts, words):
+    for own, start, end in zip(sets, first, first[1:], strict=False):
         sizes.append(len(own))
         same.append([np.bitwise_xor.reduce(own), np.add.reduce(mix(own + _STEP))] if len(own) else [0, 0])
-        if len(common) and len(own):
-            at = np.minimum(np.searchsorted(common, own, sorter=order), len(common) - 1)
-            rank = np.where(common[order[at]] == own, order[at] + 1, 0)
-            own = own[np.argsort(rank, kind="stable")]
+        if len(own) > 1:
+            places = np.unique(joined[start:end - words + 1], return_index=True)[1]
+            own = own[np.lexsort((own, weight[start + places], frequent[1].log_count(own)))]
         rarest.append(own[:len(own) - -(-len(own) * num // den) + 1] if len(own) else own)
     flat = lambda values: _SIGNED(np.concatenate([*values, np.zeros(0, np.uint64)]))
     return pa.StructArray.from_arrays(
@@ -110,8 +147,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     """
     num, den = similar
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, "text", words))
-    sketches = materialize(add_text_column(docs, "text", "sketch", _SKETCH, lambda x: _sketch(x, words, common.value, num, den),
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words_and_shingles(docs, "text", words))
+    sketches = materialize(add_text_column(docs, "text", "sketch", _SKETCH, lambda x: _sketch(x, words, frequent.value, num, den),
                                            ["doc"], slice_bytes=1 << 19).select("doc", "sketch.*"), "shingle-sketches")
     usable = sketches.where("n_shingles > 0 and doc is not null")
     first = materialize(usable.groupBy("same").agg(F.min("doc").alias("first")), "equal-sets")
@@ -135,7 +172,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                    F.min(F.least(needed(F.col("largest")), needed(F.col("smallest")))).alias("needed"))
                .where("shared >= needed").select("doc", "pivots"))
     sets = add_text_column(docs.join(regions, "doc"), "text", "shingles", T.BinaryType(),
-                           lambda x: pa.array([_packed(s) for s in shingle_sets(x, words)], pa.binary()), ["doc", "pivots"])
+                           lambda x: pa.array([_packed(s) for s in shingle_sets(*text_words(x), words)], pa.binary()), ["doc", "pivots"])
     kind = docs.schema["doc"].dataType
     links = (sets.select("doc", "shingles", F.explode("pivots").alias("pivot")).repartition("pivot")
              .sortWithinPartitions("pivot", "doc").mapInArrow(
