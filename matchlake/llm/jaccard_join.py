@@ -3,8 +3,8 @@
 Documents with equal shingle sets are joined first. Of the rest, two that are
 similar enough share one of their rarest shingles. Each such shingle names the
 lowest document that has it as pivot, and all documents with it enter that
-pivot's region. Regions are few and small, since near copies name one pivot.
-Within a region, distances to pivots decide which documents can be close.
+pivot's region. Parities of the sets then tell which members of a region
+can have a partner there; only those send their whole sets. Within a region, distances to pivots decide which documents can be close.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from matchlake.llm.components import connected_components
 from matchlake.llm.metric_join import Region
+from matchlake.llm.parity_filter import may_have_partner, parities
 from matchlake.llm.text_arrays import SPACE_BYTES, Texts, add_text_column, lists, mix, slices, word_hashes, word_spans
 from matchlake.session import materialize
 
@@ -29,7 +30,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SIGNED = lambda values: values.view(np.int64)
 
 _SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("same", T.ArrayType(T.LongType())),
-                        T.StructField("rarest", T.ArrayType(T.LongType()))])
+                        T.StructField("parities", T.BinaryType()), T.StructField("rarest", T.ArrayType(T.LongType()))])
 
 
 def _joined(hashes: np.ndarray, words: int) -> np.ndarray:
@@ -112,7 +113,7 @@ def frequent_words_and_shingles(docs: DataFrame, text: str, words: int, most: in
 
 
 def _sketch(texts: Texts, words: int, frequent: tuple[Frequent, Frequent], num: int, den: int) -> pa.Array:
-    """Set sizes, a 128-bit hash of each set, and the rarest shingles, one of which any close partner has too.
+    """Set sizes, a 128-bit hash of each set, its parities, and the rarest shingles, one of which any close partner has too.
 
     Frequent shingles come last. The others go by the product of their words'
     counts, so that chance rarely gives two documents the same rare one.
@@ -132,6 +133,7 @@ def _sketch(texts: Texts, words: int, frequent: tuple[Frequent, Frequent], num:
     flat = lambda values: _SIGNED(np.concatenate([*values, np.zeros(0, np.uint64)]))
     return pa.StructArray.from_arrays(
         [pa.array(sizes, pa.int64()), lists(_SIGNED(np.array(same, np.uint64).reshape(-1)), np.full(len(sizes), 2), pa.int64()),
+         pa.array([parities(own) for own in sets], pa.binary()),
          lists(flat(rarest), np.array([len(r) for r in rarest], np.int64), pa.int64())], names=_SKETCH.names)
 
 
@@ -170,10 +172,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                .where("near > 1").groupBy("doc").agg(
                    F.collect_set("pivot").alias("pivots"), F.count(F.lit(1)).alias("shared"),
                    F.min(F.least(needed(F.col("largest")), needed(F.col("smallest")))).alias("needed"))
-               .where("shared >= needed").select("doc", "pivots"))
+               .where("shared >= needed").select("doc", F.explode("pivots").alias("pivot")))
+    kind = docs.schema["doc"].dataType
+    paired = (usable.select("doc", "n_shingles", "parities").join(regions, "doc").repartition("pivot")
+              .sortWithinPartitions("pivot", "doc").mapInArrow(
+                  lambda batches: _paired(batches, num, den), T.StructType([T.StructField("doc", kind), T.StructField("pivot", kind)])))
+    regions = materialize(paired.groupBy("doc").agg(F.collect_set("pivot").alias("pivots")), "regions")
     sets = add_text_column(docs.join(regions, "doc"), "text", "shingles", T.BinaryType(),
                            lambda x: pa.array([_packed(s) for s in shingle_sets(*text_words(x), words)], pa.binary()), ["doc", "pivots"])
-    kind = docs.schema["doc"].dataType
     links = (sets.select("doc", "shingles", F.explode("pivots").alias("pivot")).repartition("pivot")
              .sortWithinPartitions("pivot", "doc").mapInArrow(
                  lambda batches: _links(batches, num, den), T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
@@ -184,11 +190,29 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         F.when((F.col("n_shingles") > 0) & F.col("doc").isNotNull(), F.col("component")).otherwise(F.col("doc")).alias("component"))
 
 
+def _by_region(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[Iterator[tuple]]:
+    """The rows of each pivot, which follow one another: the pivot, then ``columns``."""
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("pivot", *columns)), strict=True))
+    return (region for _, region in groupby(rows, lambda row: row[0]))
+
+
+def _paired(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
+    """The members of each region that may have a partner there; the first of them is the new pivot.
+
+    Regions of the same near copies, met by different shingles, thus become one.
+    """
+    for region in _by_region(batches, "doc", "n_shingles", "parities"):
+        members = {doc: (size, bits) for _, doc, size, bits in region}
+        if len(members) > 1:
+            sizes, bits = zip(*members.values(), strict=True)
+            kept = [doc for doc, near in zip(members, may_have_partner(np.array(sizes), bits, num, den), strict=True) if near]
+            if kept:
+                yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array([kept[0]] * len(kept))], ["doc", "pivot"])
+
+
 def _links(batches: Iterator[pa.RecordBatch], num: int, den: int) -> Iterator[pa.RecordBatch]:
     """For each region, an edge from every linked document to the first one of its component there."""
-    rows = ((pivot, doc, shingles) for batch in batches for pivot, doc, shingles in zip(
-        *(batch.column(c).to_pylist() for c in ("pivot", "doc", "shingles")), strict=True))
-    for _, region in groupby(rows, lambda row: row[0]):
+    for region in _by_region(batches, "doc", "shingles"):
         members = {doc: _unpacked(s) for _, doc, s in region}
         if len(members) > 1:
             names = list(members)

@@ -11,6 +11,7 @@ import pytest
 from matchlake.llm import jaccard_join
 from matchlake.llm.components import connected_components
 from matchlake.llm.metric_join import Region
+from matchlake.llm.parity_filter import may_have_partner, parities
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -77,6 +78,22 @@ def test_regions_are_exact(seed):
     assert Region(sets, 4, 5).components().tolist() == all_pairs([set(s.tolist()) for s in sets])
 
 
+@pytest.mark.parametrize("most", [2, 512])
+def test_parities_lose_no_partner(most):
+    """Sizes on both sides of a power of two, so that parities of both widths meet."""
+    rng = np.random.default_rng(5)
+    fresh = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64)
+    sets = [fresh(n) for n in rng.integers(1, 400, 60)]
+    for own in [*sets[:30], fresh(130), fresh(70)]:
+        sets.append(np.unique(np.r_[own[len(own) // 9:], fresh(len(own) // 12)]))
+    near = may_have_partner(np.array([len(s) for s in sets]), [parities(s) for s in sets], 4, 5, most)
+    plain = [set(s.tolist()) for s in sets]
+    for i, a in enumerate(plain):
+        if any(5 * len(a & b) >= 4 * len(a | b) for j, b in enumerate(plain) if i != j):
+            assert near[i]
+    assert most == 2 or not near.all()
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(60, 80)] + [(5, 5), (200, 201), (201, 200)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
