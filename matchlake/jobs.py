@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.functions.parsing import to_long
 from matchlake.operators import ingest, quality, trusted
-from matchlake.plans import audits, ingestion, reports, shot_models
+from matchlake.plans import audits, ingestion, reports, shot_models, team_tables
 from matchlake.plans.warehouse import Warehouse
 from matchlake.session import materialize, scratch_path
 from matchlake.streaming import upserts
-from matchlake.sources.tables import read_raw_parquet, write_table
+from matchlake.sources.tables import current_version, read_raw_csv, read_raw_parquet, write_table
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -129,6 +130,19 @@ def refresh_star_schema(spark: SparkSession, raw_dir: str, out_dir: str | None =
 
 # ---------------------------------------------------------------- reports
 
+def scraper_csv_to_star(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the star from the scraper's CSV files, and open its tables as SQL views.
+
+    Returns one row per column of each view with its filled rows and distinct
+    values, to check the load.
+    """
+    out = _out(spark, out_dir, "warehouse")
+    Warehouse.from_raw(spark, csv_dir, read_raw_csv).write(out)
+    star = Warehouse.load(spark, out)
+    star.open_views()
+    return star.column_fill()
+
+
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.from_raw(spark, raw_dir)
 
@@ -245,6 +259,28 @@ def match_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.match_results(_wh(spark, raw_dir))
 
 
+def group_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """League table of every competition group; groups are named as in the raw match file."""
+    raw = read_raw_parquet(spark, raw_dir, "raw_matches")
+    names = raw.select(to_long("id").alias("match_id"), F.col("tournament_name").alias("group_name"))
+    return team_tables.group_standings(_wh(spark, raw_dir), names)
+
+
+def expected_points(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Points of each team beside those that its chances deserved."""
+    return team_tables.expected_points(_wh(spark, raw_dir))
+
+
+def goals_prevented(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Goals conceded by each keeper against the expected goals on target faced."""
+    return team_tables.goals_prevented(_wh(spark, raw_dir))
+
+
+def team_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected-goal difference per match of each team, adjusted for its opponents."""
+    return team_tables.team_ratings(_wh(spark, raw_dir))
+
+
 def conversion_by_situation_body_part(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.conversion_by_situation_body_part(_wh(spark, raw_dir))
 
@@ -449,6 +485,27 @@ def stream_shot_payload_ingest(spark: SparkSession, raw_dir: str, out_dir: str |
     return upserts.shot_payload_ingest(spark, raw_dir, out, ckpt)
 
 
+def stream_star_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring a written warehouse up to date with the response logs; returns its shot fact.
+
+    A warehouse that does not exist yet is first built from the raw files.
+    The streams replace whole matches, shots and players, so a run that was
+    stopped, or one over responses seen before, ends with the same tables.
+    """
+    out = _out(spark, out_dir, "warehouse")
+    if current_version(spark, out, "fact_shots") is None:
+        Warehouse.from_raw(spark, raw_dir).write(out)
+    stream_lineup_ingest(spark, raw_dir, out)
+    stream_shot_payload_ingest(spark, raw_dir, out)
+    matches, ages = stream_match_upsert(spark, raw_dir, out), stream_player_age_ingest(spark, raw_dir, out)
+    now = Warehouse.load(spark, out)
+    Warehouse(
+        trusted_matches=ingestion.upsert_matches(now.trusted_matches, matches), trusted_lineups=now.trusted_lineups,
+        trusted_shots=now.trusted_shots, trusted_teams=now.trusted_teams,
+        trusted_ages=now.trusted_ages.join(ages, "player_id", "left_anti").unionByName(ages)).write(out)
+    return Warehouse.load(spark, out).fact_shots
+
+
 # ---------------------------------------------------------------- density and model
 
 def shot_density(spark: SparkSession, raw_dir: str) -> DataFrame:

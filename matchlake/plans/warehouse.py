@@ -11,7 +11,7 @@ folder), and only when that table is used. Read from a written warehouse
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,9 @@ class Warehouse:
         )
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, raw_dir: str) -> "Warehouse":
-        """Lazy plans from the raw text tables under ``raw_dir``."""
-        raw = {n: read_raw_parquet(spark, raw_dir, n) for n in RAW_TABLES}
+    def from_raw(cls, spark: SparkSession, raw_dir: str, read=read_raw_parquet) -> "Warehouse":
+        """Lazy plans from the raw text tables under ``raw_dir``, which ``read`` opens by name."""
+        raw = {n: read(spark, raw_dir, n) for n in RAW_TABLES}
         return cls.from_typed(
             trusted.type_raw_matches(raw["raw_matches"]),
             trusted.type_raw_lineups(raw["raw_lineups"]),
@@ -119,6 +119,21 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def open_views(self) -> None:
+        """Make the five star tables queryable by name with ``spark.sql``."""
+        for name in STAR_TABLES:
+            self.table(name).createOrReplaceTempView(name)
+
+    def column_fill(self) -> DataFrame:
+        """Per column of the star tables, how many rows fill it and with how many distinct values."""
+        parts = []
+        for name in STAR_TABLES:
+            table = self.table(name)
+            counts = [F.struct(F.lit(name).alias("view_name"), F.lit(c).alias("column_name"), F.count(c).alias("filled"),
+                               F.count_distinct(c).alias("distinct_values")) for c in table.columns]
+            parts.append(table.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+        return reduce(DataFrame.unionByName, parts)
+
     # ------------------------------------------------------------ writing
 
     def write(self, root: str, with_reports: bool = False) -> DataFrame:

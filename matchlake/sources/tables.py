@@ -13,10 +13,12 @@ retention of old versions is left to the storage's own lifecycle rules.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -39,6 +41,23 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     return reader.csv(path)
 
 
+def read_raw_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw table as the scraper writes it: ``<root>/<name>.csv``, one file or a folder of parts.
+
+    Feed headers such as ``playerCoordinates.x`` become ``player_coordinates_x``,
+    so the builds find the columns of either source, in any order. Empty text
+    is NULL. Fields may hold line breaks, so each part is read by one task.
+    """
+    raw = scan_csv(spark, f"{root.rstrip('/')}/{name}.csv", multi_line=True)
+    return raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(_column_name(c)) for c in raw.columns])
+
+
+def _column_name(header: str) -> str:
+    if header == "time":
+        return "time_minute"
+    return re.sub(r"(?<=[a-z])(?=[A-Z])", "_", header).replace(".", "_").lower()
+
+
 TEAM_LOOKUP_SCHEMA = "team_key string, team_code string, team_name string, continent string"
 
 
