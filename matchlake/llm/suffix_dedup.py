@@ -5,7 +5,9 @@ string of a passage, its anchor, is the same wherever the passage occurs. So
 neighbouring passages that share an anchor form a run, only runs whose anchor
 recurs can repeat, and whole equal runs are found by a count. What is left are
 the edges of repeats: there, the pieces around an anchor meet in one task and
-their suffixes are sorted.
+their suffixes are sorted. An anchor with too many pieces for that, such as one
+in a passage that a large part of the corpus shares, has its stretches counted
+by digest instead, in as many tasks as it takes.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from matchlake.llm.text_arrays import PrefixHash, Texts, add_text_column, byte_c
 from matchlake.session import materialize
 
 _ANCHOR_BYTES = 32
+#: The most pieces around one anchor that are sorted together; a piece is shorter than two stretches.
+_SORTED_PIECES = 4096
 _RUN = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("run", T.LongType()),
                      T.StructField("start", T.IntegerType()), T.StructField("windows", T.IntegerType()),
                      T.StructField("at", T.IntegerType())])
@@ -95,18 +99,33 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     whole = found.join(counted.where("copies > 1").select("anchor", "run"), ["anchor", "run"], "left_semi").select(
         "key", F.array(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))).alias("spans"))
 
-    mixed = counted.groupBy("anchor").count().where("count > 1").select("anchor")
-    pieces = counted.join(mixed, "anchor", "left_semi").groupBy(F.col("key").alias("_key")).agg(
-        F.collect_list(F.struct("anchor", "start", "windows", "at")).alias("pieces"))
+    mixed = materialize(counted.groupBy("anchor").count().where("count > 1").select(
+        "anchor", (F.col("count") > _SORTED_PIECES).alias("common")), "mixed-anchors")
+    pieces = counted.join(mixed, "anchor").groupBy(F.col("key").alias("_key")).agg(
+        F.collect_list(F.struct("anchor", "common", "start", "windows", "at")).alias("pieces"))
     around = (docs.join(pieces, F.col("key").eqNullSafe(F.col("_key")))
               .select("key", F.encode("text", "UTF-8").alias("raw"), F.inline("pieces"))
-              .select("key", "anchor", "start", "windows", "at",
+              .select("key", "anchor", "common", "start", "windows", "at",
                       F.substring("raw", F.col("start") + 1, F.col("windows") + length - 1).alias("piece")))
-    edges = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    if not mixed.where("common").isEmpty():
+        around = materialize(around, "pieces")
+        whole = whole.unionByName(_counted_spans(around.where("common"), length))
+    edges = around.where("NOT common").drop("common").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _edges(batches, length), T.StructType([docs.schema["key"], whole.schema["spans"]]))
     return whole.unionByName(edges).groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")).withColumnRenamed("key", key)
 
 
+def _counted_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """(key, spans) for each stretch of ``pieces`` that occurs in more than one of them, by 128 bits of its SHA-256."""
+    digest = lambda k: F.substring(F.unhex(F.sha2(F.substring("piece", k + 1, F.lit(length)), 256)), 1, 16)
+    stretches = pieces.select("key", "start", F.posexplode(
+        F.transform(F.sequence(F.lit(0), F.col("windows") - 1), digest)).alias("k", "stretch"))
+    recurring = materialize(stretches.groupBy("stretch").count().where("count > 1").select("stretch"), "recurring-stretches")
+    start = F.col("start") + F.col("k")
+    return stretches.join(recurring, "stretch", "left_semi").select(
+        "key", F.array(F.struct(start.alias("start"), (start + length).alias("end"))).alias("spans"))
+
+
 def _edges(batches: Iterator[pa.RecordBatch], length: int, rows: int = 8192) -> Iterator[pa.RecordBatch]:
     """Spans of repeats within each anchor's pieces; whole groups of pieces, about ``rows`` at once."""
     waiting: list[pa.RecordBatch] = []

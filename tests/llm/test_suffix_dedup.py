@@ -53,6 +53,28 @@ def test_equals_direct_count(spark, seed):
         assert got[i] == want, (i, rows[i])
 
 
+def test_a_passage_of_many_documents_is_not_sorted_in_one_task(spark, monkeypatch):
+    sort, most = suffix_dedup._edges, 20
+
+    def watched(batches, length):
+        seen = Counter()
+        for batch in sort((seen.update(b.column("anchor").to_pylist()) or b for b in batches), length):
+            yield batch
+        assert max(seen.values(), default=0) <= most
+
+    monkeypatch.setattr(suffix_dedup, "_SORTED_PIECES", most, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_edges", watched)
+    rng = random.Random(5)
+    fresh = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, phrase, ends = fresh(80), fresh(40), [fresh(30) for _ in range(40)]
+    # Made-up texts: surroundings differ, but some go on alike for a few bytes.
+    rows = [fresh(60) + rng.choice(ends) + rng.choice([passage, phrase]) + rng.choice(ends) + fresh(60) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    cut = suffix_dedup.cut_spans(docs, suffix_dedup.repeated_spans(docs, length=50))
+    got = {r.doc_id: (r.cut.n_bytes, r.cut.n_removed, r.cut.n_spans, bytes(r.cut.kept)) for r in cut.collect()}
+    assert [got[i] for i in range(len(rows))] == expected(rows, 50)
+
+
 def test_repeated_rows_null_keys_and_whole_characters(spark):
     passage = "é" * 3 + "".join(chr(97 + i * i % 26) for i in range(60))
     rows = [(1, passage), (1, passage), (None, "é" + passage[1:] + "zü"), (2, "only here")]
