@@ -15,16 +15,19 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.size(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")), F.lit(0)).cast("long")
 
 
-def length_histogram(docs: DataFrame, length: str, cells: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+def length_histogram(docs: DataFrame, length: str) -> tuple[np.ndarray, np.ndarray]:
     """Ascending lengths and how many documents have each, over all documents.
 
-    Lengths above ``cells`` share cells of equal width, each counted at its
-    upper end, so the driver gets at most ``cells`` rows.
+    Lengths up to 4096 are exact. Above, each doubling has 256 cells of equal
+    width, each counted at the longest length in it. So a cell's lengths differ
+    by less than one in 256, however long the longest document is, and the
+    driver gets a few thousand rows.
     """
-    longest = docs.agg(F.max(length)).first()[0] or 0
-    width = max(1, -(-longest // cells))
-    cell = F.ceil(F.greatest(F.col(length), F.lit(1)) / width) * width
-    rows = docs.groupBy(cell.cast("long").alias("length")).count().orderBy("length").collect()
+    size = F.greatest(F.col(length), F.lit(1))
+    doubling = F.length(F.bin(size - 1))  # the least n with size <= 2^n
+    width = F.when(size <= 4096, 1).otherwise(F.pow(F.lit(2), doubling - 9).cast("long"))
+    rows = docs.groupBy((size + F.pmod(-size, width)).alias("cell")).agg(
+        F.max(size).cast("long").alias("length"), F.count(F.lit(1)).alias("count")).orderBy("length").collect()
     return np.array([r["length"] for r in rows], np.int64), np.array([r["count"] for r in rows], np.int64)
 
 

@@ -38,6 +38,21 @@ def test_boundaries_pad_the_least():
         assert len(ends) <= k and padding(ends) == best
 
 
+def test_one_very_long_document_pads_no_other(spark):
+    lengths = np.arange(1, 400)
+    docs = spark.createDataFrame([(int(n), int(n)) for n in [*lengths, 4_000_000]], "doc_id long, n long")
+    rows = packing.pack(docs, text="n", buckets=9, length=F.col("n")).collect()
+    ends = np.array(packing.best_boundaries(lengths, np.ones_like(lengths), 8))
+    assert sum(r.padded_to for r in rows) == ends[np.searchsorted(ends, lengths)].sum() + 4_000_000
+
+
+def test_long_lengths_share_narrow_cells(spark):
+    given = [0, 1, 4095, 4096, 4097, 4112, 4113, 8192, 8193, 8224, 8225, 2**40, 2**40 + 1]
+    lengths, counts = packing.length_histogram(spark.createDataFrame([(n,) for n in given], "n long"), "n")
+    assert lengths.tolist() == [1, 4095, 4096, 4112, 4113, 8192, 8224, 8225, 2**40, 2**40 + 1]
+    assert counts.tolist() == [2, 1, 1, 2, 1, 1, 2, 1, 1, 1]
+
+
 def test_every_document_is_packed_within_the_budget(spark):
     texts = ["a " * n for n in range(0, 90, 3)] + [None, "", " \n", "x " * 5000, "a b", "a b"]
     docs = spark.createDataFrame([(i % 30, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, batch string")
