@@ -35,6 +35,50 @@ def test_nearest_folder_gives_its_licence(spark):
         ("a/b/own", "Apache-2.0", "notice", "a/b/own"), ("f", "Apache-2.0", "folder", "LICENSE"), ("", "Apache-2.0", "folder", "LICENSE")])
 
 
+GPL_2 = """Frobs widgets.
+
+Copyright (C) 2020 A. Author
+
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along
+with this program; if not, write to the Free Software Foundation, Inc.,
+51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""
+
+
+def test_whole_headers_and_licence_files_tell_versions_apart(spark):
+    header = lambda text, mark: "".join(f"{mark} {line}".rstrip() + "\n" for line in text.splitlines()) + "import os\nprint(1)\n"
+    agpl = GPL_2.replace("GNU General", "GNU Affero General").replace("version 2", "version 3")
+    lgpl = GPL_2.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1").replace("program", "library")
+    files = {"gpl2.py": ("GPL-2.0", header(GPL_2, "#")), "gpl3.sql": ("GPL-3.0", header(GPL_2.replace("version 2", "version 3"), "--")),
+             "agpl.c": ("AGPL-3.0", "/*\n" + header(agpl, " *")), "lgpl.js": ("LGPL-2.1", header(lgpl, "//"))}
+    full = {}
+    for licence, text in license_scan.known_texts():
+        if len(text) > 600:
+            full.setdefault(licence, text)
+    for licence, text in full.items():
+        files[f"{licence}/LICENSE"] = licence, "Copyright (c) 2020 A. Author\n\n" + text
+    for licence in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "MIT"):
+        files[f"{licence}.py"] = licence, header("Copyright (c) 2020 A. Author\n\n" + full[licence], "#")
+    rows = license_scan.scan_licences(spark.createDataFrame([(p, t) for p, (_, t) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {p: licence for p, (licence, _) in files.items()}
+
+
+def test_an_unknown_licence_file_stops_inheritance(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("a/COPYING", "Ask the owner before any use."), ("a/b/f", "x"), ("c/LICENSE", None), ("c/f", "x"), ("f", "x")]
+    rows = license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {
+        "LICENSE": "MIT", "a/COPYING": "unknown", "a/b/f": "unknown", "c/LICENSE": "unknown", "c/f": "unknown", "f": "MIT"}
+
+
 def test_no_files_and_no_notices(spark):
     for rows in ([], [("a", "b"), ("c", None)]):
         found = license_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
