@@ -6,11 +6,14 @@ Every callable takes (spark, data_dir), where data_dir holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm import (
     decontamination,
+    importance_resampling,
     jaccard_join,
     numbering,
     packing,
@@ -18,7 +21,9 @@ from matchlake.llm import (
     quality_rules,
     sharding,
     suffix_dedup,
+    token_alignment,
     url_filter,
+    word_bpe,
 )
 from matchlake.session import materialize
 
@@ -104,3 +109,42 @@ def documents_less_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest id that each document is linked with through documents four fifths alike."""
     return jaccard_join.similar_groups(_table(spark, data_dir, "documents")).withColumnRenamed("component", "component_id")
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to.
+
+    ``tokenizers`` is the folder of the vocabulary files (default: TOKENIZER_DIR).
+    """
+    vocabulary = word_bpe.WordVocabulary.read(_tokenizer_file("word_bpe_49k.json", tokenizers))
+    encoded = word_bpe.encode(_table(spark, data_dir, "documents"), vocabulary, keep=["doc_id"])
+    return word_bpe.decode(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark texts."""
+    drawn = importance_resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary split each document, and how usual the links between their tokens are.
+
+    ``tokenizers`` is the folder of the vocabulary files (default: TOKENIZER_DIR).
+    """
+    pair = spark.sparkContext.broadcast(token_alignment.TokenPair(
+        token_alignment.ByteTokens(_tokenizer_file("byte_bpe_50k.json", tokenizers)),
+        token_alignment.PieceTokens(_tokenizer_file("piece_bpe_32k.model", tokenizers))))
+    aligned = token_alignment.align(_table(spark, data_dir, "documents"), pair, keep=["doc_id"]).select(
+        "doc_id", F.col("aligned.n_left").alias("n_a"), F.col("aligned.n_right").alias("n_b"), "aligned.n_groups",
+        F.when(F.col("aligned.n_groups") > 0, F.sha2("aligned.groups", 256)).otherwise("").alias("groups_sha256"),
+        "aligned.links")
+    rated = token_alignment.rate_links(materialize(aligned, "aligned-tokens"), pair)
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

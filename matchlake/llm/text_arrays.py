@@ -39,8 +39,10 @@ class Texts:
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``limit`` bytes of text, one row at least."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    """Cut a batch into runs of rows with at most ``limit`` bytes of text (or list items), one row at least."""
+    column = batch.column(text)
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    sizes = pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False)
     total, start = np.cumsum(sizes), 0
     while start < len(sizes):
         before = total[start - 1] if start else 0
