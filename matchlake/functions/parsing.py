@@ -15,17 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _number(c: Column | str) -> Column:
-    """The trimmed text if it is a decimal number, else NULL: no hexadecimal, type suffixes or ``NaN``."""
+    """The trimmed text if it can be a decimal number, else NULL; a cast must check the rest.
+
+    A cast to a double would also take ``NaN``, type suffixes (``1d``),
+    hexadecimal numbers and control characters around them. All but the
+    hexadecimal ones show at the first or last character.
+    """
     text = F.trim(_col(c))
-    return F.when(text.rlike(_NUMBER), text)
+    last = F.substring(text, -1, 1)
+    return F.when((text >= "+") & (last >= ".") & (last <= "9") & ~F.contains(text, F.lit("x")) & ~F.contains(text, F.lit("X")), text)
 
 
 def to_long(c: Column | str) -> Column:
@@ -34,9 +37,11 @@ def to_long(c: Column | str) -> Column:
     The fraction is cut off the text, so no rounding can carry into the whole part.
     """
     text = _number(c)
-    whole = F.regexp_replace(text, r"\.[0-9]*$", "")
-    return (F.when(text.rlike("[eE]"), text.try_cast("double").try_cast("bigint"))
-            .when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
+    number, whole = text.try_cast("double"), F.substring_index(text, ".", 1)
+    other = (F.when(number.isNull(), F.lit(None).cast("bigint"))
+             .when(F.contains(F.lower(text), F.lit("e")), number.try_cast("bigint"))
+             .when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
+    return F.coalesce(text.try_cast("bigint"), other)
 
 
 def to_int(c: Column | str) -> Column:

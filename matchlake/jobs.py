@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.parsing import to_long
 from matchlake.operators import ingest, quality, trusted
-from matchlake.plans import audits, ingestion, reports, shot_models, team_tables
+from matchlake.plans import audits, ingestion, live_star, reports, shot_models, team_tables
 from matchlake.plans.warehouse import Warehouse
 from matchlake.session import materialize, scratch_path
+from matchlake.sources.changes import compact
+from matchlake.sources.tables import commit_tables, last_commit, publish_table, read_raw_csv, read_raw_parquet, write_table
 from matchlake.streaming import upserts
-from matchlake.sources.tables import current_version, read_raw_csv, read_raw_parquet, write_table
 
 
 def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -29,61 +30,67 @@ def _out(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def _publish(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
-    return spark.read.parquet(write_table(df, out, name))
+    return spark.read.parquet(publish_table(df, out, name))
 
 
 # ---------------------------------------------------------------- trusted builds
 
-def build_trusted_matches(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_trusted_matches(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                          read=read_raw_parquet) -> DataFrame:
     """Typed trusted matches; also publishes its rule counts and raw phase values.
 
     The table is written first and its reports read the written copy, so the
-    cleaning runs once.
+    cleaning runs once. ``read`` opens a raw table by name, here and in the other
+    trusted builds: give ``read_raw_csv`` for the CSV of the scraper or of the flatten jobs.
     """
     out = _out(spark, out_dir, "warehouse")
-    raw = read_raw_parquet(spark, raw_dir, "raw_matches")
+    raw = read(spark, raw_dir, "raw_matches")
     table = _publish(spark, trusted.trusted_matches(raw), out, "trusted_matches")
-    write_table(quality.matches_rules(table), out, "quality_trusted_matches")
-    write_table(quality.value_profile(raw, "matches", {"phase_raw": "round_info_name"}), out,
-                "profile_trusted_matches")
+    publish_table(quality.matches_rules(table), out, "quality_trusted_matches")
+    publish_table(quality.value_profile(raw, "matches", {"phase_raw": "round_info_name"}), out,
+                  "profile_trusted_matches")
     return table
 
 
-def build_trusted_lineups(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_trusted_lineups(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                          read=read_raw_parquet) -> DataFrame:
     """Typed trusted lineups; also publishes repeated keys, rule counts and positions."""
     out = _out(spark, out_dir, "warehouse")
-    raw = read_raw_parquet(spark, raw_dir, "raw_lineups")
+    raw = read(spark, raw_dir, "raw_lineups")
     table = _publish(spark, trusted.trusted_lineups(raw), out, "trusted_lineups")
-    write_table(quality.duplicate_keys(table, ["player_id", "match_id"]), out, "quality_lineup_duplicate_keys")
-    write_table(quality.lineups_rules(table), out, "quality_trusted_lineups")
-    write_table(quality.value_profile(raw, "lineups", {"position_raw": "player_position"})
-                .unionByName(quality.value_profile(table, "lineups", {"position_decoded": "player_position"})),
-                out, "profile_trusted_lineups")
+    publish_table(quality.duplicate_keys(table, ["player_id", "match_id"]), out, "quality_lineup_duplicate_keys")
+    publish_table(quality.lineups_rules(table), out, "quality_trusted_lineups")
+    publish_table(quality.value_profile(raw, "lineups", {"position_raw": "player_position"})
+                  .unionByName(quality.value_profile(table, "lineups", {"position_decoded": "player_position"})),
+                  out, "profile_trusted_lineups")
     return table
 
 
-def build_trusted_shots(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_trusted_shots(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                        read=read_raw_parquet) -> DataFrame:
     """Typed, deduplicated trusted shots; also publishes value sets and rule counts."""
     out = _out(spark, out_dir, "warehouse")
-    table = _publish(spark, trusted.trusted_shots(read_raw_parquet(spark, raw_dir, "raw_shotmap")), out,
+    table = _publish(spark, trusted.trusted_shots(read(spark, raw_dir, "raw_shotmap")), out,
                      "trusted_shots")
-    write_table(audits.shot_value_profile(table), out, "profile_trusted_shots")
-    write_table(quality.shots_rules(table), out, "quality_trusted_shots")
+    publish_table(audits.shot_value_profile(table), out, "profile_trusted_shots")
+    publish_table(quality.shots_rules(table), out, "quality_trusted_shots")
     return table
 
 
-def build_trusted_ages(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_trusted_ages(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                       read=read_raw_parquet) -> DataFrame:
     """One age per player id; also publishes repeated-id and rule counts."""
     out = _out(spark, out_dir, "warehouse")
-    typed = trusted.type_raw_ages(read_raw_parquet(spark, raw_dir, "raw_players_age"))
+    typed = trusted.type_raw_ages(read(spark, raw_dir, "raw_players_age"))
     table = _publish(spark, trusted.clean_ages(typed), out, "trusted_ages")
-    write_table(quality.ages_rules(typed, table), out, "quality_trusted_ages")
+    publish_table(quality.ages_rules(typed, table), out, "quality_trusted_ages")
     return table
 
 
-def build_trusted_teams(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_trusted_teams(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                        read=read_raw_parquet) -> DataFrame:
     out = _out(spark, out_dir, "warehouse")
-    table = trusted.trusted_teams(read_raw_parquet(spark, raw_dir, "national_teams"))
+    table = trusted.trusted_teams(read(spark, raw_dir, "national_teams"))
     return _publish(spark, table, out, "trusted_teams")
 
 
@@ -104,7 +111,7 @@ def build_dim_player(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     out = _out(spark, out_dir, "warehouse")
     wh = Warehouse.from_raw(spark, raw_dir)
     table = _publish(spark, wh.dim_player, out, "dim_player")
-    write_table(table.where(F.col("age").isNull()), out, "quality_players_without_age")
+    publish_table(table.where(F.col("age").isNull()), out, "quality_players_without_age")
     return table
 
 
@@ -143,6 +150,14 @@ def scraper_csv_to_star(spark: SparkSession, csv_dir: str, out_dir: str | None =
     return star.column_fill()
 
 
+def payloads_to_csv_to_star(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fetched responses to the scraper's four CSV files, and from these alone to the star; returns its shot fact."""
+    out = _out(spark, out_dir, "warehouse")
+    ingestion.payloads_to_csv(spark, raw_dir, out)
+    ingestion.csv_warehouse(spark, out, raw_dir).write(out)
+    return Warehouse.load(spark, out).fact_shots
+
+
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.from_raw(spark, raw_dir)
 
@@ -363,6 +378,15 @@ def unmatched_team_names(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.unmatched_team_names(wh.trusted_matches, wh.trusted_teams)
 
 
+def recover_orphan_shots(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orphan shots given the team that the feed's home flag tells; also writes the orphans still without one."""
+    out = _out(spark, out_dir, "recovered")
+    wh = _wh(spark, raw_dir)
+    table = _publish(spark, audits.recovered_shots(wh, read_raw_parquet(spark, raw_dir, "raw_shotmap")), out, "recovered_shots")
+    publish_table(audits.orphan_shots(wh).join(table.select("shot_id"), "shot_id", "left_anti"), out, "orphan_shots")
+    return table
+
+
 def quarantine_invalid_shots(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw shot rows the trusted build discards, with the reason; also written."""
     out = _out(spark, out_dir, "quarantine")
@@ -437,6 +461,12 @@ def upsert_matches_from_payloads(spark: SparkSession, raw_dir: str, out_dir: str
                     "trusted_matches")
 
 
+def match_history(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of what the feed said about a match, and when it held; written."""
+    versions = ingest.match_versions(ingest.flatten_matches(_log(spark, raw_dir, "match_payloads")))
+    return _publish(spark, versions, _out(spark, out_dir, "ingest"), "match_history")
+
+
 def payloads_to_star(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Response logs to raw, trusted and star tables; one row per written warehouse table."""
     return ingestion.payloads_to_star(spark, raw_dir, _out(spark, out_dir, "warehouse"))
@@ -489,23 +519,49 @@ def stream_star_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None =
     """Bring a written warehouse up to date with the response logs; returns its shot fact.
 
     A warehouse that does not exist yet is first built from the raw files.
-    The streams replace whole matches, shots and players, so a run that was
-    stopped, or one over responses seen before, ends with the same tables.
+    What the streams know lies in tables of their own, so a batch refresh of
+    the warehouse in between loses nothing. A run that was stopped, or one over
+    responses seen before, ends with the same tables.
     """
     out = _out(spark, out_dir, "warehouse")
-    if current_version(spark, out, "fact_shots") is None:
-        Warehouse.from_raw(spark, raw_dir).write(out)
-    stream_lineup_ingest(spark, raw_dir, out)
-    stream_shot_payload_ingest(spark, raw_dir, out)
-    matches, ages = stream_match_upsert(spark, raw_dir, out), stream_player_age_ingest(spark, raw_dir, out)
-    now = Warehouse.load(spark, out)
-    Warehouse(
-        trusted_matches=ingestion.upsert_matches(now.trusted_matches, matches), trusted_lineups=now.trusted_lineups,
-        trusted_shots=now.trusted_shots, trusted_teams=now.trusted_teams,
-        trusted_ages=now.trusted_ages.join(ages, "player_id", "left_anti").unionByName(ages)).write(out)
+    seen = _take_in_responses(spark, raw_dir, out)
+    live_star.updated(Warehouse.load(spark, out), out).write(out, seen=seen)
     return Warehouse.load(spark, out).fact_shots
 
 
+def stream_dashboard(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the ten tables of the main page current with the response logs; returns the player table.
+
+    The warehouse itself is not written again: the streams' rows replace its
+    rows as they are read, and only matches that responses told of are resolved
+    anew. The ten tables come into use together.
+    """
+    out = _out(spark, out_dir, "warehouse")
+    seen = _take_in_responses(spark, raw_dir, out)
+    paths = {name: write_table(table, out, name) for name, table in live_star.dashboard_tables(
+        live_star.updated(Warehouse.load(spark, out), out)).items()}
+    commit_tables(spark, out, paths, seen)
+    return spark.read.parquet(paths["player_performance"]).orderBy(F.desc("goals"), "player_id")
+
+
+def _take_in_responses(spark: SparkSession, raw_dir: str, out: str) -> int:
+    """Run the four streams over new responses, beside a warehouse that exists then; returns its commit."""
+    if not last_commit(spark, out)[0]:
+        Warehouse.from_raw(spark, raw_dir).write(out)
+    seen, _ = last_commit(spark, out)
+    for stream in (stream_lineup_ingest, stream_shot_payload_ingest, stream_match_upsert, stream_player_age_ingest):
+        stream(spark, raw_dir, out)
+    return seen
+
+
+def compact_stream_tables(spark: SparkSession, out_dir: str, after: int = 20) -> list[str]:
+    """Merge the changes of each stream table of which readers merge ``after`` or more; returns their names.
+
+    To be run now and then, while no stream writes to ``out_dir``.
+    """
+    return [name for name, keys in upserts.TABLE_KEYS.items() if compact(spark, out_dir, name, keys, after)]
+
+
 # ---------------------------------------------------------------- density and model
 
 def shot_density(spark: SparkSession, raw_dir: str) -> DataFrame:

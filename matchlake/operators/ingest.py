@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from matchlake.functions.football import age_in_years, birth_date_from_epoch
 from matchlake.operators.relational import broadcast_if_small, order_struct
+from matchlake.session import materialize
 
 # ---------------------------------------------------------------- body schemas
 
@@ -77,9 +78,15 @@ DEFAULT_AS_OF = dt.date(2026, 7, 20)
 
 
 def is_json_object(body: Column | str = "body") -> Column:
-    """True when the text is a JSON object (not an array, scalar, or broken JSON)."""
+    """True when the text is a JSON object (not an array, scalar, or broken JSON) and nothing else.
+
+    The parser stops behind the object, so what follows is checked apart: the
+    text must end the object, and be one item when put into an array.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    alone = F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}")) & (
+        F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 
 def has_key(key: str, body: Column | str = "body") -> Column:
@@ -109,12 +116,15 @@ def calendar_cutoffs(pages: DataFrame) -> DataFrame:
     flagged = pages.select(*SEASON, "page", ((F.col("status") != 200) | ~is_json_object()
                                              | F.coalesce(F.size(parsed["events"]) <= 0, F.lit(True))).alias("bad"))
     per_page = flagged.groupBy(*SEASON, "page").agg(F.max("bad").alias("bad"))
-    w = Window.partitionBy(*SEASON).orderBy("page")
-    expected = (F.row_number().over(w) - 1).cast("int")
-    numbered = per_page.select(*SEASON, "page", "bad", expected.alias("expected"))
-    return numbered.groupBy(*SEASON).agg(
-        F.least(F.min(F.when(F.col("bad"), F.col("page"))),
-                F.min(F.when(F.col("page") > F.col("expected"), F.col("expected")))).cast("int").alias("cut_page"))
+    # Page 0 and the successor of every page should be there. Joined by page, no task holds a whole season.
+    wanted = per_page.select(*SEASON, F.explode(F.array(F.lit(0), F.col("page") + 1)).alias("page"))
+    missing = wanted.join(per_page, [*SEASON, "page"], "left_anti")
+    pages = per_page.select(*SEASON, "page", F.when(F.col("bad"), F.col("page")).alias("bad"), F.lit(None).cast("int").alias("gap"))
+    gaps = missing.select(*SEASON, F.lit(None).cast("int").alias("page"), F.lit(None).cast("int").alias("bad"), F.col("page").alias("gap"))
+    ends = pages.unionByName(gaps).groupBy(*SEASON).agg(
+        F.min("bad").alias("bad"), F.min("gap").alias("gap"), F.max("page").alias("last"))
+    # The number behind the last page is no gap.
+    return ends.select(*SEASON, F.least("bad", F.when(F.col("gap") < F.col("last"), F.col("gap"))).cast("int").alias("cut_page"))
 
 
 def calendar_match_ids(pages: DataFrame) -> DataFrame:
@@ -201,6 +211,24 @@ def latest_match_rows(flat: DataFrame) -> DataFrame:
     return picked.select("match_id", *[F.col(f"_b.r.{c}").alias(c) for c in MATCH_TIE_ORDER + ["fetched_at"]])
 
 
+def match_versions(flat: DataFrame) -> DataFrame:
+    """What the feed said about each match, and from when to when.
+
+    One row for each run of responses, in order of ``fetched_at``, that agree on
+    the names (NULL equals NULL); names that come back after others are a new
+    version. Of rows fetched at the same time the one of :func:`latest_match_rows`
+    counts. The fetches of one match meet in one task, once for each time.
+    """
+    keyed = flat.where(F.col("match_id").isNotNull())
+    picked = keyed.groupBy("match_id", "fetched_at").agg(
+        F.min(F.struct(order_struct(MATCH_TIE_ORDER).alias("o"), F.struct(*MATCH_TIE_ORDER).alias("names"))).alias("b"))
+    in_time = Window.partitionBy("match_id").orderBy("fetched_at")
+    rows = picked.select("match_id", "fetched_at", "b.names", F.lag("b.names").over(in_time).alias("before"))
+    changed = rows.where(~F.col("names").eqNullSafe(F.col("before")))
+    return changed.select("match_id", F.row_number().over(in_time).alias("version"), "names.*",
+                          F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"))
+
+
 # ---------------------------------------------------------------- lineups
 
 def flatten_lineups(log: DataFrame) -> DataFrame:
@@ -252,6 +280,32 @@ def flatten_shots(log: DataFrame) -> DataFrame:
     )
 
 
+_OBJECT = "map<string,string>"
+
+
+def shots_with_all_keys(log: DataFrame) -> DataFrame:
+    """One row per shotmap entry as text: ``match_id``, and a column for every key that any shot has.
+
+    Keys of nested objects are joined by dots. The keys are found by reading the
+    responses; they are as many as the feed has fields.
+    """
+    shots = F.from_json("body", f"shotmap array<{_OBJECT}>")["shotmap"]
+    rows = materialize(good_rows(log).select("match_id", F.explode(shots).alias("shot")), "shot-objects")
+    return rows.select("match_id", *[value.alias(name) for name, value in _leaves(rows, F.col("shot"), "") if name != "match_id"])
+
+
+def _leaves(rows: DataFrame, value: Column, prefix: str) -> list[tuple[str, Column]]:
+    keys = rows.select(F.explode(F.map_entries(value)).alias("e")).groupBy("e.key").agg(
+        F.max(F.startswith("e.value", F.lit("{"))).alias("nested")).orderBy("key").collect()
+    found = []
+    for key, nested in keys:
+        if nested:
+            found += _leaves(rows, F.from_json(value[key], _OBJECT), f"{prefix}{key}.")
+        else:
+            found.append((prefix + key, value[key]))
+    return found
+
+
 def typed_shots_from_flat(flat: DataFrame) -> DataFrame:
     """Flattened shot rows under the trusted shot column names."""
     return flat.select("shot_id", "match_id", "player_id", "player_name", "xg", "xgot",

@@ -3,9 +3,9 @@
 Join strategy. Lineups and shots grow with the data, and so do matches, so
 those joins are left to Spark (sort-merge, turned into broadcast at run time
 by AQE when a side proves small). Only the team lookup is broadcast, after
-its row count is checked. Every lineup row is resolved to its team key once
-(:func:`lineup_teams`); both facts reuse that, so the shot fact needs a single
-shuffle join on (player_id, match_id).
+its row count is checked. :func:`lineup_teams` resolves every lineup row to its
+team key for the appearance fact; once that is written, the shot fact takes the
+teams from it in a single join on (player_id, match_id).
 """
 
 from __future__ import annotations
@@ -85,7 +85,12 @@ def fact_shots(shots: DataFrame, lineups: DataFrame, matches: DataFrame, teams:
     repeated lineup or match rows multiply it. An own goal stays with the
     kicker's team.
     """
-    resolved = lineup_teams(lineups.select("player_id", "match_id", "team_side"), matches, teams, lookup)
+    return shots_with_teams(
+        shots, lineup_teams(lineups.select("player_id", "match_id", "team_side"), matches, teams, lookup))
+
+
+def shots_with_teams(shots: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The shot fact from appearances whose team key is known, such as those of the written fact."""
     return (shots.join(resolved.select("player_id", "match_id", "team_key"), ["player_id", "match_id"], "inner")
             .select("shot_id", "player_id", "match_id", "team_key", "xg", "xgot", "shot_minute",
                     "added_time", "coord_x", "coord_y", "shot_type", "situation", "body_part", "result"))

@@ -6,10 +6,15 @@ dedup, NULL drops). These jobs make each of those decisions visible.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from matchlake.functions.football import is_goal, not_own_goal
+from matchlake.functions.parsing import to_long
 from matchlake.operators import trusted
 from matchlake.operators.quality import value_profile
 from matchlake.operators.relational import broadcast_if_small
@@ -87,6 +92,40 @@ def orphan_shots(wh) -> DataFrame:
     return j.select("shot_id", "player_id", "match_id", reason.alias("reason"))
 
 
+_SPACES = " \t\r\n\x0b\x0c"
+
+
+@F.pandas_udf(StringType())
+def _plain_name(names: pd.Series) -> pd.Series:
+    """Names without outer white space and case, accents composed. Spark has no function to compose them."""
+    return names.map(lambda name: unicodedata.normalize("NFC", name.strip()).lower(), na_action="ignore")
+
+
+def recovered_shots(wh, raw_shots: DataFrame) -> DataFrame:
+    """Orphan shots with the team that the feed's home flag and the match's team names tell, as shot fact rows.
+
+    The raw rows of a shot must agree on the flag, and the names of its side in
+    all rows of the match must lead to one team, whatever their case, outer white
+    space and way to write accents. Other orphans are left out.
+    """
+    orphans = orphan_shots(wh).select("shot_id")
+    flag = F.lower(F.trim(F.col("is_home"), F.lit(_SPACES)))
+    sides = (raw_shots.select(to_long("id").alias("shot_id"), flag.alias("flag")).join(orphans, "shot_id", "left_semi")
+             .groupBy("shot_id").agg(F.min("flag").alias("flag"), F.max("flag").alias("_other"))
+             .where("flag = _other AND flag IN ('true', 'false')"))
+    # Names are few, next to the match rows that use them.
+    matches = wh.trusted_matches.select("match_id", F.explode(F.array(
+        F.struct(F.lit("true").alias("flag"), F.col("home_team").alias("name")),
+        F.struct(F.lit("false").alias("flag"), F.col("away_team").alias("name")))).alias("side")).select("match_id", "side.*")
+    used = matches.select("name").distinct().withColumn("plain", _plain_name("name"))
+    teams = wh.trusted_teams.select(_plain_name("team_name").alias("plain"), "team_key")
+    of_side = (matches.join(used.join(teams, "plain"), "name").groupBy("match_id", "flag")
+               .agg(F.min("team_key").alias("team_key"), F.max("team_key").alias("_other"))
+               .where("team_key = _other").drop("_other"))
+    shots = wh.trusted_shots.join(sides.drop("_other"), "shot_id").join(of_side, ["match_id", "flag"])
+    return shots.select(*wh.fact_shots.columns)
+
+
 def invalid_shots(raw: DataFrame) -> DataFrame:
     """Raw shot rows that do not become trusted rows, with the reason.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import ingest, trusted
 from matchlake.plans.warehouse import Warehouse
-from matchlake.sources.tables import read_raw_parquet, write_table
+from matchlake.sources.tables import read_raw_csv, read_raw_parquet, write_table
 
 ENDPOINT_LOGS = {"match": "match_payloads", "lineups": "lineup_payloads", "shots": "shot_payloads"}
 
@@ -108,3 +108,29 @@ def payloads_to_star(spark: SparkSession, logs_dir: str, out_dir: str,
     write_table(quarantined_payloads({n: read_raw_parquet(spark, logs_dir, n) for n in ingest.EXPECTED_KEYS}),
                 out_dir, "quarantine_payloads")
     return payload_warehouse(spark, logs_dir, as_of, flat=written).write(out_dir, with_reports=True)
+
+
+#: The scraper's headers for the columns of the flatten jobs; shots keep all their keys instead.
+SCRAPER_HEADERS = {
+    "raw_matches": {"match_id": "id", "tournament_name": "tournament.name", "round_name": "roundInfo.name",
+                    "home_team": "homeTeam.name", "away_team": "awayTeam.name"},
+    "raw_lineups": {"match_id": "match_id", "team_side": "team_side", "player_id": "player.id", "player_name": "player.name",
+                    "player_position": "player.position", "minutes_played": "statistics.minutesPlayed",
+                    "goals": "statistics.goals", "assists": "statistics.assists"},
+    "raw_players_age": {"player_id": "player.id", "age": "age"},
+}
+
+
+def payloads_to_csv(spark: SparkSession, logs_dir: str, out_dir: str, as_of: dt.date = ingest.DEFAULT_AS_OF) -> None:
+    """Write the fetched responses as the scraper's four CSV tables, which replace those of the last run."""
+    flat = flattened_logs(spark, logs_dir, as_of)
+    for name, headers in SCRAPER_HEADERS.items():
+        write_table(flat[name].select(*[F.col(c).alias(header) for c, header in headers.items()]), out_dir, name, fmt="csv")
+    shots = ingest.shots_with_all_keys(read_raw_parquet(spark, logs_dir, "shot_payloads"))
+    write_table(shots, out_dir, "raw_shotmap", fmt="csv")
+
+
+def csv_warehouse(spark: SparkSession, csv_dir: str, teams_dir: str) -> Warehouse:
+    """The warehouse from CSV tables under ``csv_dir`` and the team lookup under ``teams_dir``."""
+    return Warehouse.from_raw(spark, csv_dir, lambda spark, root, name: (
+        read_raw_parquet(spark, teams_dir, name) if name == "national_teams" else read_raw_csv(spark, root, name)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import star, trusted
 from matchlake.operators.quality import RULE_TABLES, rules_of_table, table_quality_reports, trusted_report_tables
-from matchlake.sources.tables import read_raw_parquet, read_table, write_table
+from matchlake.sources.tables import commit_tables, last_commit, read_raw_parquet, read_table, write_table
 
 RAW_TABLES = ["raw_matches", "raw_lineups", "raw_shotmap", "raw_players_age", "national_teams"]
 TRUSTED_TABLES = ["trusted_matches", "trusted_lineups", "trusted_shots", "trusted_ages", "trusted_teams"]
@@ -70,11 +70,19 @@ class Warehouse:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """The newest committed version of every table under ``root``.
+        """The ten tables under ``root`` as one commit left them.
 
-        Fails if any of the ten tables is missing.
+        Tables that were built one by one, without a common commit, are read
+        at their newest version. Fails if any of the ten is missing.
         """
-        tables = {n: read_table(spark, root, n) for n in TRUSTED_TABLES + STAR_TABLES}
+        _, versions = last_commit(spark, root)
+        return cls.of_tables({
+            n: spark.read.parquet(f"{root.rstrip('/')}/{n}/{versions[n]}") if n in versions else read_table(spark, root, n)
+            for n in TRUSTED_TABLES + STAR_TABLES})
+
+    @classmethod
+    def of_tables(cls, tables: dict[str, DataFrame]) -> "Warehouse":
+        """A warehouse of ten tables that exist already."""
         wh = cls(**{n: tables[n] for n in TRUSTED_TABLES})
         wh._stored = {n: tables[n] for n in STAR_TABLES}
         return wh
@@ -113,7 +121,11 @@ class Warehouse:
 
     @cached_property
     def fact_shots(self) -> DataFrame:
-        return self._stored["fact_shots"] if "fact_shots" in self._stored else star.fact_shots(
+        if "fact_shots" in self._stored:
+            return self._stored["fact_shots"]
+        if "fact_player_match" in self._stored:
+            return star.shots_with_teams(self.trusted_shots, self._stored["fact_player_match"])
+        return star.fact_shots(
             self.trusted_shots, self.trusted_lineups, self.trusted_matches, self.trusted_teams, self.team_lookup)
 
     def table(self, name: str) -> DataFrame:
@@ -136,35 +148,38 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
 
-    def write(self, root: str, with_reports: bool = False) -> DataFrame:
-        """Write all ten tables as new committed versions under ``root``.
+    def write(self, root: str, with_reports: bool = False, seen: int | None = None) -> DataFrame:
+        """Write all ten tables under ``root`` and put them into use at once.
 
         The trusted tables are written first and the star is built from the
         written copies, so the star's joins start from clean Parquet instead
-        of re-running the cleaning. With ``with_reports`` every trusted
-        quality report is written too, computed from the written tables.
-        Returns one row per table with its row count, counted from the
-        written files.
+        of re-running the cleaning; the shot fact takes its teams from the
+        written appearance fact. With ``with_reports`` every trusted quality
+        report is written too, computed from the written tables. Until the
+        last one is there, readers see the tables of before. ``seen`` is the
+        commit that this warehouse was made from (default: the newest one); if
+        another writer commits before the end, the run fails and changes nothing.
+        Returns one row per table with its row count, counted from the written files.
         """
         spark = self.trusted_matches.sparkSession
-        paths = {}
-        for name in TRUSTED_TABLES:
-            paths[name] = write_table(self.table(name), root, name)
+        seen = last_commit(spark, root)[0] if seen is None else seen
+        paths = {n: write_table(self.table(n), root, n) for n in TRUSTED_TABLES}
         written = Warehouse(**{n: spark.read.parquet(paths[n]) for n in TRUSTED_TABLES},
                             typed_ages=self.typed_ages, typed_matches=self.typed_matches,
                             typed_lineups=self.typed_lineups)
         for name in STAR_TABLES:
             paths[name] = write_table(written.table(name), root, name)
+            written._stored[name] = spark.read.parquet(paths[name])
+        extra = {}
         if with_reports:
-            stored = Warehouse.load(spark, root)
-            stored.typed_ages, stored.typed_matches, stored.typed_lineups = (
-                self.typed_ages, self.typed_matches, self.typed_lineups)
-            reports = trusted_report_tables(stored)
-            combined = spark.read.parquet(write_table(reports.pop("quality_report"), root, "quality_report"))
+            reports = trusted_report_tables(written)
+            extra["quality_report"] = write_table(reports.pop("quality_report"), root, "quality_report")
+            combined = spark.read.parquet(extra["quality_report"])
             for name, prefix in RULE_TABLES.items():
-                write_table(rules_of_table(combined, prefix), root, name)
+                extra[name] = write_table(rules_of_table(combined, prefix), root, name)
             for name, report in reports.items():
-                write_table(report, root, name)
+                extra[name] = write_table(report, root, name)
+        commit_tables(spark, root, paths | extra, seen)
         counts = [spark.read.parquet(paths[n]).agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(n).alias("table_name"), "row_count") for n in paths]
         out = counts[0]

@@ -2,14 +2,16 @@
 
 Each job reads a log as a file stream, keeps per-key state with a streaming
 aggregation (no watermark: a late row is never dropped, and the key space is
-bounded by matches, players, shots or hours), and applies every micro-batch's
-changed keys to a versioned table with :func:`merge_batch`. The payload
-quarantine needs no state: it judges each response alone and appends to a
-Parquet file sink.
+bounded by matches, players, shots or hours), and adds every micro-batch's
+changed keys to a table of changes (:mod:`matchlake.sources.changes`), so a run
+writes as much as it changes. These tables hold what the responses say and
+belong to the streams alone; whoever builds the warehouse lays them over the
+scraped tables. The payload quarantine needs no state: it judges each response
+alone and appends to a Parquet file sink.
 
 Exactly once across stops: the stream's checkpoint records offsets and
-state; ``merge_batch`` replaces whole keys, so a batch replayed after a crash
-changes nothing, whoever wrote the table before. Runs use ``trigger(availableNow=True)``: process
+state; a change replaces whole keys, so a batch replayed after a crash
+alters nothing. Runs use ``trigger(availableNow=True)``: process
 everything present, then stop; scheduling the job again resumes from the
 checkpoint.
 """
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import age_in_years, birth_date_from_epoch
 from matchlake.operators import ingest, trusted
 from matchlake.operators.relational import order_struct
-from matchlake.sources.tables import current_version, write_table
+from matchlake.sources.changes import add_changes, apply_changes, read_changes
+from matchlake.sources.tables import current_version
 
 LOG_SOURCES = ["calendar_pages", "match_payloads", "lineup_payloads", "shot_payloads", "player_payloads"]
 
@@ -47,37 +50,25 @@ def read_log_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
-# ---------------------------------------------------------------- versioned merge
+#: The tables that the streams keep, with the keys whose rows a batch replaces.
+TABLE_KEYS = {
+    "fetch_status_by_hour": ["source", "hour", "status"],
+    "current_matches": ["match_id"],
+    "player_ages": ["player_id"],
+    "current_lineups": ["match_id"],
+    "current_shots": ["shot_id"],
+}
 
-def merge_batch(rows: DataFrame, changed: DataFrame, root: str, name: str, keys: list[str]) -> None:
-    """Replace, in table ``name``, all rows of the ``changed`` keys by ``rows``.
 
-    ``changed`` lists the keys the micro-batch touched; a key whose new value
-    yields no rows (say, a lineup response without players) thus loses its
-    old rows too. The merged table becomes the current version when committed,
-    on top of whatever a batch job or another stream wrote last. Merging the
-    same micro-batch again gives the same table.
-    """
-    spark = rows.sparkSession
-    current = current_version(spark, root, name)
-    if current is None:
-        merged = rows
-    else:
-        old = spark.read.parquet(current)
-        # Fresh aliases keep the key columns apart from the rows derived from the same batch.
-        touched = changed.select(*[F.col(k).alias(k) for k in keys]).distinct()
-        merged = old.join(touched, keys, "left_anti").select(*rows.columns).unionByName(rows)
-    write_table(merged, root, name)
-
-
-def run_to_table(stream: DataFrame, transform, root: str, name: str, keys: list[str], checkpoint: str,
-                 output_mode: str = "update") -> DataFrame:
-    """Run ``stream`` over all available input, merging each batch into ``root/name``.
-
-    ``transform`` turns a micro-batch of aggregate rows (keyed by ``keys``)
-    into table rows. Returns the table as committed at the end; empty, with
-    the table's columns, when the input held nothing.
+def run_to_table(stream: DataFrame, transform, root: str, name: str, checkpoint: str) -> DataFrame:
+    """Run ``stream`` over all available input, adding what each batch changes to table ``name``.
+
+    ``transform`` turns a micro-batch of aggregate rows (one per key) into
+    table rows. Returns the table as it is at the end; empty, with the
+    table's columns, when there was never any input.
     """
+    keys = TABLE_KEYS[name]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is written once and read back, so the keys and the
         # rows derived from it come from the same files and the stateful
@@ -85,16 +76,21 @@ def run_to_table(stream: DataFrame, transform, root: str, name: str, keys: list[
         staged = f"{root.rstrip('/')}/_batches/{name}/b{batch_id:015d}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(staged)
         changed = batch.sparkSession.read.parquet(staged)
-        merge_batch(transform(changed), changed, root, name, keys)
+        if not changed.isEmpty():
+            add_changes(transform(changed), changed, root, name, keys)
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+    query = (stream.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     spark = stream.sparkSession
-    path = current_version(spark, root, name)
-    if path is None:
-        return transform(spark.createDataFrame([], stream.schema))
-    return spark.read.parquet(path)
+    table = read_changes(spark, root, name, keys)
+    return transform(spark.createDataFrame([], stream.schema)) if table is None else table
+
+
+def _over_trusted(spark: SparkSession, root: str, trusted_name: str, name: str, alone: DataFrame) -> DataFrame:
+    """The stream's table laid over the trusted table that a batch job wrote under ``root``, if there is one."""
+    written = current_version(spark, root, trusted_name)
+    return alone if written is None else apply_changes(spark.read.parquet(written), root, name, TABLE_KEYS[name])
 
 
 # ---------------------------------------------------------------- jobs
@@ -115,8 +111,7 @@ def fetch_status_by_hour(spark: SparkSession, logs_root: str, out_root: str, che
     counts = logs.groupBy("source", hour.alias("hour"), "status").agg(
         F.count(F.lit(1)).cast("bigint").alias("responses"),
         F.count_if(F.col("body").isNull()).cast("bigint").alias("null_bodies"))
-    keys = ["source", "hour", "status"]
-    return run_to_table(counts, lambda b: b, out_root, "fetch_status_by_hour", keys, checkpoint)
+    return run_to_table(counts, lambda b: b, out_root, "fetch_status_by_hour", checkpoint)
 
 
 def match_upsert(spark: SparkSession, logs_root: str, out_root: str, checkpoint: str) -> DataFrame:
@@ -130,7 +125,7 @@ def match_upsert(spark: SparkSession, logs_root: str, out_root: str, checkpoint:
     def rows(batch: DataFrame) -> DataFrame:
         return batch.select("match_id", *[F.col(f"b.r.{c}").alias(c) for c in ingest.MATCH_TIE_ORDER + ["fetched_at"]])
 
-    return run_to_table(state, rows, out_root, "current_matches", ["match_id"], checkpoint)
+    return run_to_table(state, rows, out_root, "current_matches", checkpoint)
 
 
 def player_age_ingest(spark: SparkSession, logs_root: str, out_root: str, checkpoint: str,
@@ -142,7 +137,7 @@ def player_age_ingest(spark: SparkSession, logs_root: str, out_root: str, checkp
     def rows(batch: DataFrame) -> DataFrame:
         return batch.select("player_id", age_in_years(birth_date_from_epoch(F.col("b.ts")), F.lit(as_of)).alias("age"))
 
-    return run_to_table(state, rows, out_root, "player_ages", ["player_id"], checkpoint)
+    return run_to_table(state, rows, out_root, "player_ages", checkpoint)
 
 
 def lineup_ingest(spark: SparkSession, logs_root: str, out_root: str, checkpoint: str) -> DataFrame:
@@ -161,7 +156,8 @@ def lineup_ingest(spark: SparkSession, logs_root: str, out_root: str, checkpoint
         latest = batch.select("match_id", "b.status", "b.body", "b.fetched_at")
         return trusted.clean_lineups(ingest.flatten_lineups(latest)).select(*trusted.LINEUP_COLUMNS)
 
-    return run_to_table(state, rows, out_root, "trusted_lineups", ["match_id"], checkpoint)
+    alone = run_to_table(state, rows, out_root, "current_lineups", checkpoint)
+    return _over_trusted(spark, out_root, "trusted_lineups", "current_lineups", alone)
 
 
 def shot_payload_ingest(spark: SparkSession, logs_root: str, out_root: str, checkpoint: str) -> DataFrame:
@@ -181,7 +177,8 @@ def shot_payload_ingest(spark: SparkSession, logs_root: str, out_root: str, chec
                  .withColumnRenamed("minute", "shot_minute").withColumnRenamed("goal_type", "result"))
         return trusted.fill_shot_defaults(typed).select(*trusted.SHOT_COLUMNS)
 
-    return run_to_table(state, rows, out_root, "trusted_shots", ["shot_id"], checkpoint)
+    alone = run_to_table(state, rows, out_root, "current_shots", checkpoint)
+    return _over_trusted(spark, out_root, "trusted_shots", "current_shots", alone)
 
 
 def quarantine_stream(spark: SparkSession, logs_root: str, out_root: str, checkpoint: str) -> DataFrame:
