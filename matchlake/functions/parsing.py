@@ -19,16 +19,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _number(c: Column | str) -> Column:
-    """The trimmed text if it can be a decimal number, else NULL; a cast must check the rest.
-
-    A cast to a double would also take ``NaN``, type suffixes (``1d``),
-    hexadecimal numbers and control characters around them. All but the
-    hexadecimal ones show at the first or last character.
-    """
-    text = F.trim(_col(c))
-    last = F.substring(text, -1, 1)
-    return F.when((text >= "+") & (last >= ".") & (last <= "9") & ~F.contains(text, F.lit("x")) & ~F.contains(text, F.lit("X")), text)
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PLAIN = r"^[0-9]{1,18}(\.0)?$"  # nearly all ids and counts of the feeds
 
 
 def to_long(c: Column | str) -> Column:
@@ -36,12 +28,13 @@ def to_long(c: Column | str) -> Column:
 
     The fraction is cut off the text, so no rounding can carry into the whole part.
     """
-    text = _number(c)
-    number, whole = text.try_cast("double"), F.substring_index(text, ".", 1)
-    other = (F.when(number.isNull(), F.lit(None).cast("bigint"))
-             .when(F.contains(F.lower(text), F.lit("e")), number.try_cast("bigint"))
-             .when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
-    return F.coalesce(text.try_cast("bigint"), other)
+    text = F.trim(_col(c))
+    whole = F.substring_index(text, ".", 1)
+    # Only text of another form than the usual one pays for the full test.
+    return (F.when(text.rlike(_PLAIN), whole.try_cast("bigint"))
+            .when(~text.rlike(_NUMBER), F.lit(None).cast("bigint"))
+            .when(text.rlike("[eE]"), text.try_cast("double").try_cast("bigint"))
+            .when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
 
 
 def to_int(c: Column | str) -> Column:
@@ -50,6 +43,12 @@ def to_int(c: Column | str) -> Column:
 
 
 def to_double(c: Column | str) -> Column:
-    """Decimal text to a double. ``NaN`` and infinities become NULL."""
-    d = _number(c).try_cast("double")
-    return F.when(F.abs(d) != F.lit(float("inf")), d)
+    """Decimal text to a double. ``NaN`` and infinities become NULL.
+
+    The cast would also take type suffixes (``1d``), hexadecimal numbers and
+    control characters at the ends, which the first and last character or an x tell.
+    """
+    text = F.trim(_col(c))
+    d, last = text.try_cast("double"), F.substring(text, -1, 1)
+    plain = (text >= "+") & (last >= ".") & (last <= "9") & ~F.contains(text, F.lit("x")) & ~F.contains(text, F.lit("X"))
+    return F.when(plain & (F.abs(d) != F.lit(float("inf"))), d)
