@@ -27,6 +27,7 @@ from matchlake.llm.word_automaton import WordAutomaton, compile_words, map_blob,
 from matchlake.session import scratch_path
 
 WORD_END = "</w>"
+_ID = (1 << 32) - 1
 #: What the supported vocabularies do to a text before merging: these steps, and words by this pattern.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,7 +50,7 @@ class WordVocabulary:
     """A vocabulary file: tokens, merges in order, and the control strings that are tokens of their own."""
 
     ids: dict[str, int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: dict[tuple[int, int], int]  # place among the merges, then the new id in the low 32 bits
     controls: dict[str, int]
     names: list[str] = field(repr=False)
 
@@ -63,7 +64,7 @@ class WordVocabulary:
         if [s["type"] for s in steps] != NORMALIZERS or split != WORD_PATTERN or model["end_of_word_suffix"] != WORD_END:
             raise ValueError(f"{path} prepares or ends words in a way that is not supported")
         ids = model["vocab"]
-        merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        merges = {(ids[a], ids[b]): rank << 32 | ids[a + b] for rank, (a, b) in enumerate(model["merges"])}
         controls = {t["content"]: t["id"] for t in told["added_tokens"]}
         names = [""] * (1 + max(*ids.values(), *controls.values()))
         for name, i in [*ids.items(), *controls.items()]:
@@ -84,7 +85,7 @@ class WordVocabulary:
                 found.extend(_words().findall(part))
         return found
 
-    @property
+    @cached_property
     def _controls(self) -> re.Pattern:
         return re.compile("(" + "|".join(map(re.escape, sorted(self.controls, key=len, reverse=True))) + ")")
 
@@ -92,32 +93,52 @@ class WordVocabulary:
         """The ids of one word: the pair that comes first in the merges joins first, from the left among equals."""
         if word[:1] == " ":
             return [self.controls[word[1:]]]
-        letters = [_LETTERS[b] for b in word.encode()]
-        letters[-1] += WORD_END
-        ids = [self.ids[x] for x in letters]
+        inner, last = self._byte_ids
+        spelled = word.encode()
+        ids = [inner[b] for b in spelled]
+        ids[-1] = last[spelled[-1]]
+        if len(ids) <= 64:
+            return self._merge_short(ids)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         # An entry names the pair that it was made for; one that has changed since is passed over.
-        waiting = [(self.merges[pair][0], i, self.merges[pair][1], *pair)
-                   for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
+        waiting = [(self.merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(waiting)
         while waiting:
-            _, i, new, a, b = heapq.heappop(waiting)
+            merge, i, a, b = heapq.heappop(waiting)
             j = after[i]
             if ids[i] != a or j >= len(ids) or ids[j] != b:
                 continue
-            ids[i], ids[j], after[i] = new, -1, after[j]
+            ids[i], ids[j], after[i] = merge & _ID, -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
                 if left >= 0 and right < len(ids) and (pair := (ids[left], ids[right])) in self.merges:
-                    rank, joined = self.merges[pair]
-                    heapq.heappush(waiting, (rank, left, joined, *pair))
+                    heapq.heappush(waiting, (self.merges[pair], left, *pair))
         return [i for i in ids if i >= 0]
 
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        """The same merges by looking over all pairs each time, which is faster for few."""
+        merge, none = self.merges.get, 1 << 62
+        found = [merge(pair, none) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) != none:
+            i = found.index(best)
+            ids[i:i + 2] = [best & _ID]
+            del found[i]
+            if i:
+                found[i - 1] = merge((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = merge((ids[i], ids[i + 1]), none)
+        return ids
+
+    @cached_property
+    def _byte_ids(self) -> tuple[list[int], list[int]]:
+        """The id of each byte, inside a word and as its last."""
+        return [self.ids[x] for x in _LETTERS], [self.ids[x + WORD_END] for x in _LETTERS]
+
     @cached_property
     def merged(self):
         """:meth:`merge` that remembers the words it met last."""
-        return lru_cache(1 << 16)(self.merge)
+        return lru_cache(1 << 17)(self.merge)
 
 
 _LETTERS = byte_letters()
