@@ -28,6 +28,7 @@ from matchlake.session import scratch_path
 
 WORD_END = "</w>"
 _ID = (1 << 32) - 1
+_NO_MERGE = 1 << 62
 #: What the supported vocabularies do to a text before merging: these steps, and words by this pattern.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -97,8 +98,6 @@ class WordVocabulary:
         spelled = word.encode()
         ids = [inner[b] for b in spelled]
         ids[-1] = last[spelled[-1]]
-        if len(ids) <= 64:
-            return self._merge_short(ids)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         # An entry names the pair that it was made for; one that has changed since is passed over.
         waiting = [(self.merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
@@ -116,30 +115,58 @@ class WordVocabulary:
                     heapq.heappush(waiting, (self.merges[pair], left, *pair))
         return [i for i in ids if i >= 0]
 
-    def _merge_short(self, ids: list[int]) -> list[int]:
-        """The same merges by looking over all pairs each time, which is faster for few."""
-        merge, none = self.merges.get, 1 << 62
-        found = [merge(pair, none) for pair in zip(ids, ids[1:])]
-        while found and (best := min(found)) != none:
-            i = found.index(best)
-            ids[i:i + 2] = [best & _ID]
-            del found[i]
-            if i:
-                found[i - 1] = merge((ids[i - 1], ids[i]), none)
-            if i < len(found):
-                found[i] = merge((ids[i], ids[i + 1]), none)
-        return ids
+    def merge_all(self, words: list[str], longest: int = 16) -> list[list[int]]:
+        """The ids of many words. Those of up to ``longest`` bytes are rows of one array and merge together.
+
+        A round joins the first pair of every row, and rows without a pair are done.
+        """
+        spelled = [word.encode() for word in words]
+        short = [i for i, s in enumerate(spelled) if len(s) <= longest and s[:1] != b" "]
+        done = {i: self.merge(words[i]) for i in set(range(len(words))) - set(short)}
+        row, size = np.array(short, np.int64), np.array([len(spelled[i]) for i in short], np.int64)
+        inner, last = map(np.array, self._byte_ids)
+        codes = np.frombuffer(b"".join(spelled[i].ljust(longest, b"\0") for i in short), np.uint8).reshape(-1, longest)
+        ids = np.where(np.arange(longest) < size[:, None], inner[codes], -1)
+        at = np.arange(len(row))
+        ids[at, size - 1] = last[codes[at, size - 1]]
+        found = self._find(ids[:, :-1], ids[:, 1:])
+        column = np.arange(longest)
+        while len(row):
+            i = found.argmin(1)
+            best = found[np.arange(len(row)), i]
+            over = best == _NO_MERGE
+            if over.any():
+                done.update(zip(row[over].tolist(), (r[:n] for r, n in zip(ids[over].tolist(), size[over].tolist()))))
+                row, size, ids, found, i, best = (x[~over] for x in (row, size, ids, found, i, best))
+            at = np.arange(len(row))
+            moved = np.minimum(column + (column > i[:, None]), longest - 1)
+            ids, found = np.take_along_axis(ids, moved, 1), np.take_along_axis(found, np.minimum(moved, longest - 2)[:, :-1], 1)
+            size = size - 1
+            ids[at, i] = best & _ID
+            ids[at, size] = -1
+            found[at, np.minimum(size - 1, longest - 2)] = _NO_MERGE
+            for left in (np.maximum(i - 1, 0), np.minimum(i, longest - 2)):
+                found[at, left] = self._find(ids[at, left], ids[at, left + 1])
+        return [done[i] for i in range(len(words))]
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge of each pair; a high number where there is none."""
+        keys, merges = self._sorted_merges
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where((keys[at] == wanted) & (right >= 0), merges[at], _NO_MERGE)
+
+    @cached_property
+    def _sorted_merges(self) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.array([a << 32 | b for a, b in self.merges], np.int64)
+        order = keys.argsort()
+        return keys[order], np.array(list(self.merges.values()), np.int64)[order]
 
     @cached_property
     def _byte_ids(self) -> tuple[list[int], list[int]]:
         """The id of each byte, inside a word and as its last."""
         return [self.ids[x] for x in _LETTERS], [self.ids[x + WORD_END] for x in _LETTERS]
 
-    @cached_property
-    def merged(self):
-        """:meth:`merge` that remembers the words it met last."""
-        return lru_cache(1 << 17)(self.merge)
-
 
 _LETTERS = byte_letters()
 
@@ -207,7 +234,10 @@ def _look_up(words: list[str], lexicon: WordAutomaton, vocabulary: WordVocabular
     ends = np.flatnonzero(data == 10)
     place = lexicon.places(data, np.r_[0, ends[:-1] + 1], ends)
     unseen = np.flatnonzero(place < 0)
-    rest = [vocabulary.merged(words[i]) for i in unseen]
+    places: dict[str, int] = {}
+    of_word = [places.setdefault(words[i], len(places)) for i in unseen.tolist()]
+    merged = vocabulary.merge_all(list(places))
+    rest = [merged[i] for i in of_word]
     sizes = np.diff(lexicon.first)[place] if len(lexicon) else np.zeros(len(words), np.int64)
     sizes[unseen] = [len(ids) for ids in rest]
     first = lexicon.first[place].astype(np.int64)
