@@ -73,7 +73,8 @@ def _phrases(items: list[str], words: list[np.ndarray], window: int) -> Phrases:
         rows.append(np.pad(windows, ((0, 0), (window - windows.shape[1], 0))))
         owner.append(np.full(len(windows), i))
     rows = np.concatenate(rows).astype(np.int32)
-    return Phrases(vocabulary, rows, (rows > 0).sum(1), np.concatenate(owner), items)
+    names, number = np.unique(np.array(items, object), return_inverse=True)
+    return Phrases(vocabulary, rows, (rows > 0).sum(1), number[np.concatenate(owner)], names.tolist())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -86,7 +87,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     ignored. ``into`` holds ``n_words``, ``hits`` (merged spans of words, and of
     UTF-8 bytes) and ``items`` (distinct ids, unsorted). A NULL or empty text
     has no words, a NULL or empty item no passages; with no items nothing is
-    found. Equal items are all reported.
+    found. Equal items are all reported; items that share an id are reported once.
     """
     found = None
     for block in phrase_blocks(benchmark, item_id, item_text, window):

@@ -32,13 +32,14 @@ NOTICES = [
     ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
 
-_MENTION = r"(?i)licen[cs]e|copyright|redistribut|permission is"
-_LEGAL = _MENTION + r"|warrant|neither the name|public domain|anyone is free"
+_MENTION = r"(?i)licen[cs]e|copyright|redistribut|permission is|public domain"
+_LEGAL = _MENTION + r"|warrant|neither the name|anyone is free"
 _COMMENT = r"[^\S\n]*(?:#|//|\*|--|;|%)"
 _SENTENCE = r"\n|(?<=[.;!?])\s+"
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
@@ -111,30 +112,31 @@ def scan_licences(files: DataFrame, path: str = "path", text: str = "text", noti
     and whole notices before single sentences; of several, the closest. A
     licence file that is like no known text has the licence ``unknown``, and so
     have the files below it. Of several licence files in a folder, the first
-    known one by path counts. A NULL or empty text has no notice. A NULL path is in the top folder. Repeated rows are kept.
+    known one by path counts. A NULL or empty text has no notice. A NULL path is in the top folder. Repeated rows are kept,
+    and different texts under one path, or under none, are different files.
     """
     known = files.sparkSession.createDataFrame(notices or known_texts(), "licence string, notice string")
     is_licence = F.coalesce(F.col(path).rlike(_LICENCE_FILE), F.lit(False))
     ranked = lambda texts, rank: F.transform(texts, lambda t: F.struct(F.lit(rank).alias("rank"), t.alias("sentence")))
     none = F.array().cast("array<string>")
-    mentions = F.col(text).rlike(_MENTION)
+    mentions = F.col(text).rlike(_LEGAL)
+    file = F.sha2(F.concat_ws("\0", F.coalesce(F.col(path), F.lit("")), F.coalesce(F.col(text), F.lit(""))), 256).alias("file")
     parts = F.concat(
         ranked(F.when(is_licence & F.col(text).isNotNull(), F.array(text)).otherwise(none), 0),
         ranked(F.when(mentions, _notices(F.col(text))).otherwise(none), 1),
         ranked(F.when(mentions, F.filter(F.split(text, _SENTENCE), lambda s: s.rlike(_MENTION))).otherwise(none), 2))
-    said = files.select(F.col(path).alias("path"), F.inline(F.array_distinct(parts)))
+    said = files.select(F.col(path).alias("path"), file, F.inline(F.array_distinct(parts)))
     said = materialize(said.withColumn("id", F.sha2("sentence", 256)), "licence-mentions")
     texts = materialize(said.select("id", "sentence").dropDuplicates(["id"]), "licence-texts")
     matched = materialize(match_notices(texts, known, least, "id"), "matched-texts")
     # A sentence names a version of a GNU licence only if the number is in it.
     version = F.regexp_extract("licence", r"GPL-(\d)", 1)
-    own = said.join(matched, "id").where((F.col("rank") < 2) | F.contains("sentence", version)).groupBy("path").agg(
-        F.min(F.struct("rank", (-F.col("similarity")).alias("far"), "licence")).alias("own"))
-    unknown = files.where(is_licence).select(F.col(path).alias("path")).distinct().join(own, "path", "left_anti").select(
-        "path", F.struct(F.lit(3).alias("rank"), F.lit(None).cast("double").alias("far"), F.lit("unknown").alias("licence")).alias("own"))
+    own = said.join(matched, "id").where((F.col("rank") < 2) | F.contains("sentence", version)).groupBy("file").agg(
+        F.min("path").alias("path"), F.min(F.struct("rank", (-F.col("similarity")).alias("far"), "licence")).alias("own"))
+    unknown = files.where(is_licence).select(file, F.col(path).alias("path")).distinct().join(own, "file", "left_anti").select(
+        "file", "path", F.struct(F.lit(3).alias("rank"), F.lit(None).cast("double").alias("far"), F.lit("unknown").alias("licence")).alias("own"))
     own = materialize(own.unionByName(unknown), "own-licences")
-    rows = files.select(F.col(path).alias("path")).join(
-        own.withColumnRenamed("path", "_path"), F.col("path").eqNullSafe(F.col("_path")), "left").drop("_path")
+    rows = files.select(F.col(path).alias("path"), file).join(own.select("file", "own"), "file", "left")
     rows = rows.withColumn("folder", F.coalesce(_folder(F.col("path")), F.lit("")))
     licensed = (own.where(F.col("path").rlike(_LICENCE_FILE)).groupBy(_folder(F.col("path")).alias("above"))
                 .agg(F.min(F.struct((F.col("own.licence") == "unknown").alias("unknown"), "path", "own.licence", "own.far")).alias("given")))

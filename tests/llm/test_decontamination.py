@@ -35,7 +35,7 @@ def rows():
     """Made-up texts over few words, so that passages meet, overlap and repeat."""
     rng = random.Random(3)
     pick = lambda n: " ".join(rng.choice(["a", "B", "çé", "d4", "e"]) for _ in range(n))
-    items = [(1, pick(7)), (2, pick(3)), (3, None), (4, ""), (5, "a\nB, çé!"), (5, "?!")]
+    items = [(1, pick(7)), (2, pick(3)), (3, None), (4, ""), (5, "a\nB, çé!"), (5, "?!"), (5, "B çé")]
     docs = [(0, None), (1, ""), (2, "..."), (3, items[0][1].upper().replace("ÇÉ", "çé") + "\tend"), (4, "x " * 5000 + items[0][1])]
     docs += [(i, pick(rng.randrange(60))) for i in range(5, 40)]
     return docs + docs[-2:], items
@@ -52,6 +52,7 @@ def test_equals_direct_search(spark, monkeypatch, block_words):
     assert got.count() == len(docs)
     for row in got.collect():
         assert (row.n_words, row.hit, set(row["items"])) == expected(row.text, items, 4)
+        assert len(row["items"]) == len(set(row["items"]))
 
 
 def test_cut_removes_whole_passages_and_nothing_else(spark):
@@ -61,6 +62,11 @@ def test_cut_removes_whole_passages_and_nothing_else(spark):
     assert cut == {1: "Ä , four ö .", 2: "one two", 3: None}
 
 
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert decontamination.find_passages(docs, spark.createDataFrame([(1, "one")], "item_id long, text string")).count() == 0
+
+
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     found = decontamination.find_passages(docs, spark.createDataFrame([], "item_id long, text string")).first().found

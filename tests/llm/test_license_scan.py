@@ -79,6 +79,15 @@ def test_an_unknown_licence_file_stops_inheritance(spark):
         "LICENSE": "MIT", "a/COPYING": "unknown", "a/b/f": "unknown", "c/LICENSE": "unknown", "c/f": "unknown", "f": "MIT"}
 
 
+def test_files_without_a_path_of_their_own(spark):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    free = "# This is free and unencumbered software released into the public domain.\n\nimport os"
+    files = [(None, mit), (None, "plain words"), ("a/f", apache), ("a/f", "other words"), ("a/f", mit), ("g", free)]
+    rows = license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert sorted((r.path or "", r.licence or "") for r in rows) == [
+        ("", ""), ("", "MIT"), ("a/f", ""), ("a/f", "Apache-2.0"), ("a/f", "MIT"), ("g", "Unlicense")]
+
+
 def test_no_files_and_no_notices(spark):
     for rows in ([], [("a", "b"), ("c", None)]):
         found = license_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
