@@ -4,7 +4,8 @@ Documents with equal shingle sets are joined first. Of the rest, two that are
 similar enough share one of their rarest shingles. Each such shingle names the
 lowest document that has it as pivot, and all documents with it enter that
 pivot's region. Parities of the sets then tell which members of a region
-can have a partner there; only those send their whole sets. Within a region, distances to pivots decide which documents can be close.
+can have a partner there; only those send their whole sets. Within a region, distances to pivots decide which documents can be close;
+a region with more members than a task should hold is dealt to many tasks by such distances first.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.llm.components import connected_components
+from matchlake.llm.large_regions import deal
 from matchlake.llm.metric_join import Region
 from matchlake.llm.parity_filter import may_have_partner, parities
 from matchlake.llm.text_arrays import SPACE_BYTES, Texts, add_text_column, lists, mix, slices, word_hashes, word_spans
@@ -138,14 +140,15 @@ def _sketch(texts: Texts, words: int, frequent: tuple[Frequent, Frequent], num:
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
-                   similar: tuple[int, int] = (4, 5)) -> DataFrame:
+                   similar: tuple[int, int] = (4, 5), most: int = 1000) -> DataFrame:
     """(key, n_shingles, component): the lowest key that a chain of similar documents leads to, for every row.
 
     Two documents are similar if their sets of ``words``-word shingles (ASCII
     case ignored) have at least ``similar`` (a fraction) of their union in
     common. NULL, empty and blank texts have no shingles and are similar to
     nothing; so are rows with a NULL key. ``key`` tells texts apart, and
-    repeated rows are returned each.
+    repeated rows are returned each. Regions of more than ``most`` documents are
+    dealt out, so that no task holds more than about twice as many sets.
     """
     num, den = similar
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -173,16 +176,25 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                    F.collect_set("pivot").alias("pivots"), F.count(F.lit(1)).alias("shared"),
                    F.min(F.least(needed(F.col("largest")), needed(F.col("smallest")))).alias("needed"))
                .where("shared >= needed").select("doc", F.explode("pivots").alias("pivot")))
+    regions = materialize(regions, "shared-shingles")
+    large = materialize(regions.groupBy("pivot").count().where(F.col("count") > most).select("pivot"), "large-regions")
     kind = docs.schema["doc"].dataType
-    paired = (usable.select("doc", "n_shingles", "parities").join(regions, "doc").repartition("pivot")
+    paired = (usable.select("doc", "n_shingles", "parities").join(regions.join(large, "pivot", "left_anti"), "doc").repartition("pivot")
               .sortWithinPartitions("pivot", "doc").mapInArrow(
                   lambda batches: _paired(batches, num, den), T.StructType([T.StructField("doc", kind), T.StructField("pivot", kind)])))
-    regions = materialize(paired.groupBy("doc").agg(F.collect_set("pivot").alias("pivots")), "regions")
+    paired = paired.select("doc", "pivot", F.lit(False).alias("large")).unionByName(
+        regions.join(large, "pivot", "left_semi").select("doc", "pivot", F.lit(True).alias("large")))
+    regions = materialize(paired.groupBy("doc").agg(F.collect_set(F.struct("pivot", "large")).alias("pivots")), "regions")
     sets = add_text_column(docs.join(regions, "doc"), "text", "shingles", T.BinaryType(),
                            lambda x: pa.array([_packed(s) for s in shingle_sets(*text_words(x), words)], pa.binary()), ["doc", "pivots"])
-    links = (sets.select("doc", "shingles", F.explode("pivots").alias("pivot")).repartition("pivot")
-             .sortWithinPartitions("pivot", "doc").mapInArrow(
-                 lambda batches: _links(batches, num, den), T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
+    within = lambda members: members.repartition("pivot").sortWithinPartitions("pivot", "doc").mapInArrow(
+        lambda batches: _links(batches, num, den), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    if large.isEmpty():
+        links = within(sets.select("doc", "shingles", F.explode("pivots.pivot").alias("pivot")))
+    else:
+        members = materialize(sets.select("doc", "shingles", F.inline("pivots")), "region-members")
+        known, blocks = deal(members.where("large").drop("large"), num, den, most, _unpacked)
+        links = within(members.where("NOT large").drop("large")).unionByName(known).unionByName(within(blocks))
     groups = connected_components(links)
     named = first.join(groups, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("component"))
     return sketches.join(named, "same", "left").select(

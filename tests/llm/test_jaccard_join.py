@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from matchlake.llm import jaccard_join
 from matchlake.llm.components import connected_components
+from matchlake.llm.large_regions import deal
 from matchlake.llm.metric_join import Region
 from matchlake.llm.parity_filter import may_have_partner, parities
 
@@ -48,11 +50,12 @@ def texts():
     return [None, "", " \n", "a b", "A  b", "a b c", "a b c d e", *out, out[0].upper().replace("É", "é"), "w " * 30_000, "w " * 31_000]
 
 
-def test_equals_all_pairs(spark):
+@pytest.mark.parametrize("most", [1000, 12])
+def test_equals_all_pairs(spark, most):
     rows = texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(rows)], "doc_id long, text string, component string")
     sets = [shingles(t) for t in rows]
-    got = {r.doc_id: r for r in jaccard_join.similar_groups(docs).collect()}
+    got = {r.doc_id: r for r in jaccard_join.similar_groups(docs, most=most).collect()}
     assert [got[i].n_shingles for i in range(len(rows))] == [len(s) for s in sets]
     assert [got[i].component for i in range(len(rows))] == all_pairs(sets)
 
@@ -65,6 +68,31 @@ def test_repeated_rows_null_keys_and_no_rows(spark):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_no_task_holds_a_large_region(spark):
+    """Clusters of near copies in one region: all links are found, and every block is small."""
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in (200, 60, 40, 1):
+        centre = rng.choice(5000, 60, replace=False).astype(np.uint64) << np.uint64(16)
+        for _ in range(size):
+            sets.append(np.unique(np.r_[centre[rng.random(60) > 0.08], rng.choice(5000, 3).astype(np.uint64) << np.uint64(16)]))
+    rows = [(i, bytearray(jaccard_join._packed(s)), 0) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "doc long, shingles binary, pivot long")
+    links, blocks = deal(members, 4, 5, 30, jaccard_join._unpacked)
+    edges, held = [(r.a, r.b) for r in links.collect()], defaultdict(set)
+    for r in blocks.collect():
+        held[r.pivot].add(r.doc)
+    assert max(map(len, held.values())) <= 90
+    for block in held.values():
+        docs = sorted(block)
+        edges += [(docs[i], docs[r]) for i, r in enumerate(all_pairs([set(sets[d].tolist()) for d in docs]))]
+    root = list(range(len(sets)))
+    for a, b in edges:
+        low, high = sorted((root[a], root[b]))
+        root = [low if r == high else r for r in root]
+    assert root == all_pairs([set(s.tolist()) for s in sets])
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_regions_are_exact(seed):
     """Clusters at all distances, so that pivots split the region and borders matter."""
