@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.parsing import to_long
 from matchlake.operators import ingest, quality, trusted
-from matchlake.plans import audits, ingestion, live_star, reports, shot_models, team_tables
+from matchlake.plans import audits, ingestion, live_star, player_impact as impact, reports, shot_models, team_tables
 from matchlake.plans.warehouse import Warehouse
 from matchlake.session import materialize, scratch_path
 from matchlake.sources.changes import compact
@@ -296,6 +296,11 @@ def team_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return team_tables.team_ratings(_wh(spark, raw_dir))
 
 
+def player_impact(spark: SparkSession, raw_dir: str, penalty: float = 5000.0) -> DataFrame:
+    """How the expected-goal balance shifts while each player is on, adjusted for everyone else on the pitch."""
+    return impact.player_impact(_log(spark, raw_dir, "lineup_payloads"), _log(spark, raw_dir, "shot_payloads"), penalty)
+
+
 def conversion_by_situation_body_part(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.conversion_by_situation_body_part(_wh(spark, raw_dir))
 

@@ -306,11 +306,11 @@ def _leaves(rows: DataFrame, value: Column, prefix: str) -> list[tuple[str, Colu
     return found
 
 
-def typed_shots_from_flat(flat: DataFrame) -> DataFrame:
-    """Flattened shot rows under the trusted shot column names."""
+def typed_shots_from_flat(flat: DataFrame, *more: str) -> DataFrame:
+    """Flattened shot rows under the trusted shot column names, and the columns ``more``."""
     return flat.select("shot_id", "match_id", "player_id", "player_name", "xg", "xgot",
                        F.col("minute").alias("shot_minute"), "added_time", "coord_x", "coord_y",
-                       "shot_type", "situation", "body_part", F.col("goal_type").alias("result"))
+                       "shot_type", "situation", "body_part", F.col("goal_type").alias("result"), *more)
 
 
 # ---------------------------------------------------------------- players
