@@ -67,8 +67,8 @@ def _prepared(shots: DataFrame) -> DataFrame:
     return feats.withColumn("label", is_goal().cast("double"))
 
 
-def fit(shots: DataFrame) -> PipelineModel:
-    """Fit the goal-probability model on shots with a known outcome (shot_type).
+def fit(shots: DataFrame) -> PipelineModel | None:
+    """Fit the goal-probability model on shots with a known outcome (shot_type); without shots there is no model.
 
     The prepared rows are persisted for the fit: the indexer, the feature
     summary and every optimiser pass read them, and without it each pass
@@ -77,7 +77,7 @@ def fit(shots: DataFrame) -> PipelineModel:
     """
     prepared = _prepared(shots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _pipeline().fit(prepared)
+        return None if prepared.isEmpty() else _pipeline().fit(prepared)
     finally:
         prepared.unpersist()
 
@@ -86,7 +86,9 @@ def goal_probability(model: PipelineModel) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def score(model: PipelineModel, shots: DataFrame) -> DataFrame:
-    """The input shots with p_goal, the model's probability of a goal."""
+def score(model: PipelineModel | None, shots: DataFrame) -> DataFrame:
+    """The input shots with p_goal, the model's probability of a goal; NULL without a model."""
+    if model is None:
+        return shots.withColumn("p_goal", F.lit(None).cast("double"))
     scored = model.transform(_prepared(shots))
     return scored.select(*shots.columns, goal_probability(model).alias("p_goal"))

@@ -56,13 +56,14 @@ def fit_xg_model(wh, model_path: str | None = None) -> DataFrame:
 
     Returns (shot_id, p_goal) for every held-out shot. When ``model_path`` is
     given the fitted model is saved there for scoring shots with NULL xg.
+    Without shots to train on there are no rows and no saved model.
     """
     shots = distinct_non_own_shots(wh)
     held_out = F.pmod(F.col("match_id"), F.lit(HOLDOUT_MODULUS)) == 0
     model = xg_model.fit(shots.where(~held_out))
-    if model_path:
+    if model and model_path:
         model.write().save(model_path)
-    return xg_model.score(model, shots.where(held_out)).select("shot_id", "p_goal")
+    return xg_model.score(model, shots.where(held_out if model else F.lit(False))).select("shot_id", "p_goal")
 
 
 def impute_missing_xg(wh, model_path: str | None = None) -> DataFrame:
@@ -71,10 +72,11 @@ def impute_missing_xg(wh, model_path: str | None = None) -> DataFrame:
     The model is trained on every distinct non-own shot (xg is not a feature,
     so shots with and without xg both teach it) and applied to the rows that
     lack xg; per-player and per-team sums over this table cover every shot.
+    No shots give no rows.
     """
     shots = non_own_shots(wh)
     model = xg_model.fit(distinct_non_own_shots(wh))
-    if model_path:
+    if model and model_path:
         model.write().save(model_path)
     missing = xg_model.score(model, shots.where(F.col("xg").isNull()))
     filled = missing.withColumn("xg", F.col("p_goal")).drop("p_goal").withColumn("xg_source", F.lit("model"))

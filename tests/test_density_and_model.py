@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -106,3 +107,13 @@ def test_xg_model_beats_the_base_rate(spark):
     base = -np.mean(y * np.log(b) + (1 - y) * np.log(1 - b))
     assert loss <= 0.9 * base
     assert abs(p.mean() - y.mean()) <= 0.02
+
+
+def test_no_shots_to_train_on(spark):
+    columns = "match_id long, shot_id long, team_key int, result string, xg double, coord_x double, coord_y double, shot_minute int, " \
+              "added_time int, body_part string, situation string, shot_type string"
+    held_out = (5, 1, 1, None, None, 10.0, 50.0, 3, 0, "head", "corner", "save")
+    for rows in ([], [held_out]):
+        wh = SimpleNamespace(fact_shots=spark.createDataFrame(rows, columns))
+        assert shot_models.fit_xg_model(wh).collect() == []
+    assert shot_models.impute_missing_xg(SimpleNamespace(fact_shots=spark.createDataFrame([], columns))).collect() == []
