@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import ingest
 from matchlake.operators.relational import keep_lowest_per_key
-from matchlake.session import materialize
+from matchlake.session import keep_only_result, materialize
 
 _ENTRY = "player struct<id bigint>, substitute boolean, statistics struct<minutesPlayed double>"
 _BODY = f"home struct<players array<struct<{_ENTRY}>>>, away struct<players array<struct<{_ENTRY}>>>"
@@ -62,7 +62,7 @@ def _with_chances(on: DataFrame, shot_log: DataFrame) -> DataFrame:
 def _shared_minutes(on: DataFrame, vector: DataFrame) -> DataFrame:
     """(player_id, product): the sum over all minutes on the pitch of the signed values of everyone else on it, and of the player."""
     shared = lambda a, b: F.greatest(F.lit(0), F.least(a["last"], b["last"]) - F.greatest(a["first"], b["first"]) + 1)
-    sheets = on.join(vector, "player_id").groupBy("match_id").agg(
+    sheets = on.join(vector.hint("merge"), "player_id").groupBy("match_id").agg(
         F.collect_list(F.struct("player_id", "side", "first", "last", "value")).alias("sheet"))
     return sheets.select(F.inline(F.transform("sheet", lambda a: F.struct(
         a.player_id.alias("player_id"),
@@ -70,10 +70,12 @@ def _shared_minutes(on: DataFrame, vector: DataFrame) -> DataFrame:
     )).groupBy("player_id").agg(F.sum("part").alias("product"))
 
 
+@keep_only_result("player-impact")
 def player_impact(lineup_log: DataFrame, shot_log: DataFrame, penalty: float = 5000.0, steps: int = 200) -> DataFrame:
     """Per player the minutes on the pitch, both sides' expected goals in them, and the rating per ninety minutes.
 
-    Steps end once the error is a hundred-millionth of what it was at first.
+    Steps end once the error is a hundred-millionth of what it was at first. Their joins are by
+    shuffle: ratings sent to all tasks would pass through the driver again at every step.
     """
     on = materialize(_with_chances(materialize(spells(lineup_log), "spells"), shot_log), "spells-with-chances")
     players = materialize(on.groupBy("player_id").agg(
@@ -86,7 +88,7 @@ def player_impact(lineup_log: DataFrame, shot_log: DataFrame, penalty: float = 5
     at_first = None
     for _ in range(steps):
         moved = _shared_minutes(on, state.select("player_id", "value"))
-        state = materialize(state.join(moved, "player_id").withColumn("product", F.col("product") + penalty * F.col("value")), "ratings")
+        state = materialize(state.join(moved.hint("merge"), "player_id").withColumn("product", F.col("product") + penalty * F.col("value")), "ratings")
         error, product = F.col("error"), F.col("product")
         size, along, mixed, square = state.agg(F.sum(error * error / weight), F.sum(F.col("value") * product),
                                                F.sum(error * product / weight), F.sum(product * product / weight)).first()

@@ -10,6 +10,7 @@ import pytest
 from conftest import data_dir
 
 from matchlake import jobs
+from matchlake.plans.player_impact import _shared_minutes
 
 
 def _bodies(spark, folder, name, keys):
@@ -83,3 +84,10 @@ def test_no_responses(spark, out_dir):
     for log in ("lineup_payloads", "shot_payloads"):
         spark.read.parquet(f"{data_dir('sf0.001')}/{log}.parquet").limit(0).write.parquet(f"{out_dir}/{log}.parquet")
     assert jobs.player_impact(spark, out_dir).count() == 0
+
+
+def test_steps_do_not_send_ratings_to_every_task(spark):
+    on = spark.createDataFrame([(1, 7, 1, 1, 90), (1, 8, -1, 31, 90)], "match_id long, player_id long, side int, first int, last int")
+    product = _shared_minutes(on, spark.createDataFrame([(7, 1.0), (8, 0.5)], "player_id long, value double"))
+    assert "Broadcast" not in product._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in product.collect()} == {(7, 90 - 30.0), (8, 30 - 60.0)}
