@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.session import materialize
+from matchlake.session import keep_only_result, materialize
 
 #: Short notices: SPDX identifier and wording. ``licence_texts.jsonl`` has full licence texts and headers.
 NOTICES = [
@@ -102,6 +102,7 @@ def match_notices(sentences: DataFrame, notices: DataFrame, least: float, key: s
     return best.select(key, F.col("best.licence").alias("licence"), (-F.col("best.far")).alias("similarity"))
 
 
+@keep_only_result("scanned-licences")
 def scan_licences(files: DataFrame, path: str = "path", text: str = "text", notices: list[tuple[str, str]] | None = None,
                   least: float = 0.6) -> DataFrame:
     """One row for each file: ``path``, ``licence``, ``similarity``, ``origin`` and ``licence_path``.
