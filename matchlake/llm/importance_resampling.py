@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.llm.frequent_terms import frequent_terms
+from matchlake.llm.frequent_terms import frequent_terms, in_each_text
 from matchlake.llm.text_arrays import Texts, add_text_column, slices
 from matchlake.operators.relational import number_rows
 from matchlake.session import materialize
@@ -73,7 +73,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, docs: DataFrame, text: str, buckets: int, longest: int) -> "Vocabulary":
-        terms = frequent_terms(docs, text, words_in_parts if longest == 1 else _words_and_pairs)
+        terms = frequent_terms(docs, text, in_each_text(words_in_parts if longest == 1 else _words_and_pairs))
         return cls(_States({t: crc32(t) for t in terms if b" " not in t}),
                    {tuple(t.split(b" ")): crc32(t) % buckets for t in terms if b" " in t}, buckets, longest)
 

@@ -1,7 +1,9 @@
 """Encode texts with a byte-pair vocabulary of words, and decode them again.
 
-Frequent words are compiled with their ids into an automaton, which tasks
-memory-map; only other words are merged pair by pair. Both give the same ids.
+Texts are cut at white space, and each distinct piece is split into words once
+for a few megabytes of text. Frequent words are compiled with their ids into an
+automaton, which tasks memory-map; only other words are merged pair by pair.
+Both give the same ids.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import heapq
 import json
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from matchlake.llm.frequent_terms import frequent_terms
-from matchlake.llm.text_arrays import Texts, add_text_column, lists, slices
+from matchlake.llm.text_arrays import SLICE_BYTES, SPACE_BYTES, Texts, add_text_column, lists, slices, word_spans
 from matchlake.llm.word_automaton import WordAutomaton, compile_words, map_blob, to_blob
 from matchlake.session import scratch_path
 
@@ -32,7 +35,9 @@ _NO_MERGE = 1 << 62
 #: What the supported vocabularies do to a text before merging: these steps, and words by this pattern.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x09-\x0D a-z0-9]+")
+_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x09-\x0D a-z0-9]+|\n")
+_IN_PIECE = ~np.isin(np.arange(256), SPACE_BYTES)
+_PIECES_AT_ONCE = 1 << 17
 
 
 def byte_letters() -> list[str]:
@@ -74,6 +79,16 @@ class WordVocabulary:
 
     def words(self, text: str) -> list[str]:
         """The words of a text, in lower case. A control string comes with a space before it, as no word has."""
+        return [word for word in self._words_and_breaks(text) if word != "\n"]
+
+    def words_of_pieces(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all ``pieces``, which have no white space, and how many each has."""
+        text = "\n".join([*pieces.to_pylist(), ""])
+        found = pa.concat_arrays([pa.array(self._words_and_breaks(part), pa.large_string()) for part in _parts(text)])
+        is_break = pc.equal(found, "\n").to_numpy(zero_copy_only=False)
+        return found.filter(pa.array(~is_break)), np.diff(np.flatnonzero(is_break), prepend=-1) - 1
+
+    def _words_and_breaks(self, text: str) -> list[str]:
         found = []
         for i, part in enumerate(self._controls.split(text)):
             if i % 2:
@@ -115,39 +130,56 @@ class WordVocabulary:
                     heapq.heappush(waiting, (self.merges[pair], left, *pair))
         return [i for i in ids if i >= 0]
 
-    def merge_all(self, words: list[str], longest: int = 16) -> list[list[int]]:
-        """The ids of many words. Those of up to ``longest`` bytes are rows of one array and merge together.
+    def merge_all(self, words: pa.Array, longest: int = 32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of many words: all ids, and where those of each word start and how many they are.
 
-        A round joins the first pair of every row, and rows without a pair are done.
+        Words of up to ``longest`` bytes are rows of arrays and merge together, those of like length in one array.
         """
-        spelled = [word.encode() for word in words]
-        short = [i for i, s in enumerate(spelled) if len(s) <= longest and s[:1] != b" "]
-        done = {i: self.merge(words[i]) for i in set(range(len(words))) - set(short)}
-        row, size = np.array(short, np.int64), np.array([len(spelled[i]) for i in short], np.int64)
+        texts = Texts(words)
+        size, begin = np.diff(texts.offsets), texts.offsets[:-1]
+        alone = (size > longest) | (texts.data[begin] == 32)
+        ids, order = [np.zeros(0, np.int32)], [np.flatnonzero(alone)]
+        n_ids = np.zeros(len(words), np.int64)
+        for i in order[0].tolist():
+            ids.append(np.array(self.merge(words[i].as_py()), np.int32))
+            n_ids[i] = len(ids[-1])
+        short = np.flatnonzero(~alone)
+        short = short[np.argsort(size[short], kind="stable")]
+        for some in (short[i:i + 4096] for i in range(0, len(short), 4096)):
+            column = np.arange(max(2, size[some[-1]]))
+            codes = texts.data[np.minimum(begin[some, None] + column, len(texts.data) - 1)]
+            merged, n_ids[some] = self._merge_rows(codes, size[some])
+            ids.append(merged[column < n_ids[some, None]].astype(np.int32))
+            order.append(some)
+        start, order = np.zeros(len(words), np.int64), np.concatenate(order)
+        start[order] = np.cumsum(n_ids[order]) - n_ids[order]
+        return np.concatenate(ids), start, n_ids
+
+    def _merge_rows(self, codes: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ids and how many count, for rows of bytes. A round joins the first pair of every row that has one."""
         inner, last = map(np.array, self._byte_ids)
-        codes = np.frombuffer(b"".join(spelled[i].ljust(longest, b"\0") for i in short), np.uint8).reshape(-1, longest)
-        ids = np.where(np.arange(longest) < size[:, None], inner[codes], -1)
-        at = np.arange(len(row))
-        ids[at, size - 1] = last[codes[at, size - 1]]
+        row, column, width = np.arange(len(size)), np.arange(codes.shape[1]), codes.shape[1]
+        ids = np.where(column < size[:, None], inner[codes], -1)
+        ids[row, size - 1] = last[codes[row, size - 1]]
         found = self._find(ids[:, :-1], ids[:, 1:])
-        column = np.arange(longest)
+        done, n_done = np.empty_like(ids), np.empty_like(size)
         while len(row):
             i = found.argmin(1)
             best = found[np.arange(len(row)), i]
             over = best == _NO_MERGE
             if over.any():
-                done.update(zip(row[over].tolist(), (r[:n] for r, n in zip(ids[over].tolist(), size[over].tolist()))))
+                done[row[over]], n_done[row[over]] = ids[over], size[over]
                 row, size, ids, found, i, best = (x[~over] for x in (row, size, ids, found, i, best))
             at = np.arange(len(row))
-            moved = np.minimum(column + (column > i[:, None]), longest - 1)
-            ids, found = np.take_along_axis(ids, moved, 1), np.take_along_axis(found, np.minimum(moved, longest - 2)[:, :-1], 1)
+            moved = np.minimum(column + (column > i[:, None]), width - 1)
+            ids, found = np.take_along_axis(ids, moved, 1), np.take_along_axis(found, np.minimum(moved, width - 2)[:, :-1], 1)
             size = size - 1
             ids[at, i] = best & _ID
             ids[at, size] = -1
-            found[at, np.minimum(size - 1, longest - 2)] = _NO_MERGE
-            for left in (np.maximum(i - 1, 0), np.minimum(i, longest - 2)):
+            found[at, np.minimum(size - 1, width - 2)] = _NO_MERGE
+            for left in (np.maximum(i - 1, 0), np.minimum(i, width - 2)):
                 found[at, left] = self._find(ids[at, left], ids[at, left + 1])
-        return [done[i] for i in range(len(words))]
+        return done, n_done
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge of each pair; a high number where there is none."""
@@ -173,7 +205,7 @@ _LETTERS = byte_letters()
 
 @lru_cache(1)
 def _words() -> re.Pattern:
-    """:data:`WORD_PATTERN` with letters and digits as Python's Unicode tables have them."""
+    """:data:`WORD_PATTERN` with letters and digits as Python's Unicode tables have them, or a line break."""
     def ranges(category: str) -> str:
         # No letter or digit lies beyond the third supplementary plane.
         codes = [c for c in range(0x40000) if unicodedata.category(chr(c))[0] == category]
@@ -182,7 +214,7 @@ def _words() -> re.Pattern:
         return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
 
     spaces = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    return re.compile(WORD_PATTERN.replace(r"\p{L}", ranges("L")).replace(r"\p{N}", ranges("N")).replace(r"\s", spaces))
+    return re.compile(WORD_PATTERN.replace(r"\p{L}", ranges("L")).replace(r"\p{N}", ranges("N")).replace(r"\s", spaces) + r"|\n")
 
 
 _SPACE = re.compile(r"[\t-\r ]")
@@ -198,8 +230,40 @@ def _parts(text: str, part: int = 1 << 20) -> Iterator[str]:
         start = end
 
 
-def _as_bytes(words: list[str]) -> list[bytes]:
-    return "\n".join(words).encode().split(b"\n") if words else []
+def _pieces(texts: Texts) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Texts cut at white space, which no word holds.
+
+    Returns the number of the piece at each place, the distinct pieces, those in
+    ASCII first, and the first place of each text.
+    """
+    starts, ends, first = word_spans(texts, _IN_PIECE)
+    offsets = np.r_[0, np.cumsum(ends - starts)].astype(np.int64)
+    found = pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(offsets), pa.py_buffer(texts.data[_IN_PIECE[texts.data]])).dictionary_encode()
+    order = np.argsort(~pc.string_is_ascii(found.dictionary).to_numpy(zero_copy_only=False), kind="stable")
+    number = np.empty_like(order)
+    number[order] = np.arange(len(order))
+    return number[found.indices.to_numpy()], found.dictionary.take(pa.array(order)), first
+
+
+def _blocks(pieces: pa.Array) -> Iterator[pa.Array]:
+    """Runs of ``pieces`` that are all in ASCII or all after those, of bounded length."""
+    n_ascii = pc.sum(pc.string_is_ascii(pieces)).as_py() or 0
+    for some in (pieces[:n_ascii], pieces[n_ascii:]):
+        for start in range(0, len(some), _PIECES_AT_ONCE):
+            yield some[start:start + _PIECES_AT_ONCE]
+
+
+def _count_words(column: pa.Array, vocabulary: WordVocabulary) -> Counter[bytes]:
+    place, pieces, _ = _pieces(Texts(column))
+    times, found = np.bincount(place, minlength=len(pieces)), Counter()
+    for block in _blocks(pieces):
+        words, n_words = vocabulary.words_of_pieces(block)
+        words = words.cast(pa.large_binary()).dictionary_encode()
+        counts = np.bincount(words.indices.to_numpy(), np.repeat(times[:len(block)], n_words), len(words.dictionary))
+        found.update(dict(zip(words.dictionary.to_pylist(), counts.astype(np.int64).tolist(), strict=True)))
+        times = times[len(block):]
+    return found
 
 
 def share_lexicon(docs: DataFrame, text: str, vocabulary: WordVocabulary) -> str:
@@ -208,8 +272,7 @@ def share_lexicon(docs: DataFrame, text: str, vocabulary: WordVocabulary) -> str
     The file has at most 50,000 words, whatever the corpus size. It is written
     to the checkpoint folder, from where an executor that joins later fetches it too.
     """
-    words = frequent_terms(docs, text, lambda raw: (
-        _as_bytes(vocabulary.words(part)) for part in _parts(raw.decode())))
+    words = frequent_terms(docs, text, lambda column: _count_words(column, vocabulary), slice_bytes=4 * SLICE_BYTES)
     blob = to_blob(compile_words(words, [vocabulary.merge(w.decode()) for w in words]))
     spark = docs.sparkSession
     path = scratch_path(spark, "word-lexicon")
@@ -226,25 +289,24 @@ def _lexicon(name: str) -> WordAutomaton:
     return WordAutomaton(map_blob(SparkFiles.get(name)))
 
 
-def _look_up(words: list[str], lexicon: WordAutomaton, vocabulary: WordVocabulary) -> tuple[np.ndarray, np.ndarray]:
+def _rows(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The next ``size`` values from each ``start`` on, one row after another."""
+    return values[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
+def _look_up(words: pa.Array, lexicon: WordAutomaton, vocabulary: WordVocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, and how many each has."""
-    if not words:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
-    data = np.frombuffer(("\n".join(words) + "\n").encode(), np.uint8)
-    ends = np.flatnonzero(data == 10)
-    place = lexicon.places(data, np.r_[0, ends[:-1] + 1], ends)
+    texts = Texts(words)
+    place = lexicon.places(texts.data, texts.offsets[:-1], texts.offsets[1:])
     unseen = np.flatnonzero(place < 0)
-    places: dict[str, int] = {}
-    of_word = [places.setdefault(words[i], len(places)) for i in unseen.tolist()]
-    merged = vocabulary.merge_all(list(places))
-    rest = [merged[i] for i in of_word]
-    sizes = np.diff(lexicon.first)[place] if len(lexicon) else np.zeros(len(words), np.int64)
-    sizes[unseen] = [len(ids) for ids in rest]
+    rest = words.take(pa.array(unseen)).dictionary_encode()
+    merged, start, n_ids = vocabulary.merge_all(rest.dictionary)
+    which = rest.indices.to_numpy()
+    sizes = np.diff(lexicon.first)[place].astype(np.int64) if len(lexicon) else np.zeros(len(words), np.int64)
+    sizes[unseen] = n_ids[which]
     first = lexicon.first[place].astype(np.int64)
-    first[unseen] = len(lexicon.values) + np.cumsum(sizes[unseen]) - sizes[unseen]
-    values = np.concatenate([lexicon.values, np.array([i for ids in rest for i in ids], np.int32)])
-    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return values[np.repeat(first, sizes) + within], sizes
+    first[unseen] = len(lexicon.values) + start[which]
+    return _rows(np.concatenate([lexicon.values, merged]), first, sizes), sizes
 
 
 def encode(docs: DataFrame, vocabulary: WordVocabulary, text: str = "text", into: str = "ids",
@@ -258,29 +320,19 @@ def encode(docs: DataFrame, vocabulary: WordVocabulary, text: str = "text", into
     name = share_lexicon(docs, text, vocabulary)
 
     def compute(texts: Texts) -> pa.Array:
-        lexicon, vocabulary, data = _lexicon(name), known.value, texts.data.tobytes()
-        ids, n_ids = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
-        words, owners, counts = [], [], []
-
-        def finish() -> None:
-            found, sizes = _look_up(words, lexicon, vocabulary)
+        place, pieces, first = _pieces(texts)
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for block in _blocks(pieces):
+            words, n_words = known.value.words_of_pieces(block)
+            found, n_ids = _look_up(words, _lexicon(name), known.value)
             ids.append(found)
-            np.add.at(n_ids, np.repeat(np.array(owners, np.int64), counts), sizes)
-            for done in (words, owners, counts):
-                done.clear()
-
-        for i, (start, end) in enumerate(zip(texts.offsets, texts.offsets[1:])):
-            for part in _parts(data[start:end].decode()):
-                some = vocabulary.words(part)
-                words.extend(some)
-                owners.append(i)
-                counts.append(len(some))
-                if len(words) > 500_000:
-                    finish()
-        finish()
-        return lists(np.concatenate(ids), n_ids, pa.int32())
-
-    return add_text_column(docs, text, into, T.ArrayType(T.IntegerType()), compute, keep=keep)
+            sizes.append(np.diff(np.r_[0, np.cumsum(n_ids)][np.r_[0, np.cumsum(n_words)]]))
+        size = np.concatenate(sizes)
+        start = np.cumsum(size) - size
+        n_ids = np.diff(np.r_[0, np.cumsum(size[place])][first])
+        return lists(_rows(np.concatenate(ids), start[place], size[place]), n_ids, pa.int32())
+
+    return add_text_column(docs, text, into, T.ArrayType(T.IntegerType()), compute, keep=keep, slice_bytes=4 * SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: WordVocabulary, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,6 +89,23 @@ def test_parts_of_a_long_text_keep_its_words():
     assert len(parts) > 5 and "".join(parts) == text and all(p.split()[0] in ("one", "two", "three") for p in parts if p.strip())
 
 
+def test_each_distinct_piece_is_split_and_merged_once(spark, vocabulary, library, monkeypatch):
+    seen = []
+    split = word_bpe.WordVocabulary.words_of_pieces
+    monkeypatch.setattr(word_bpe.WordVocabulary, "words_of_pieces", lambda self, pieces: seen.extend(pieces.to_pylist()) or split(self, pieces))
+    found = word_bpe._count_words(pa.array(["It's big, BIG  big,\tcafé", None, "big, café"]), vocabulary)
+    assert sorted(seen) == ["BIG", "It's", "big,", "café"]
+    assert found == {b"big": 4, b",": 3, "café".encode(): 2, b"it": 1, b"'s": 1}
+
+
+@given(st.lists(st.text("abcdeé'1!", min_size=1, max_size=40), min_size=1, max_size=30))
+@settings(deadline=None)
+def test_words_merged_together_have_the_ids_of_each_alone(vocabulary, texts):
+    words = [word for text in [*texts, "<|endoftext|>"] for word in vocabulary.words(text)]
+    ids, start, size = vocabulary.merge_all(pa.array(words, pa.large_string()))
+    assert [ids[a:a + n].tolist() for a, n in zip(start, size)] == [vocabulary.merge(word) for word in words]
+
+
 def test_job_digests_equal_the_library(spark, library):
     folder = data_dir("odd")
     texts = dict(tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
