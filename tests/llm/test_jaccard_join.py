@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+import tracemalloc
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchlake.llm import jaccard_join
@@ -127,3 +129,25 @@ def test_components_of_paths_and_stars(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     want = {i: 0 for i in range(41)} | {i: 60 for i in [*range(60, 80), 100]} | {200: 200, 201: 200}
     assert {r.node: r.component for r in found} == want and len(found) == len(want)
+
+
+def test_frequent_values_are_those_counted_often():
+    values = np.random.default_rng(3).integers(0, 60, 200).astype(np.uint64)
+    want = {v: n for v, n in Counter(values.tolist()).items() if n >= 4}
+    found, counts = jaccard_join._often([values[:90], values[90:]], 4)
+    assert dict(zip(found.tolist(), counts.tolist())) == want
+    assert not len(jaccard_join._often([], 4)[0]) and not len(jaccard_join._often([values[:2]], 4)[0])
+
+
+def test_memory_for_frequent_shingles_does_not_grow_with_the_batch():
+    # Made-up texts of random words: nearly all shingles differ.
+    words = np.random.default_rng(5).integers(0, 1 << 20, (3000, 1500))
+    batch = pa.record_batch({"text": [" ".join(map("{:x}".format, row)) for row in words.tolist()]})
+    peaks = []
+    for some in (batch.slice(0, 1500), batch):
+        tracemalloc.start()
+        for _ in jaccard_join._report_frequent(iter([some]), "text", 5):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.3 * peaks[0]
