@@ -70,9 +70,10 @@ def _folder(path: Column) -> Column:
 
 
 def _term_counts(texts: DataFrame, key: Column, text: str) -> DataFrame:
-    """(key, term, n): how often each text has each term."""
+    """(key, term, n): how often each text has each term. Texts are dealt out whole, which takes less room than their terms."""
     terms = F.transform(_terms(F.col(text)), lambda t: F.rtrim(t, F.lit(".")))
-    return texts.select(key.alias("key"), F.explode(terms).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("n"))
+    dealt = texts.select(key.alias("key"), text).repartition("key")
+    return dealt.select("key", F.explode(terms).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def match_notices(sentences: DataFrame, notices: DataFrame, least: float, key: str = "sentence") -> DataFrame:
@@ -128,8 +129,11 @@ def scan_licences(files: DataFrame, path: str = "path", text: str = "text", noti
         ranked(F.when(mentions, F.filter(F.split(text, _SENTENCE), lambda s: s.rlike(_MENTION))).otherwise(none), 2))
     said = files.select(F.col(path).alias("path"), file, F.inline(F.array_distinct(parts)))
     said = materialize(said.withColumn("id", F.sha2("sentence", 256)), "licence-mentions")
-    texts = materialize(said.select("id", "sentence").dropDuplicates(["id"]), "licence-texts")
-    matched = materialize(match_notices(texts, known, least, "id"), "matched-texts")
+    # Every term of a text carries the text's key, so the key is a number there, not a digest.
+    texts = said.select("id", "sentence").dropDuplicates(["id"]).withColumn("number", F.monotonically_increasing_id())
+    texts = materialize(texts, "licence-texts")
+    matched = match_notices(texts, known, least, "number").join(texts.select("number", "id"), "number").drop("number")
+    matched = materialize(matched, "matched-texts")
     # A sentence names a version of a GNU licence only if the number is in it.
     version = F.regexp_extract("licence", r"GPL-(\d)", 1)
     own = said.join(matched, "id").where((F.col("rank") < 2) | F.contains("sentence", version)).groupBy("file").agg(

@@ -92,3 +92,10 @@ def test_no_files_and_no_notices(spark):
     for rows in ([], [("a", "b"), ("c", None)]):
         found = license_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
         assert [r.licence for r in found] == [None] * len(rows)
+
+
+def test_terms_carry_a_number_not_a_digest(spark, monkeypatch):
+    kinds, write = {}, license_scan.materialize
+    monkeypatch.setattr(license_scan, "materialize", lambda df, label: kinds.update({label: dict(df.dtypes)}) or write(df, label))
+    license_scan.scan_licences(spark.createDataFrame([("LICENSE", "Released under the MIT License.")], "path string, text string"))
+    assert kinds["term-counts"]["key"] == kinds["term-weights"]["key"] == "bigint"
