@@ -57,7 +57,8 @@ def _merged(spark: SparkSession, root: str, name: str, keys: Sequence[str]) -> D
     newest = later.groupBy(*keys).agg(F.max("_change").alias("_change"))
     kept = later.join(newest, [*keys, "_change"], "left_semi").drop("_change")
     # The first folder may be a large table, the changes are few: Spark broadcasts their keys if they fit.
-    return first.join(newest, keys, "left_anti").unionByName(kept.select(*first.columns))
+    # A join by name puts the keys first, so the order of the columns is set again.
+    return first.join(newest, keys, "left_anti").select(*first.columns).unionByName(kept.select(*first.columns))
 
 
 def read_changes(spark: SparkSession, root: str, name: str, keys: Sequence[str]) -> DataFrame | None:
