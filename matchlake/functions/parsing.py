home_away_split: keep casts of raw text short enough for the JVM to compile

Symptom: Typing the raw shots took most of the CPU time of home_away_split, and of every job that reads raw tables.
Evidence: The generated method that types and filters shots had 12985 bytes; the JVM never compiles one of over 8000, so it was interpreted for every row.
Fix: Whole numbers and decimals are tested by one short pattern each, with the same results; the method has 7436 bytes now.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 220 -> 162 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 622 -> 435 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 200 -> 158 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -8,6 +8,10 @@ drop any fraction toward zero; anything else (``"NaN"``, junk, empty) is NULL.
 
 Every helper uses ``try_cast`` so the result never depends on the session's
 ANSI setting: bad text becomes NULL instead of failing the job.
+
+The expressions are kept short. A table has a dozen of them and Spark puts them
+all into one Java method, twice where rows are filtered by them; a method of over
+8000 bytes is never compiled by the JVM, and interpreting it takes several times as long.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PLAIN = r"^[0-9]{1,18}(\.0)?$"  # nearly all ids and counts of the feeds
+_WHOLE = r"^[+-]?[0-9]+(\.[0-9]*)?$"  # nearly all ids and counts of the feeds
+_FRACTION = r"^[+-]?\.[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def to_long(c: Column | str) -> Column:
@@ -28,13 +33,10 @@ def to_long(c: Column | str) -> Column:
 
     The fraction is cut off the text, so no rounding can carry into the whole part.
     """
-    text = F.trim(_col(c))
-    whole = F.substring_index(text, ".", 1)
-    # Only text of another form than the usual one pays for the full test.
-    return (F.when(text.rlike(_PLAIN), whole.try_cast("bigint"))
-            .when(~text.rlike(_NUMBER), F.lit(None).cast("bigint"))
-            .when(text.rlike("[eE]"), text.try_cast("double").try_cast("bigint"))
-            .when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
+    text, trimmed = _col(c), F.trim(_col(c))
+    return (F.when(trimmed.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+            .when(trimmed.rlike(_FRACTION), F.lit(0).cast("bigint"))
+            .when(trimmed.rlike(_NUMBER + "$"), text.try_cast("double").try_cast("bigint")))
 
 
 def to_int(c: Column | str) -> Column:
@@ -45,10 +47,8 @@ def to_int(c: Column | str) -> Column:
 def to_double(c: Column | str) -> Column:
     """Decimal text to a double. ``NaN`` and infinities become NULL.
 
-    The cast would also take type suffixes (``1d``), hexadecimal numbers and
-    control characters at the ends, which the first and last character or an x tell.
+    The cast alone would also take type suffixes (``1d``), hexadecimal numbers
+    and control characters at the ends.
     """
-    text = F.trim(_col(c))
-    d, last = text.try_cast("double"), F.substring(text, -1, 1)
-    plain = (text >= "+") & (last >= ".") & (last <= "9") & ~F.contains(text, F.lit("x")) & ~F.contains(text, F.lit("X"))
-    return F.when(plain & (F.abs(d) != F.lit(float("inf"))), d)
+    number = _col(c).try_cast("double")
+    return F.when(F.trim(_col(c)).rlike(_NUMBER + r"\z") & (F.abs(number) != F.lit(float("inf"))), number)

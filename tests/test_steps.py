@@ -13,10 +13,11 @@ from conftest import data_dir
 from matchlake import jobs
 from matchlake.functions.football import period_label, period_order, round2
 from matchlake.functions.parsing import to_int, to_long
+from matchlake.operators import trusted
 from matchlake.operators.relational import keep_lowest_per_key, number_rows
 from matchlake.plans import reports
 from matchlake.plans.warehouse import Warehouse
-from matchlake.sources.tables import read_table, scan_csv, write_table
+from matchlake.sources.tables import read_raw_parquet, read_table, scan_csv, write_table
 
 
 def test_pivot_fills_gaps_and_missing_rates_with_zero(spark):
@@ -49,6 +50,16 @@ def test_number_rule_on_odd_text(spark):
                    (None, None), (100, 100)]
 
 
+def test_jvm_can_compile_the_typing_of_raw_rows(spark):
+    """It only interprets methods of over 8000 bytes, for as long as they run."""
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    raw = lambda name: read_raw_parquet(spark, data_dir("sf0.001"), name)
+    for table in [trusted.fill_shot_defaults(trusted.complete_shot(trusted.type_raw_shots(raw("raw_shotmap")))),
+                  trusted.trusted_lineups(raw("raw_lineups"))]:
+        stages = debug.codegenStringSeq(table._jdf.queryExecution().executedPlan())
+        assert stages.size() == 1 and 0 < stages.apply(0)._3().maxMethodCodeSize() <= 8000
+
+
 def test_period_labels_follow_clock_order(spark):
     cases = [(-2, 0, "0-10"), (10, 0, "0-10"), (11, 0, "11-20"), (45, 0, "41-45"), (45, 3, "45+"),
              (46, 0, "46-55"), (90, 0, "86-90"), (90, 5, "90+"), (105, 0, None), (105, 2, None),
