recover_orphan_shots: find the orphan shots once and keep their rows

Symptom: recover_orphan_shots cleaned and joined all shots once for the recovered table and once more for the list of those still without a team.
Evidence: Two stages of one run each typed, sorted and shuffled all 276467 raw shots, and took the most time of all stages.
Fix: The orphans are stored once, with their whole rows; both tables are made from them, and only ids and home flags of the raw shots are read again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 582 -> 317 s, shuffle 0.57 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 461 -> 460 MB; at 6 GB of input CPU 1607 -> 808 s, shuffle 4.13 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.67 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 487 -> 302 MB; with hot keys, at 1 GB of input CPU 545 -> 454 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 418 -> 321 MB.

@@ -387,8 +387,11 @@ def recover_orphan_shots(spark: SparkSession, raw_dir: str, out_dir: str | None
     """Orphan shots given the team that the feed's home flag tells; also writes the orphans still without one."""
     out = _out(spark, out_dir, "recovered")
     wh = _wh(spark, raw_dir)
-    table = _publish(spark, audits.recovered_shots(wh, read_raw_parquet(spark, raw_dir, "raw_shotmap")), out, "recovered_shots")
-    publish_table(audits.orphan_shots(wh).join(table.select("shot_id"), "shot_id", "left_anti"), out, "orphan_shots")
+    orphans = materialize(audits.orphan_rows(wh), "orphans")
+    table = _publish(spark, audits.recovered_shots(wh, read_raw_parquet(spark, raw_dir, "raw_shotmap"), orphans), out,
+                     "recovered_shots")
+    publish_table(orphans.select(*audits.ORPHAN_COLUMNS).join(table.select("shot_id"), "shot_id", "left_anti"), out,
+                  "orphan_shots")
     return table
 
 

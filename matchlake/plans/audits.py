@@ -19,6 +19,8 @@ from matchlake.operators import trusted
 from matchlake.operators.quality import value_profile
 from matchlake.operators.relational import broadcast_if_small
 
+ORPHAN_COLUMNS = ["shot_id", "player_id", "match_id", "reason"]
+
 
 def _distinct_with_null(c: str) -> Column:
     """Distinct values of ``c`` counting NULL as one more value."""
@@ -71,14 +73,19 @@ def unmatched_team_names(matches: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def orphan_shots(wh) -> DataFrame:
-    """Trusted shots missing from the shot fact, with the first reason that applies.
+    """The ids of trusted shots missing from the shot fact, with the first reason that applies."""
+    return orphan_rows(wh).select(*ORPHAN_COLUMNS)
+
+
+def orphan_rows(wh) -> DataFrame:
+    """Whole trusted rows of the shots missing from the shot fact, with the first reason that applies.
 
     no_lineup: no lineup row for (player, match); no_match: no match row;
     bad_side: every such lineup row's side is neither 'home' nor 'away';
     unknown_team: the resolved team name is not a lookup team.
     """
     in_fact = wh.fact_shots.select("shot_id")
-    orphans = wh.trusted_shots.select("shot_id", "player_id", "match_id").join(in_fact, "shot_id", "left_anti")
+    orphans = wh.trusted_shots.join(in_fact, "shot_id", "left_anti")
     lineup_keys = wh.trusted_lineups.groupBy("player_id", "match_id").agg(
         F.max(F.col("team_side").isin("home", "away")).alias("good_side"))
     match_keys = (wh.trusted_matches.where(F.col("match_id").isNotNull())
@@ -89,7 +96,7 @@ def orphan_shots(wh) -> DataFrame:
               .when(F.col("has_match").isNull(), "no_match")
               .when(~F.coalesce(F.col("good_side"), F.lit(False)), "bad_side")
               .otherwise("unknown_team"))
-    return j.select("shot_id", "player_id", "match_id", reason.alias("reason"))
+    return j.select(*orphans.columns, reason.alias("reason"))
 
 
 _SPACES = " \t\r\n\x0b\x0c"
@@ -101,16 +108,17 @@ def _plain_name(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name.strip()).lower(), na_action="ignore")
 
 
-def recovered_shots(wh, raw_shots: DataFrame) -> DataFrame:
+def recovered_shots(wh, raw_shots: DataFrame, orphans: DataFrame) -> DataFrame:
     """Orphan shots with the team that the feed's home flag and the match's team names tell, as shot fact rows.
 
     The raw rows of a shot must agree on the flag, and the names of its side in
     all rows of the match must lead to one team, whatever their case, outer white
-    space and way to write accents. Other orphans are left out.
+    space and way to write accents. Other orphans are left out. ``orphans`` is
+    :func:`orphan_rows`, best stored, since it is read twice.
     """
-    orphans = orphan_shots(wh).select("shot_id")
     flag = F.lower(F.trim(F.col("is_home"), F.lit(_SPACES)))
-    sides = (raw_shots.select(to_long("id").alias("shot_id"), flag.alias("flag")).join(orphans, "shot_id", "left_semi")
+    sides = (raw_shots.select(to_long("id").alias("shot_id"), flag.alias("flag"))
+             .join(orphans.select("shot_id"), "shot_id", "left_semi")
              .groupBy("shot_id").agg(F.min("flag").alias("flag"), F.max("flag").alias("_other"))
              .where("flag = _other AND flag IN ('true', 'false')"))
     # Names are few, next to the match rows that use them.
@@ -122,7 +130,7 @@ def recovered_shots(wh, raw_shots: DataFrame) -> DataFrame:
     of_side = (matches.join(used.join(teams, "plain"), "name").groupBy("match_id", "flag")
                .agg(F.min("team_key").alias("team_key"), F.max("team_key").alias("_other"))
                .where("team_key = _other").drop("_other"))
-    shots = wh.trusted_shots.join(sides.drop("_other"), "shot_id").join(of_side, ["match_id", "flag"])
+    shots = orphans.join(sides.drop("_other"), "shot_id").join(of_side, ["match_id", "flag"])
     return shots.select(*wh.fact_shots.columns)
 
 

@@ -15,7 +15,7 @@ from matchlake.functions.football import period_label, period_order, round2
 from matchlake.functions.parsing import to_int, to_long
 from matchlake.operators import trusted
 from matchlake.operators.relational import keep_lowest_per_key, number_rows
-from matchlake.plans import reports
+from matchlake.plans import audits, reports
 from matchlake.plans.warehouse import Warehouse
 from matchlake.sources.tables import read_raw_parquet, read_table, scan_csv, write_table
 
@@ -60,6 +60,13 @@ def test_jvm_can_compile_the_typing_of_raw_rows(spark):
         assert stages.size() == 1 and 0 < stages.apply(0)._3().maxMethodCodeSize() <= 8000
 
 
+def test_recovery_does_not_clean_all_shots_again(spark, out_dir):
+    wh, raw = Warehouse.from_raw(spark, data_dir("sf0.001")), read_raw_parquet(spark, data_dir("sf0.001"), "raw_shotmap")
+    orphans = spark.read.parquet(write_table(audits.orphan_rows(wh), out_dir, "orphans"))
+    plan = audits.recovered_shots(wh, raw, orphans)._jdf.queryExecution().executedPlan().toString()
+    assert "is_home" in plan and "player_coordinates_x" not in plan
+
+
 def test_period_labels_follow_clock_order(spark):
     cases = [(-2, 0, "0-10"), (10, 0, "0-10"), (11, 0, "11-20"), (45, 0, "41-45"), (45, 3, "45+"),
              (46, 0, "46-55"), (90, 0, "86-90"), (90, 5, "90+"), (105, 0, None), (105, 2, None),
