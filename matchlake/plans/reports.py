player_performance: sum up each player's appearances match by match

Symptom: player_performance read, sorted and joined the lineups twice, since its two uses of them needed different columns.
Evidence: A player's first team was found by comparing whole appearance rows, which took a sort and the minutes, goals and assists of every row, though match and team decide it.
Fix: Appearances are summed up per match by hash and then per player; Spark now shuffles lineups and matches once for both uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 361 -> 219 s, shuffle 0.32 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 413 -> 413 MB; at 6 GB of input CPU 960 -> 632 s, shuffle 2.44 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 248 -> 268 s, shuffle 0.31 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 413 -> 413 MB.

@@ -25,7 +25,6 @@ from matchlake.functions.football import (EXACT, depth_in_meters, exact, exact_r
                                           not_own_goal, period_label, period_order, pitch_x, ratio,
                                           round2_exact, sum_or_zero)
 from matchlake.operators.relational import broadcast_if_small, keep_lowest_per_key, top_k, trailing_sums
-from matchlake.operators.star import APPEARANCE_ORDER
 
 
 def _goals() -> Column:
@@ -52,15 +51,18 @@ def player_appearance_summary(wh) -> DataFrame:
     """Per player: distinct matches, summed minutes and assists, and first team.
 
     The first team is that of the appearance with the lowest player_match_key,
-    i.e. the lowest row in (player, match, team, minutes, goals, assists) order,
-    so it needs no materialised numbering.
+    i.e. the lowest team_key (a missing one comes first) of the lowest match, so it
+    needs no materialised numbering. Matches are summed up first: they are then
+    distinct, and plain numbers can be aggregated by hash where whole rows need a sort.
     """
-    order = F.struct(*[F.col(c) for c in APPEARANCE_ORDER[1:]])
-    return wh.appearances.groupBy("player_id").agg(
-        F.count_distinct("match_id").alias("total_matches"),
-        F.sum("minutes_played").cast("bigint").alias("minutes"),
+    lowest_team = F.when(F.every(F.col("team_key").isNotNull()), F.min("team_key"))
+    per_match = wh.appearances.groupBy("player_id", "match_id").agg(
+        F.sum("minutes_played").alias("minutes"), F.sum("assists").alias("assists"), lowest_team.alias("team_key"))
+    return per_match.groupBy("player_id").agg(
+        F.count("match_id").alias("total_matches"),
+        F.sum("minutes").cast("bigint").alias("minutes"),
         F.sum("assists").cast("bigint").alias("assists"),
-        F.min_by("team_key", order).alias("first_team_key"),
+        F.min_by("team_key", "match_id").alias("first_team_key"),
     )
 
 

@@ -60,6 +60,17 @@ def test_jvm_can_compile_the_typing_of_raw_rows(spark):
         assert stages.size() == 1 and 0 < stages.apply(0)._3().maxMethodCodeSize() <= 8000
 
 
+def test_first_team_is_that_of_the_lowest_appearance_without_sorting_rows(spark):
+    from types import SimpleNamespace
+
+    rows = [(1, 7, 2, 90, 1), (1, 5, 9, 10, 0), (1, 5, 4, 80, 2), (1, 5, 4, 80, 2),  # repeated rows count in the sums
+            (2, 5, 3, 90, 0), (2, 5, None, 1, 0), (2, 6, 1, 5, None), (3, 8, None, None, None)]
+    played = spark.createDataFrame(rows, "player_id long, match_id long, team_key long, minutes_played int, assists int")
+    got = reports.player_appearance_summary(SimpleNamespace(appearances=played))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 260, 5, 4), (2, 2, 96, 0, None), (3, 1, None, None, None)]
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recovery_does_not_clean_all_shots_again(spark, out_dir):
     wh, raw = Warehouse.from_raw(spark, data_dir("sf0.001")), read_raw_parquet(spark, data_dir("sf0.001"), "raw_shotmap")
     orphans = spark.read.parquet(write_table(audits.orphan_rows(wh), out_dir, "orphans"))
